@@ -35,6 +35,21 @@ OBSERVATION_SCHEMA = T.StructType([
 
 OBSERVATION_FIELDS = [f.name for f in OBSERVATION_SCHEMA.fields]
 
+# The same record as parsed: text fields arrive as variants so that only JSON strings become text
+# (Spark would otherwise render a number or an object in a text field as its JSON text).
+_PARSE_SCHEMA = T.StructType([
+    OBSERVATION_SCHEMA["coord"],
+    OBSERVATION_SCHEMA["main"],
+    T.StructField("weather", T.ArrayType(T.StructType([
+        T.StructField("id", T.IntegerType()),
+        T.StructField("main", T.VariantType()),
+        T.StructField("description", T.VariantType()),
+        T.StructField("icon", T.VariantType()),
+    ]))),
+    T.StructField("name", T.VariantType()),
+    T.StructField("ingest_time", T.VariantType()),
+])
+
 # Message outcomes, in the order they are tested.
 MESSAGE_OUTCOMES = ["null_value", "empty", "malformed", "not_object", "error_body", "observation"]
 
@@ -44,11 +59,26 @@ def decode_value(c: Column | str) -> Column:
     return F.make_valid_utf8(col_of(c).cast("string"))
 
 
-def parse_payload(text: Column | str, schema: T.StructType = OBSERVATION_SCHEMA) -> Column:
-    """Parse JSON text into ``schema``; anything that is not one JSON object gives all NULLs."""
+def json_text(v: Column) -> Column:
+    """A variant's value as text when it is a JSON string; NULL for any other kind."""
+    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+
+
+def parse_payload(text: Column | str) -> Column:
+    """Parse JSON text into ``OBSERVATION_SCHEMA``.
+
+    Numbers of the wrong kind (a string for a number, a fraction for an integer) and text fields
+    holding anything but a JSON string become NULL alone; anything that is not one JSON object
+    gives all NULLs.
+    """
     text = col_of(text)
-    parsed = F.from_json(text, schema, {"mode": "PERMISSIVE"})
-    return F.when(is_json_object(text), parsed)
+    p = F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"})
+    weather = F.transform(p["weather"], lambda w: F.struct(
+        w["id"].alias("id"), json_text(w["main"]).alias("main"),
+        json_text(w["description"]).alias("description"), json_text(w["icon"]).alias("icon")))
+    record = F.struct(p["coord"].alias("coord"), p["main"].alias("main"), weather.alias("weather"),
+                      json_text(p["name"]).alias("name"), json_text(p["ingest_time"]).alias("ingest_time"))
+    return F.when(is_json_object(text), record)
 
 
 def json_variant(text: Column | str) -> Column:
@@ -64,9 +94,8 @@ def is_json_object(text: Column | str) -> Column:
 
 def has_key(text: Column | str, key: str) -> Column:
     """True when the text is a JSON object with ``key`` at top level, whatever its value."""
-    m = F.from_json(col_of(text), T.MapType(T.StringType(), T.VariantType()))
-    return F.when(is_json_object(text), F.coalesce(F.map_contains_key(m, F.lit(key)), F.lit(False))) \
-        .otherwise(F.lit(False))
+    field = F.try_variant_get(json_variant(text), f"$.{key}", "variant")
+    return is_json_object(text) & field.isNotNull()
 
 
 def has_non_null_key(text: Column | str, key: str) -> Column:

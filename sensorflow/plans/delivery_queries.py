@@ -17,6 +17,7 @@ from sensorflow.operators import models as M
 from sensorflow.operators import observations as O
 from sensorflow.operators.enrich import enriched_readings
 from sensorflow.plans.jobs import cursors, latest_failed_run
+from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
 from sensorflow.sources.files import read_table
 
 ENRICH_JOB = "readings_enrich"
@@ -56,6 +57,31 @@ def incremental_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame
                              _cursor(spark, data_dir), UNTIL, select_files=True)
 
 
+def _enriched_sql(bounds: str, registry_filter: str = "") -> str:
+    """Enriched rows over a one-row ``bounds`` relation with columns s (since) and u (until)."""
+    return f"""
+SELECT r.name, r.city, r.v AS temperature, r.device_id, g.status, r.t AS created_at
+FROM {SQL_TYPED} r JOIN sensors g ON r.device_id = g.device_id, {bounds} b
+WHERE {SQL_STAMP} >= date_trunc('second', b.s) AND r.t >= b.s AND r.t < b.u {registry_filter}
+"""
+
+
+_SQL_NEXT_RUN = f"""(SELECT coalesce(max(CAST(window_end AS TIMESTAMP)) FILTER (
+    WHERE job = 'readings_enrich' AND lower(trim(status)) = 'committed'),
+    TIMESTAMP '2000-01-01 00:00:00') AS s, TIMESTAMP '{UNTIL:%Y-%m-%d %H:%M:%S}' AS u FROM etl_runs)"""
+_SQL_FAILED_RUN = """(SELECT CAST(window_start AS TIMESTAMP) AS s, CAST(window_end AS TIMESTAMP) AS u
+    FROM etl_runs WHERE job = 'readings_enrich' AND lower(trim(status)) = 'failed'
+    ORDER BY run_id DESC LIMIT 1)"""
+_SQL_BACKFILL = (f"(SELECT TIMESTAMP '{BACKFILL_START:%Y-%m-%d %H:%M:%S}' AS s, "
+                 f"TIMESTAMP '{BACKFILL_END:%Y-%m-%d %H:%M:%S}' AS u)")
+
+INCREMENTAL_ENRICH_READINGS_SQL = _enriched_sql(_SQL_NEXT_RUN)
+INCREMENTAL_ENRICH_READINGS_REGISTRY_FILTERED_SQL = _enriched_sql(
+    _SQL_NEXT_RUN, "AND CAST(g.created_at AS TIMESTAMP) >= b.s")
+ENRICH_READINGS_RETRY_FAILED_RUN_SQL = _enriched_sql(_SQL_FAILED_RUN)
+ENRICH_READINGS_BACKFILL_SQL = _enriched_sql(_SQL_BACKFILL)
+
+
 def incremental_enrich_readings_registry_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same run where registry rows created before the cursor take no part in the join."""
     return enriched_readings(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"),
@@ -87,6 +113,13 @@ def relayout_readings_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
                          filename_stamp_text("source_file").alias("batch_ts"))
 
 
+RELAYOUT_READINGS_BY_BATCH_SQL = f"""
+SELECT name, city, temperature, device_id, created_at,
+       regexp_extract(regexp_extract(source_file, '[^/]*$'), '\\d{{8}}_\\d{{6}}') AS batch_ts
+FROM readings WHERE {SQL_STAMP} IS NOT NULL
+"""
+
+
 def skipped_reading_files(raw: DataFrame) -> DataFrame:
     """Files left out of a relayout because their name is not a landed name with a real stamp."""
     return (raw.where(filename_timestamp("source_file").isNull())

@@ -354,6 +354,19 @@ def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.quarantine_reasons(_readings(spark, data_dir))
 
 
+QUARANTINE_BAD_READINGS_SQL = f"""
+SELECT name, city, temperature, device_id, created_at, source_file,
+       CASE WHEN {SQL_STAMP} IS NULL THEN 'bad_file_name'
+            WHEN nullif(trim(device_id), '') IS NULL THEN 'null_device'
+            WHEN nullif(trim(created_at), '') IS NULL OR {SQL_T} IS NULL THEN 'bad_time'
+            WHEN nullif(trim(temperature), '') IS NOT NULL
+                 AND NOT regexp_full_match(trim(temperature), '[+-]?(\\d+\\.?\\d*|\\.\\d+)([eE][+-]?\\d+)?')
+                 AND lower(trim(temperature)) <> 'nan' THEN 'bad_temperature'
+       END AS reason
+FROM readings
+"""
+
+
 def unregistered_device_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Devices that send readings but have no registry row, with volume and time range."""
     return R.unregistered_devices(_readings(spark, data_dir), _sensors(spark, data_dir))
@@ -415,6 +428,18 @@ def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _stage_counts(_readings(spark, data_dir), _sensors(spark, data_dir), since, UNTIL)
 
 
+STAGE_COUNTS_SQL = f"""
+WITH cur AS (SELECT coalesce(max(CAST(window_end AS TIMESTAMP)) FILTER (
+                 WHERE job = 'readings_enrich' AND lower(trim(status)) = 'committed'),
+                 TIMESTAMP '2000-01-01 00:00:00') AS s FROM etl_runs),
+     r AS (SELECT t.device_id FROM {SQL_TYPED} t, cur
+           WHERE {SQL_STAMP} >= date_trunc('second', cur.s) AND t.t >= cur.s AND t.t < TIMESTAMP '{UNTIL}')
+SELECT 'readings' AS stage, count(*) AS n_rows FROM r
+UNION ALL SELECT 'sensors', count(*) FROM sensors
+UNION ALL SELECT 'joined', count(*) FROM r JOIN sensors s ON r.device_id = s.device_id
+"""
+
+
 def readings_asof_registry_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading with the status its device was last offered with at the reading's time."""
     typed = R.with_types(_readings(spark, data_dir))
