@@ -60,63 +60,94 @@ def decode_value(c: Column | str) -> Column:
 
 
 def json_text(v: Column) -> Column:
-    """A variant's value as text when it is a JSON string; NULL for any other kind."""
-    return F.when(F.schema_of_variant(v) == "STRING", F.try_variant_get(v, "$", "string"))
+    """A variant's value as text when it is a JSON string; NULL for any other kind.
 
+    A number, boolean, object or array read as text starts with a digit, '-', '{' or '[' or is
+    'true'/'false', so only values of that shape need the (slower) check of their kind.
+    """
+    s = F.try_variant_get(v, "$", "string")
+    looks_other = s.rlike(r"^(-?[0-9]|[\[{]|true$|false$)")
+    return F.when(looks_other, F.when(F.schema_of_variant(v) == "STRING", s)).otherwise(s)
 
-def parse_payload(text: Column | str) -> Column:
-    """Parse JSON text into ``OBSERVATION_SCHEMA``.
 
-    Numbers of the wrong kind (a string for a number, a fraction for an integer) and text fields
-    holding anything but a JSON string become NULL alone; anything that is not one JSON object
-    gives all NULLs.
+def parse_record(text: Column | str) -> Column:
+    """Parse JSON text once into the raw observation struct (text fields still as variants).
+
+    NULL when the text is not one JSON object. Select it as its own column and build the final
+    record from that column with ``observation_record``: every field then reads the parsed value
+    instead of parsing the text again.
     """
     text = col_of(text)
-    p = F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"})
+    return F.when(is_json_object(text), F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"}))
+
+
+def observation_record(parsed: Column | str) -> Column:
+    """The observation struct from a ``parse_record`` column.
+
+    Numbers of the wrong kind (a string for a number, a fraction for an integer) and text fields
+    holding anything but a JSON string are NULL alone.
+    """
+    p = col_of(parsed)
     weather = F.transform(p["weather"], lambda w: F.struct(
         w["id"].alias("id"), json_text(w["main"]).alias("main"),
         json_text(w["description"]).alias("description"), json_text(w["icon"]).alias("icon")))
-    record = F.struct(p["coord"].alias("coord"), p["main"].alias("main"), weather.alias("weather"),
-                      json_text(p["name"]).alias("name"), json_text(p["ingest_time"]).alias("ingest_time"))
-    return F.when(is_json_object(text), record)
+    return F.struct(p["coord"].alias("coord"), p["main"].alias("main"), weather.alias("weather"),
+                    json_text(p["name"]).alias("name"), json_text(p["ingest_time"]).alias("ingest_time"))
+
+
+def parse_payload(text: Column | str) -> Column:
+    """Parse JSON text into ``OBSERVATION_SCHEMA`` in one expression (for ad-hoc use; DataFrame
+    plans select ``parse_record`` first and then ``observation_record``, which parses once)."""
+    return observation_record(parse_record(text))
+
+
+JSON_WHITESPACE = " \t\r\n"
 
 
 def json_variant(text: Column | str) -> Column:
     """The text as a variant when it is valid JSON (outer white space ignored), else NULL."""
-    return F.try_parse_json(F.trim(col_of(text)))
+    return F.try_parse_json(col_of(text))
 
 
-def is_json_object(text: Column | str) -> Column:
-    """True when the text holds one JSON object."""
-    v = json_variant(text)
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT<"), F.lit(False))
+def _opens_object(text: Column | str) -> Column:
+    # Valid JSON whose first non-blank character is '{' is an object; this avoids describing the
+    # parsed value's whole schema just to learn its kind.
+    return F.ltrim(col_of(text), F.lit(JSON_WHITESPACE)).startswith("{")
 
 
-def has_key(text: Column | str, key: str) -> Column:
+def is_json_object(text: Column | str, v: Column | None = None) -> Column:
+    """True when the text holds one JSON object. Pass ``v``, the text's parsed variant, when a
+    plan already holds it."""
+    v = json_variant(text) if v is None else v
+    return F.coalesce(_opens_object(text) & v.isNotNull(), F.lit(False))
+
+
+def has_key(text: Column | str, key: str, v: Column | None = None) -> Column:
     """True when the text is a JSON object with ``key`` at top level, whatever its value."""
-    field = F.try_variant_get(json_variant(text), f"$.{key}", "variant")
-    return is_json_object(text) & field.isNotNull()
+    v = json_variant(text) if v is None else v
+    return is_json_object(text, v) & F.try_variant_get(v, f"$.{key}", "variant").isNotNull()
 
 
-def has_non_null_key(text: Column | str, key: str) -> Column:
+def has_non_null_key(text: Column | str, key: str, v: Column | None = None) -> Column:
     """True when the text is a JSON object whose ``key`` holds a value other than JSON null."""
-    v = json_variant(text)
+    v = json_variant(text) if v is None else v
     field = F.try_variant_get(v, f"$.{key}", "variant")
-    return is_json_object(text) & field.isNotNull() & ~F.coalesce(F.is_variant_null(field), F.lit(True))
+    return is_json_object(text, v) & field.isNotNull() & ~F.coalesce(F.is_variant_null(field), F.lit(True))
 
 
-def message_outcome(value: Column | str) -> Column:
-    """Classify raw message bytes by what they hold (see ``MESSAGE_OUTCOMES``)."""
+def message_outcome(value: Column | str, text: Column | None = None, v: Column | None = None) -> Column:
+    """Classify raw message bytes by what they hold (see ``MESSAGE_OUTCOMES``).
+
+    ``text`` and ``v`` may pass the decoded text and its parsed variant when a plan holds them.
+    """
     value = col_of(value)
-    text = decode_value(value)
-    v = json_variant(text)
-    kind = F.schema_of_variant(v)
-    is_object = F.coalesce(kind.startswith("OBJECT<"), F.lit(False))
+    text = decode_value(value) if text is None else text
+    v = json_variant(text) if v is None else v
     return (F.when(value.isNull(), F.lit("null_value"))
             .when(F.length(value) == 0, F.lit("empty"))
             .when(v.isNull(), F.lit("malformed"))
-            .when(~is_object, F.lit("not_object"))
-            .when(has_key(text, "message") & ~has_key(text, "main"), F.lit("error_body"))
+            .when(~_opens_object(text), F.lit("not_object"))
+            .when(has_key(text, "message", v) & ~has_key(text, "main", v), F.lit("error_body"))
             .otherwise(F.lit("observation")))
 
 
@@ -125,7 +156,7 @@ def encode_payload(*cols: Column | str) -> Column:
     return F.to_json(F.struct(*[col_of(c) for c in cols]), {"ignoreNullFields": "false"}).cast("binary")
 
 
-def stamp_ingest_time(body: Column | str, ingest_time_text: Column | str) -> Column:
+def stamp_ingest_time(body: Column | str, ingest_time_text: Column | str, v: Column | None = None) -> Column:
     """Set or replace ``ingest_time`` in a JSON object, keeping every other key and its value.
 
     Returns JSON text, or NULL when the body is not one JSON object. Key order and the spelling of
@@ -138,7 +169,7 @@ def stamp_ingest_time(body: Column | str, ingest_time_text: Column | str) -> Col
     wrapped = F.parse_json(F.to_json(F.struct(col_of(ingest_time_text).alias("v"))))
     stamp = F.try_variant_get(wrapped, "$.v", "variant")
     stamped = F.map_concat(kept, F.create_map(F.lit("ingest_time"), stamp))
-    return F.when(is_json_object(body), F.to_json(stamped))
+    return F.when(is_json_object(body, v), F.to_json(stamped))
 
 
 def ingest_time_text(ts: Column | str) -> Column:

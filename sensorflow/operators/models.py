@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.operators.readings import valid_readings
+from sensorflow.session import checkpoint_root
 
 HOURS = list(range(24))
 
@@ -35,8 +36,14 @@ def daily_profiles(raw: DataFrame, min_readings: int = 24) -> DataFrame:
 
 
 def kmeans_profiles(raw: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 30) -> DataFrame:
-    """Cluster devices by their standardised hourly temperature profile with k-means."""
-    prof = daily_profiles(raw)
+    """Cluster devices by their standardised hourly temperature profile with k-means.
+
+    The profile table (one row per device) is checkpointed to the shared checkpoint folder, so
+    scaling, the k-means iterations and the final assignment read it instead of re-aggregating
+    the readings, and a lost executor does not replay the aggregation.
+    """
+    checkpoint_root(raw.sparkSession)
+    prof = daily_profiles(raw).checkpoint(eager=True)
     features = VectorAssembler(inputCols=[f"h{h:02d}" for h in HOURS], outputCol="raw_features").transform(prof)
     scaled = StandardScaler(inputCol="raw_features", outputCol="features", withMean=True, withStd=True) \
         .fit(features).transform(features)

@@ -17,8 +17,10 @@ from sensorflow.functions.payloads import (
     has_non_null_key,
     ingest_time_text,
     is_json_object,
+    json_variant,
     message_outcome,
-    parse_payload,
+    observation_record,
+    parse_record,
     stamp_ingest_time,
 )
 
@@ -28,8 +30,10 @@ IDENTITY = ["topic", "partition", "offset"]
 def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One observation row per message: the declared fields, NULL where absent or ill-typed."""
     keep = keep if keep is not None else IDENTITY
-    obs = parse_payload(decode_value("value")).alias("o")
-    return messages.select(*keep, obs).select(*keep, *[F.col("o." + f).alias(f) for f in OBSERVATION_FIELDS])
+    # Parse once into its own column; the record's fields then read that column.
+    parsed = messages.select(*keep, parse_record(decode_value("value")).alias("_p"))
+    return parsed.select(*keep, observation_record("_p").alias("o")).select(
+        *keep, *[F.col("o." + f).alias(f) for f in OBSERVATION_FIELDS])
 
 
 def with_event_time(obs: DataFrame) -> DataFrame:
@@ -84,7 +88,9 @@ def late_messages(messages: DataFrame, max_delay_seconds: int = 600) -> DataFram
 
 
 def with_outcome(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("outcome", message_outcome("value"))
+    """Add ``outcome``; the value is decoded and parsed once, in its own projection."""
+    staged = messages.withColumn("_text", decode_value("value")).withColumn("_v", json_variant("_text"))
+    return staged.withColumn("outcome", message_outcome("value", F.col("_text"), F.col("_v"))).drop("_text", "_v")
 
 
 def parse_outcomes(messages: DataFrame) -> DataFrame:
@@ -120,14 +126,16 @@ def with_ingest_date(obs: DataFrame) -> DataFrame:
 
 def validate_responses(responses: DataFrame) -> DataFrame:
     """Classify raw weather-service responses before publishing."""
-    body = F.col("body")
+    body, v = F.col("body"), F.col("_v")
     outcome = (F.when(body.isNull(), F.lit("no_body"))
                .when(F.col("http_status") != 200, F.lit("error_status"))
-               .when(~is_json_object(body), F.lit("not_json"))
-               .when(~(has_non_null_key(body, "main") & has_non_null_key(body, "name")), F.lit("no_observation"))
+               .when(~is_json_object(body, v), F.lit("not_json"))
+               .when(~(has_non_null_key(body, "main", v) & has_non_null_key(body, "name", v)),
+                     F.lit("no_observation"))
                .otherwise(F.lit("ok")))
-    return responses.select("response_id", outcome.alias("outcome"),
-                            has_key(body, "ingest_time").alias("had_ingest_time"))
+    staged = responses.select("response_id", "http_status", "body", json_variant("body").alias("_v"))
+    return staged.select("response_id", outcome.alias("outcome"),
+                         has_key(body, "ingest_time", v).alias("had_ingest_time"))
 
 
 def stamp_responses(responses: DataFrame) -> DataFrame:
@@ -135,13 +143,16 @@ def stamp_responses(responses: DataFrame) -> DataFrame:
 
     Returns ``response_id, ingest_time, value`` (UTF-8 JSON bytes), ready to publish unkeyed.
     """
-    stamped = responses.where(is_json_object("body")).withColumn("ingest_time", ingest_time_text("fetched_at"))
+    staged = responses.select("response_id", "body", "fetched_at", json_variant("body").alias("_v"))
+    stamped = staged.where(is_json_object("body", F.col("_v"))).withColumn(
+        "ingest_time", ingest_time_text("fetched_at"))
     return stamped.select("response_id", "ingest_time",
-                          stamp_ingest_time("body", "ingest_time").cast("binary").alias("value"))
+                          stamp_ingest_time("body", "ingest_time", F.col("_v")).cast("binary").alias("value"))
 
 
 def unpublished_responses(responses: DataFrame) -> DataFrame:
     """Responses that cannot be published (no body, or a body that is not a JSON object)."""
-    return responses.where(~is_json_object("body")).select(
+    staged = responses.withColumn("_v", json_variant("body"))
+    return staged.where(~is_json_object("body", F.col("_v"))).select(
         "response_id", "city", "fetched_at", "http_status",
         F.when(F.col("body").isNull(), F.lit("no_body")).otherwise(F.lit("not_json_object")).alias("reason"))
