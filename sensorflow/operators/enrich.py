@@ -59,8 +59,8 @@ def enriched_readings(raw: DataFrame, sensors: DataFrame, since, until=None,
     """Readings created in [since, until) with their sensor status.
 
     ``select_files`` reads only correctly named files stamped at/after ``since`` (the batch job's
-    file selection); ``filter_registry`` also drops registry rows created before ``since``, the
-    behaviour of the original job, which loses every reading of sensors registered earlier.
+    file selection); ``filter_registry`` also drops registry rows created before ``since``, which
+    loses every reading of sensors registered earlier and is therefore off by default.
     """
     src = select_landed_files(raw, since) if select_files else raw
     typed = filter_since(typed_for_enrichment(src), "created_at", since, until)

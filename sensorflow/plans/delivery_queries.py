@@ -120,12 +120,22 @@ FROM readings WHERE {SQL_STAMP} IS NOT NULL
 """
 
 
-def skipped_reading_files(raw: DataFrame) -> DataFrame:
+def skipped_files(raw: DataFrame) -> DataFrame:
     """Files left out of a relayout because their name is not a landed name with a real stamp."""
     return (raw.where(filename_timestamp("source_file").isNull())
             .groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows")))
 
 
+def skipped_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files a relayout skips (bad names or impossible stamps), with their row counts."""
+    return skipped_files(read_table(spark, data_dir, "readings"))
+
+
+SKIPPED_READING_FILES_SQL = f"""
+SELECT source_file, count(*) AS n_rows FROM readings WHERE {SQL_STAMP} IS NULL GROUP BY 1
+"""
+
+
 def observations_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parsed observations with their ingest date, the partition column of their storage."""
     return O.with_ingest_date(O.parse_messages(read_table(spark, data_dir, "messages"), keep=[]))

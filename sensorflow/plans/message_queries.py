@@ -68,3 +68,8 @@ def api_response_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses holding a JSON object, stamped with their ingest time, as message values."""
     return O.stamp_responses(_responses(spark, data_dir))
+
+
+def unpublished_observations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Responses a publishing run leaves out (no body, or a body that is not a JSON object)."""
+    return O.unpublished_responses(_responses(spark, data_dir))
