@@ -17,7 +17,9 @@ ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
 # A decimal number with an optional exponent, such as 27.5, -3, .5 or 1e2.
 DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
 # Landed reading files: fake_weather_yyyyMMdd_HHmmss.csv, case-sensitive.
-LANDED_FILE_PATTERN = r"^fake_weather_(\d{8}_\d{6})\.csv$"
+LANDED_PREFIX = "fake_weather_"
+LANDED_SUFFIX = ".csv"
+LANDED_STAMP_PATTERN = r"^\d{8}_\d{6}$"
 LANDED_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 DEFAULT_CURSOR = "2000-01-01 00:00:00"
 
@@ -30,7 +32,8 @@ def parse_timestamp(c: Column | str, allow_space: bool = True) -> Column:
     """Parse ISO local text into a timestamp; anything else, impossible dates included, is NULL."""
     c = col_of(c)
     pattern = ISO_LOCAL_PATTERN if allow_space else ISO_T_PATTERN
-    return F.when(c.rlike(pattern), F.regexp_replace(c, "T", " ").try_cast("timestamp"))
+    # The pattern fixes the shape; Spark's cast reads both separators and rejects impossible dates.
+    return F.when(c.rlike(pattern), c.try_cast("timestamp"))
 
 
 def parse_temperature(c: Column | str) -> Column:
@@ -65,7 +68,7 @@ def city_key(c: Column | str) -> Column:
 
 def base_name(c: Column | str) -> Column:
     """The part of a path after its last '/'."""
-    return F.regexp_extract(col_of(c), r"([^/]*)$", 1)
+    return F.substring_index(col_of(c), "/", -1)
 
 
 def gateway_of(c: Column | str) -> Column:
@@ -76,7 +79,10 @@ def gateway_of(c: Column | str) -> Column:
 def filename_stamp_text(c: Column | str) -> Column:
     """The yyyyMMdd_HHmmss stamp of a landed file name, or NULL when the name is not landed."""
     name = base_name(c)
-    return F.when(name.rlike(LANDED_FILE_PATTERN), F.regexp_extract(name, LANDED_FILE_PATTERN, 1))
+    stamp = F.substring(name, len(LANDED_PREFIX) + 1, 15)
+    landed = (name.startswith(LANDED_PREFIX) & name.endswith(LANDED_SUFFIX)
+              & (F.length(name) == len(LANDED_PREFIX) + 15 + len(LANDED_SUFFIX)) & stamp.rlike(LANDED_STAMP_PATTERN))
+    return F.when(landed, stamp)
 
 
 def filename_timestamp(c: Column | str) -> Column:

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sensorflow.session import checkpoint_root
+
 _SUMMARY_SCHEMA = "device_id string, cnt long, rows long"
 
 
@@ -47,10 +49,13 @@ def heavy_hitters(readings: DataFrame, share: float = 0.01, k: int = 2000) -> Da
     Reported when the estimate reaches share*N - N/(k+1): every device at or above the share is
     reported, and no device below share - 2/(k+1) of the rows can be.
     """
+    checkpoint_root(readings.sparkSession)
     summaries = readings.select("device_id").mapInPandas(_partition_summary(k), _SUMMARY_SCHEMA)
-    merged = summaries.groupBy("device_id").agg(F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows"))
-    # N as a scalar subquery over the merged summaries; Spark reuses the summaries' shuffle.
-    n = merged.agg(F.sum("rows")).scalar()
-    bound = n * F.lit(share) - n / F.lit(k + 1)
-    return (merged.where(F.col("device_id").isNotNull() & (F.col("cnt") >= bound))
+    # The merged summaries (at most k rows per partition) are written to the checkpoint folder, so
+    # the readings pass through the sketch once; N is then read from the summaries.
+    merged = summaries.groupBy("device_id").agg(F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows")) \
+        .checkpoint(eager=True)
+    n = merged.agg(F.sum("rows")).first()[0] or 0
+    bound = n * share - n / (k + 1)
+    return (merged.where(F.col("device_id").isNotNull() & (F.col("cnt") >= F.lit(bound)))
             .select("device_id", F.col("cnt").cast("long").alias("est_count")))
