@@ -114,16 +114,13 @@ def status_periods(events: DataFrame, weight: str | None = None) -> DataFrame:
     """
     day = F.to_date("offered_at")
     order = ["offered_at", "offer_id"]
-    e = sequences.with_previous(events, ["device_id"], order, day, ["status"])
-    e = sequences.with_position(e, ["device_id"], order, day, weight=weight)
-    first_weight = F.col(weight) if weight else F.lit(1)
-    is_start = (F.col("pos") == first_weight) | ~F.col("status").eqNullSafe(F.col("prev_status"))
-    starts = e.where(is_start).select("device_id", "offer_id", "status", "offered_at",
-                                      (F.col("pos") - first_weight).alias("start_pos"))
-    totals = events.groupBy("device_id").agg(F.sum(first_weight).alias("_total"))
+    e = sequences.with_context(events, ["device_id"], order, day, ["status"], weight=weight)
+    own = F.col(weight) if weight else F.lit(1)
+    is_start = (F.col("pos") == own) | ~F.col("status").eqNullSafe(F.col("prev_status"))
+    starts = e.where(is_start).select("device_id", "offer_id", "status", "offered_at", "total",
+                                      (F.col("pos") - own).alias("start_pos"))
     starts = sequences.with_next(starts, ["device_id"], order, day, ["offered_at", "start_pos"])
-    starts = starts.join(totals, "device_id")
-    n_offers = F.coalesce(F.col("next_start_pos"), F.col("_total")) - F.col("start_pos")
+    n_offers = F.coalesce(F.col("next_start_pos"), F.col("total")) - F.col("start_pos")
     return starts.select("device_id", F.col("offer_id").alias("first_offer_id"), "status",
                          F.col("offered_at").alias("valid_from"), F.col("next_offered_at").alias("valid_to"),
                          n_offers.cast("long").alias("n_offers"),

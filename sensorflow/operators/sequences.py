@@ -87,6 +87,37 @@ def with_position(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
         .drop("_in_bucket", "_offset", BUCKET)
 
 
+def with_context(df: DataFrame, keys: list[str], order: list[str], bucket: Column, cols: list[str],
+                 weight: str | None = None, prefix: str = "prev_") -> DataFrame:
+    """``with_previous`` and ``with_position`` in one pass, plus ``total`` (the key's whole weight).
+
+    One aggregate summarises each (key, bucket): its last row and its weight. One window over those
+    summaries per key carries the previous bucket's last row, the weight of earlier buckets and
+    the key's total; the rows themselves are windowed per (key, bucket) only.
+    """
+    b = _bucketed(df, bucket)
+    wcol = F.col(weight) if weight else F.lit(1)
+    w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    out = b.withColumn("_pos_in_bucket", F.row_number().over(w)) \
+        .withColumn("_in_bucket", F.sum(wcol).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    for c in cols:
+        out = out.withColumn(prefix + c, F.lag(c).over(w))
+    summary = b.groupBy(*keys, BUCKET).agg(F.max(_ordered_struct(order, cols)).alias("_last"),
+                                          F.sum(wcol).alias("_weight"))
+    by_key = Window.partitionBy(*keys).orderBy(BUCKET)
+    carry = summary.select(
+        *keys, BUCKET, F.lag("_last").over(by_key).alias("_carry"),
+        F.coalesce(F.sum("_weight").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
+        F.sum("_weight").over(Window.partitionBy(*keys)).alias("total"))
+    out = out.join(carry, [*keys, BUCKET], "left")
+    first = F.col("_pos_in_bucket") == 1
+    for c in cols:
+        out = out.withColumn(prefix + c, F.when(first, F.col("_carry").getField(f"_v_{c}"))
+                             .otherwise(F.col(prefix + c)))
+    out = out.withColumn("pos", (F.col("_offset") + F.col("_in_bucket")).cast("long"))
+    return out.drop("_pos_in_bucket", "_in_bucket", "_carry", "_offset", BUCKET)
+
+
 def rolling_sum(df: DataFrame, keys: list[str], ts: str, span_seconds: int, sums: list[str],
                 count_col: str) -> DataFrame:
     """For each row, sum ``sums`` and ``count_col`` over rows of its key with time in (ts - span, ts].
