@@ -103,7 +103,8 @@ class Delivery:
     extra: dict = field(default_factory=dict)
 
 
-def _now() -> datetime:
+def now_utc() -> datetime:
+    """The current time as a naive UTC timestamp (the session time zone is UTC)."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
@@ -132,7 +133,7 @@ def deliver(spark: SparkSession, staged: DataFrame, d: Delivery, start: datetime
     if d.catalog_table:
         if replace:
             replace_range(spark, d.catalog_table, staged, start, end,
-                          f"{d.staging_root.rstrip('/')}/replace-{int(_now().timestamp() * 1e6)}")
+                          f"{d.staging_root.rstrip('/')}/replace-{int(now_utc().timestamp() * 1e6)}")
         else:
             table_append(staged, d.catalog_table)
     if d.jdbc_options and d.jdbc_table:
@@ -146,7 +147,7 @@ def deliver(spark: SparkSession, staged: DataFrame, d: Delivery, start: datetime
 def _run_window(spark: SparkSession, raw: DataFrame, sensors: DataFrame, log: RunLog, d: Delivery,
                 job: str, run_id: int, start: datetime, end: datetime, replace: bool,
                 filter_registry: bool = False) -> int:
-    started = _now()
+    started = now_utc()
     log.record(run_id, job, start, end, "running", None, started, None)
     try:
         ensure_targets(spark, d)
@@ -156,9 +157,9 @@ def _run_window(spark: SparkSession, raw: DataFrame, sensors: DataFrame, log: Ru
         if n > 0:
             deliver(spark, staged, d, start, end, replace)
     except Exception:
-        log.record(run_id, job, start, end, "failed", None, started, _now())
+        log.record(run_id, job, start, end, "failed", None, started, now_utc())
         raise
-    log.record(run_id, job, start, end, "committed", n, started, _now())
+    log.record(run_id, job, start, end, "committed", n, started, now_utc())
     return n
 
 

@@ -22,16 +22,22 @@ def csv_export(df: DataFrame, path: str, drop: tuple[str, ...] = ("created_date"
     df.select(*cols).write.mode("overwrite").options(**CSV_EXPORT_OPTIONS).csv(path)
 
 
+# Landed text keeps NULL apart from the empty string: NULL is written as \N, '' as "".
+LANDING_NULL = "\\N"
+
+
 def csv_landing(df: DataFrame, path: str, ts_col: str | None = None, stamp_col: str = "batch_ts",
-                mode: str = "append") -> None:
+                mode: str = "append", null_value: str = LANDING_NULL) -> None:
     """Land rows as headed CSV in one folder per batch second (``batch_ts=yyyyMMdd_HHmmss``).
 
     The stamp moves from the file name into the folder, so readers select batches by partition
     filters instead of parsing file names. Pass ``ts_col`` to derive the stamp from a time column.
+    Text is written unchanged (no trimming); read it back with ``csv_scan(..., null_value=...)``.
     """
     out = df if ts_col is None else df.withColumn(stamp_col, format_timestamp(F.col(ts_col), "stamp"))
     (out.write.mode(mode).partitionBy(stamp_col)
-     .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+     .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
+              nullValue=null_value)
      .csv(path))
 
 

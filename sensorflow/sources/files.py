@@ -31,13 +31,18 @@ def read_table(spark: SparkSession, root: str, name: str, row_ids: bool = False)
 
 
 def csv_scan(spark: SparkSession, paths: str | list[str], schema: str = READINGS_RAW_SCHEMA,
-             recursive: bool = True, glob: str | None = "*.csv") -> DataFrame:
+             recursive: bool = True, glob: str | None = "*.csv", null_value: str | None = None) -> DataFrame:
     """Read headed CSV files as one table of strings, with the file each row came from.
 
     The schema is always given, so Spark never infers one; ``source_file`` carries the full path.
+    Text is read untrimmed. By default an empty field is NULL; with ``null_value`` only that token
+    is NULL and empty fields stay empty strings (as written by ``sinks.csv_landing``).
     """
     use_utc(spark)
-    reader = spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+    reader = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
     if recursive:
         reader = reader.option("recursiveFileLookup", True)
     if glob:
