@@ -36,6 +36,11 @@ def parse_messages(messages: DataFrame, keep: list[str] | None = None) -> DataFr
         *keep, *[F.col("o." + f).alias(f) for f in OBSERVATION_FIELDS])
 
 
+def expand_struct(df: DataFrame, col: str) -> DataFrame:
+    """Lift a struct column's fields to top-level columns (one level only)."""
+    return df.select(*[c for c in df.columns if c != col], f"{col}.*")
+
+
 def with_event_time(obs: DataFrame) -> DataFrame:
     """Add ``event_time``: the ingest time text parsed as an ISO local date-time."""
     return obs.withColumn("event_time", parse_timestamp("ingest_time", allow_space=False))

@@ -43,12 +43,16 @@ def start_observation_ingest(messages: DataFrame, path: str, checkpoint: str, tr
                            available_now=available_now)
 
 
-def start_preview(messages: DataFrame, enabled: bool = False, trigger: str = PREVIEW_TRIGGER) -> StreamingQuery | None:
-    """Print site, temperature, humidity and ingest time of each batch, untruncated. Off by default."""
+def start_preview(messages: DataFrame, enabled: bool = False, trigger: str = PREVIEW_TRIGGER,
+                  available_now: bool = False) -> StreamingQuery | None:
+    """Print site, temperature, humidity and ingest time of each batch, untruncated, every
+    ``trigger``. Off unless ``enabled``; it prints on the driver, so it is for inspection only."""
     if not enabled:
         return None
-    return (preview_columns(observations(messages)).writeStream.format("console")
-            .option("truncate", "false").outputMode("append").trigger(processingTime=trigger).start())
+    writer = (preview_columns(observations(messages)).writeStream.format("console")
+              .option("truncate", "false").option("numRows", 1000).outputMode("append"))
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
+    return writer.start()
 
 
 def start_quarantine_split(messages: DataFrame, quarantine_path: str, observation_path: str,

@@ -71,6 +71,11 @@ def run_until_done(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
+def run_until_stopped(query: StreamingQuery) -> None:
+    """Keep a long-running stream in the foreground until it is stopped or fails."""
+    query.awaitTermination()
+
+
 def newest_batch_rows(changelog: DataFrame, keys: list[str]) -> DataFrame:
     """Same as ``latest_per_key`` for an already loaded changelog DataFrame."""
     w = Window.partitionBy(*keys)

@@ -9,15 +9,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.functions import (
+    encode_payload,
     filename_timestamp,
     format_timestamp,
     message_outcome,
     parse_payload,
     parse_temperature,
     parse_timestamp,
+    round_measure,
     stamp_ingest_time,
     decode_value,
 )
+from sensorflow.operators.observations import expand_struct
 
 
 def one(spark, value, fn, schema="s string"):
@@ -127,3 +130,20 @@ def test_stamp_ingest_time(spark):
     assert json.loads(got[0]) == {"a": 1.5, "b": None, "c": {"x": [1, 2]}, "ingest_time": "2026-03-01T00:00:00"}
     assert json.loads(got[1]) == {"a": 1, "ingest_time": "2026-03-01T00:00:00"}
     assert got[2] is None and got[3] is None
+
+
+def test_encode_payload_keeps_nulls_and_round_trips(spark):
+    df = spark.createDataFrame([("X", None, 1.5)], "name string, city string, temp double")
+    value = df.select(encode_payload("name", "city", "temp").alias("v")).first().v
+    assert json.loads(bytes(value).decode("utf-8")) == {"name": "X", "city": None, "temp": 1.5}
+
+
+def test_round_measure_half_even(spark):
+    df = spark.createDataFrame([(2.675,), (2.665,), (31.456,)], "v double")
+    got = [r.x for r in df.select(round_measure("v").alias("x")).collect()]
+    assert got[2] == 31.46 and all(len(str(x).split(".")[1]) <= 2 for x in got)
+
+
+def test_expand_struct(spark):
+    df = spark.createDataFrame([(1, (2.0, 3.0))], "id int, coord struct<lon: double, lat: double>")
+    assert expand_struct(df, "coord").columns == ["id", "lon", "lat"]

@@ -118,3 +118,13 @@ def test_enrich_reading_files_picks_up_late_files_once(spark, workdir):
     write("fake_weather_20260301_080001.csv", [("Eve", "Norvale", "20.0", "dev-a", "2026-03-01T08:00:00")])
     assert run() == ["Ann", "Bo", "Eve"]
     assert run() == ["Ann", "Bo", "Eve"]
+
+
+def test_preview_is_off_unless_asked(spark, workdir):
+    landing = f"{workdir}/landing"
+    land(spark, landing, [message(0, "S" * 60), message(1)])
+    assert SO.start_preview(message_file_stream(spark, landing)) is None
+    q = SO.start_preview(message_file_stream(spark, landing), enabled=True, available_now=True)
+    run_until_done(q)
+    assert "Console" in q.lastProgress["sink"]["description"]
+    assert sum(p["numInputRows"] for p in q.recentProgress) == 2
