@@ -122,15 +122,15 @@ def city_status_rollup(raw: DataFrame, sensors: DataFrame) -> DataFrame:
 def exact_city_percentiles(raw: DataFrame, percents=(50, 90, 99)) -> DataFrame:
     """Exact nearest-rank percentiles per city.
 
-    Values are first counted per (city, value), so the ordered window runs over distinct values
-    of a city rather than over its rows; the percentile is the least value whose running count
-    reaches ceil(p/100 * n).
+    Values are first counted per (city, value); running counts over a city's distinct values are
+    then computed per (city, whole-degree bucket) with the buckets' totals carried in, so no task
+    sorts all values of a city. The percentile is the least value whose running count reaches
+    ceil(p/100 * n).
     """
     v = valid_readings(raw, need_city=True)
     counts = v.groupBy("city_key", "v").agg(F.count(F.lit(1)).alias("cnt"))
-    w_run = Window.partitionBy("city_key").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
-    w_all = Window.partitionBy("city_key")
-    ranked = counts.withColumns({"cum": F.sum("cnt").over(w_run), "n": F.sum("cnt").over(w_all)})
+    ranked = sequences.with_context(counts, ["city_key"], ["v"], F.floor("v"), [], weight="cnt")
+    ranked = ranked.withColumnsRenamed({"pos": "cum", "total": "n"})
     aggs = [F.max("n").alias("n")]
     for p in percents:
         target = F.floor((F.col("n") * p + 99) / 100)
@@ -154,12 +154,22 @@ def approx_distinct_devices(raw: DataFrame, rsd: float = 0.02) -> DataFrame:
             .agg(F.approx_count_distinct("device_id", rsd).alias("n_devices")))
 
 
-def top_devices(raw: DataFrame, k: int = 5) -> DataFrame:
-    """The k devices with most valid readings per city; ties broken by device id (byte order)."""
+def top_devices(raw: DataFrame, k: int = 5, spread: int = 64) -> DataFrame:
+    """The k devices with most valid readings per city; ties broken by device id (byte order).
+
+    Two-phase top-k: a city's devices are first split into ``spread`` hash buckets and only each
+    bucket's top k survive, so the final per-city ranking sorts at most ``spread * k`` rows even
+    for a city with millions of devices. The order is total, so the result is exact.
+    """
     v = valid_readings(raw, need_device=True, need_city=True)
     counts = v.groupBy("city_key", "device_id").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("city_key").orderBy(F.col("n").desc(), F.col("device_id"))
-    return (counts.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+    order = [F.col("n").desc(), F.col("device_id")]
+    bucket = F.pmod(F.xxhash64("device_id"), F.lit(spread))
+    local = (counts.withColumn("_b", bucket)
+             .withColumn("_r", F.row_number().over(Window.partitionBy("city_key", "_b").orderBy(*order)))
+             .where(F.col("_r") <= k))
+    w = Window.partitionBy("city_key").orderBy(*order)
+    return (local.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("city_key", F.col("rank").cast("int"), "device_id", "n"))
 
 
@@ -188,15 +198,14 @@ def zscore_outliers(raw: DataFrame, min_readings: int = 30, threshold: float = 3
 
 def rolling_device_mean(raw: DataFrame, span_seconds: int = 3600) -> DataFrame:
     """Attach to each valid reading its device's mean temperature over (t - span, t]."""
-    v = valid_readings(raw, need_device=True).select("device_id", "t", "v")
-    per_time = v.groupBy("device_id", "t").agg(F.count(F.lit(1)).alias("cnt"),
-                                                 F.sum(F.col("v").cast("double")).alias("sv"))
-    rolled = sequences.rolling_sum(per_time, ["device_id"], "t", span_seconds, ["sv"], "cnt")
-    rolled = rolled.select("device_id", "t", F.col("rolling_cnt").alias("rolling_n"),
-                           (F.col("rolling_sv") / F.col("rolling_cnt")).alias("rolling_avg"))
-    return (v.join(rolled, ["device_id", "t"])
-            .select("device_id", F.col("t").alias("created_at"), F.col("v").alias("temperature"),
-                    "rolling_n", "rolling_avg"))
+    v = valid_readings(raw, need_device=True).select(
+        "device_id", "t", "v", F.lit(1).alias("cnt"), F.col("v").cast("double").alias("sv"))
+    # The window runs over the reading rows themselves (a RANGE frame gives rows of equal time the
+    # same value), so the result needs no join back to the readings.
+    rolled = sequences.rolling_sum(v, ["device_id"], "t", span_seconds, ["sv"], "cnt")
+    return rolled.select("device_id", F.col("t").alias("created_at"), F.col("v").alias("temperature"),
+                         F.col("rolling_cnt").cast("long").alias("rolling_n"),
+                         (F.col("rolling_sv") / F.col("rolling_cnt")).alias("rolling_avg"))
 
 
 def temperature_changes(raw: DataFrame) -> DataFrame:

@@ -18,6 +18,20 @@ def _bucketed(df: DataFrame, bucket: Column) -> DataFrame:
     return df.withColumn(BUCKET, bucket)
 
 
+def _attach(rows: DataFrame, per_bucket: DataFrame, keys: list[str]) -> DataFrame:
+    """Join each row to its (key, bucket) summary.
+
+    Every (key, bucket) of ``rows`` has a summary row, so an inner join loses nothing; the keys
+    match null-safely, so no NOT NULL filter is inferred for one side only and both sides keep
+    reading the same shuffle.
+    """
+    renamed = per_bucket
+    for i, k in enumerate([*keys, BUCKET]):
+        renamed = renamed.withColumnRenamed(k, f"_jk{i}")
+    cond = [rows[k].eqNullSafe(renamed[f"_jk{i}"]) for i, k in enumerate([*keys, BUCKET])]
+    return rows.join(renamed, cond, "inner").drop(*[f"_jk{i}" for i in range(len(keys) + 1)])
+
+
 def _ordered_struct(order: list[str], cols: list[str]) -> Column:
     """A struct that sorts by ``order`` and carries ``cols`` (field names never clash)."""
     return F.struct(*[F.col(o).alias(f"_o_{i}") for i, o in enumerate(order)],
@@ -33,38 +47,44 @@ def with_previous(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
     """
     b = _bucketed(df, bucket)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
-    out = b.withColumn("_pos_in_bucket", F.row_number().over(w))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = b.withColumn("_pos_in_bucket", F.row_number().over(w)) \
+        .withColumn("_bucket_last", F.last(_ordered_struct(order, cols)).over(whole))
     for c in cols:
         out = out.withColumn(prefix + c, F.lag(c).over(w))
-    last = b.groupBy(*keys, BUCKET).agg(F.max(_ordered_struct(order, cols)).alias("_last"))
+    # The bucket's last row comes from the same window pass, so the summary shares its shuffle
+    # and the input is read once.
+    last = out.groupBy(*keys, BUCKET).agg(F.first("_bucket_last").alias("_last"))
     carry = last.select(*keys, BUCKET, F.lag("_last").over(
         Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry"))
-    out = out.join(carry, [*keys, BUCKET], "left")
+    out = _attach(out, carry, keys)
     first = F.col("_pos_in_bucket") == 1
     for c in cols:
         out = out.withColumn(prefix + c, F.when(first, F.col("_carry").getField(f"_v_{c}"))
                              .otherwise(F.col(prefix + c)))
-    return out.drop("_pos_in_bucket", "_carry", BUCKET)
+    return out.drop("_pos_in_bucket", "_bucket_last", "_carry", BUCKET)
 
 
 def with_next(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
               cols: list[str], prefix: str = "next_") -> DataFrame:
     """Add ``prefix+col`` holding ``col`` of the next row by ``order`` within ``keys``."""
     b = _bucketed(df, bucket)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*[F.col(o).desc() for o in order])
-    out = b.withColumn("_pos_from_end", F.row_number().over(w))
     wf = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    whole = wf.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    out = b.withColumn("_pos", F.row_number().over(wf)).withColumn("_size", F.count(F.lit(1)).over(whole)) \
+        .withColumn("_bucket_first", F.first(_ordered_struct(order, cols)).over(whole))
+    out = out.withColumn("_pos_from_end", F.col("_size") - F.col("_pos") + 1)
     for c in cols:
         out = out.withColumn(prefix + c, F.lead(c).over(wf))
-    first = b.groupBy(*keys, BUCKET).agg(F.min(_ordered_struct(order, cols)).alias("_first"))
+    first = out.groupBy(*keys, BUCKET).agg(F.first("_bucket_first").alias("_first"))
     carry = first.select(*keys, BUCKET, F.lead("_first").over(
         Window.partitionBy(*keys).orderBy(BUCKET)).alias("_carry"))
-    out = out.join(carry, [*keys, BUCKET], "left")
+    out = _attach(out, carry, keys)
     last = F.col("_pos_from_end") == 1
     for c in cols:
         out = out.withColumn(prefix + c, F.when(last, F.col("_carry").getField(f"_v_{c}"))
                              .otherwise(F.col(prefix + c)))
-    return out.drop("_pos_from_end", "_carry", BUCKET)
+    return out.drop("_pos", "_size", "_pos_from_end", "_bucket_first", "_carry", BUCKET)
 
 
 def with_position(df: DataFrame, keys: list[str], order: list[str], bucket: Column,
@@ -76,15 +96,17 @@ def with_position(df: DataFrame, keys: list[str], order: list[str], bucket: Colu
     """
     b = _bucketed(df, bucket)
     wcol = F.col(weight) if weight else F.lit(1)
-    w = Window.partitionBy(*keys, BUCKET).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    out = b.withColumn("_in_bucket", F.sum(wcol).over(w))
-    totals = b.groupBy(*keys, BUCKET).agg(F.sum(wcol).alias("_bucket_total"))
+    spec = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    out = b.withColumn("_in_bucket", F.sum(wcol).over(spec.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_bucket_weight", F.sum(wcol).over(
+            spec.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)))
+    totals = out.groupBy(*keys, BUCKET).agg(F.first("_bucket_weight").alias("_bucket_total"))
     offsets = totals.select(*keys, BUCKET, F.coalesce(F.sum("_bucket_total").over(
         Window.partitionBy(*keys).orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
         F.lit(0)).alias("_offset"))
-    out = out.join(offsets, [*keys, BUCKET], "left")
+    out = _attach(out, offsets, keys)
     return out.withColumn(name, (F.col("_offset") + F.col("_in_bucket")).cast("long")) \
-        .drop("_in_bucket", "_offset", BUCKET)
+        .drop("_in_bucket", "_bucket_weight", "_offset", BUCKET)
 
 
 def with_context(df: DataFrame, keys: list[str], order: list[str], bucket: Column, cols: list[str],
@@ -98,24 +120,28 @@ def with_context(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     b = _bucketed(df, bucket)
     wcol = F.col(weight) if weight else F.lit(1)
     w = Window.partitionBy(*keys, BUCKET).orderBy(*order)
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     out = b.withColumn("_pos_in_bucket", F.row_number().over(w)) \
-        .withColumn("_in_bucket", F.sum(wcol).over(w.rowsBetween(Window.unboundedPreceding, 0)))
+        .withColumn("_in_bucket", F.sum(wcol).over(w.rowsBetween(Window.unboundedPreceding, 0))) \
+        .withColumn("_bucket_last", F.last(_ordered_struct(order, cols)).over(whole)) \
+        .withColumn("_bucket_weight", F.sum(wcol).over(whole))
     for c in cols:
         out = out.withColumn(prefix + c, F.lag(c).over(w))
-    summary = b.groupBy(*keys, BUCKET).agg(F.max(_ordered_struct(order, cols)).alias("_last"),
-                                          F.sum(wcol).alias("_weight"))
+    # Bucket summaries come from the same window pass, so they share its shuffle.
+    summary = out.groupBy(*keys, BUCKET).agg(F.first("_bucket_last").alias("_last"),
+                                            F.first("_bucket_weight").alias("_weight"))
     by_key = Window.partitionBy(*keys).orderBy(BUCKET)
     carry = summary.select(
         *keys, BUCKET, F.lag("_last").over(by_key).alias("_carry"),
         F.coalesce(F.sum("_weight").over(by_key.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"),
         F.sum("_weight").over(Window.partitionBy(*keys)).alias("total"))
-    out = out.join(carry, [*keys, BUCKET], "left")
+    out = _attach(out, carry, keys)
     first = F.col("_pos_in_bucket") == 1
     for c in cols:
         out = out.withColumn(prefix + c, F.when(first, F.col("_carry").getField(f"_v_{c}"))
                              .otherwise(F.col(prefix + c)))
     out = out.withColumn("pos", (F.col("_offset") + F.col("_in_bucket")).cast("long"))
-    return out.drop("_pos_in_bucket", "_in_bucket", "_carry", "_offset", BUCKET)
+    return out.drop("_pos_in_bucket", "_in_bucket", "_bucket_last", "_bucket_weight", "_carry", "_offset", BUCKET)
 
 
 def rolling_sum(df: DataFrame, keys: list[str], ts: str, span_seconds: int, sums: list[str],
@@ -127,10 +153,12 @@ def rolling_sum(df: DataFrame, keys: list[str], ts: str, span_seconds: int, sums
     """
     span_us = span_seconds * 1_000_000
     micros = F.unix_micros(F.col(ts))
-    base = df.withColumn("_us", micros).withColumn(BUCKET, F.floor(F.col("_us") / F.lit(span_us)))
-    own = base.withColumn("_own", F.lit(True))
-    context = base.withColumn(BUCKET, F.col(BUCKET) + 1).withColumn("_own", F.lit(False))
-    both = own.unionByName(context)
+    base = df.withColumn("_us", micros).withColumn("_home", F.floor(F.col("_us") / F.lit(span_us)))
+    # One pass: each row is emitted in its own bucket and, as context, in the next one.
+    copies = F.explode(F.array(F.struct(F.col("_home").alias("b"), F.lit(True).alias("own")),
+                               F.struct((F.col("_home") + 1).alias("b"), F.lit(False).alias("own"))))
+    both = base.withColumn("_copy", copies).withColumn(BUCKET, F.col("_copy.b")) \
+        .withColumn("_own", F.col("_copy.own")).drop("_copy", "_home")
     w = Window.partitionBy(*keys, BUCKET).orderBy("_us").rangeBetween(-(span_us - 1), 0)
     out = both
     for c in [count_col, *sums]:
@@ -140,7 +168,8 @@ def rolling_sum(df: DataFrame, keys: list[str], ts: str, span_seconds: int, sums
 
 def asof_last(keys_df: DataFrame, events: DataFrame, key: str, ts: str, event_ts: str,
               tie: str, payload: list[str], bucket_of) -> DataFrame:
-    """For each (key, ts) row of ``keys_df``, the last event of the same key with event_ts <= ts.
+    """For each (key, ts) row of ``keys_df`` (repeats kept), the last event of the same key with
+    event_ts <= ts.
 
     Events are ordered by (event_ts, tie); the result adds a struct column ``asof`` holding the
     event's ``event_ts``, ``tie`` and ``payload`` fields, NULL when no event qualifies. Probes and
@@ -158,12 +187,15 @@ def asof_last(keys_df: DataFrame, events: DataFrame, key: str, ts: str, event_ts
     merged = probes.unionByName(evs).withColumn(BUCKET, bucket_of(F.col("_t")))
     w = (Window.partitionBy("_k", BUCKET).orderBy("_t", "_kind", "_tie")
          .rowsBetween(Window.unboundedPreceding, 0))
-    merged = merged.withColumn("_in_bucket", F.last("_ev", ignorenulls=True).over(w))
-    per_bucket = merged.groupBy("_k", BUCKET).agg(F.max("_ev").alias("_bucket_last"))
+    whole = w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    merged = merged.withColumn("_in_bucket", F.last("_ev", ignorenulls=True).over(w)) \
+        .withColumn("_bucket_ev", F.last("_ev", ignorenulls=True).over(whole))
+    # The bucket's last event comes from the same window pass, sharing its shuffle.
+    per_bucket = merged.groupBy("_k", BUCKET).agg(F.first("_bucket_ev").alias("_bucket_last"))
     carry = per_bucket.select("_k", BUCKET, F.last("_bucket_last", ignorenulls=True).over(
         Window.partitionBy("_k").orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1))
         .alias("_carry"))
-    out = (merged.where(F.col("_kind") == 1).join(carry, ["_k", BUCKET], "left")
+    out = (_attach(merged, carry, ["_k"]).where(F.col("_kind") == 1)
            .select(F.col("_k").alias(key), F.col("_t").alias(ts),
                    F.coalesce("_in_bucket", "_carry").alias("asof")))
     return out

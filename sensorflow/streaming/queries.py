@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators.observations import preview_columns
+from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
 from sensorflow.session import scratch_dir, use_utc
 from sensorflow.sources.files import read_table
 from sensorflow.sources.kafka import message_file_stream
@@ -90,6 +91,13 @@ def stream_city_hourly_readings(spark: SparkSession, data_dir: str) -> DataFrame
     return latest_per_key(spark, f"{work}/out", ["city_key", "window_start"])
 
 
+STREAM_CITY_HOURLY_READINGS_SQL = f"""
+SELECT city_key, date_trunc('hour', t) AS window_start, count(*) AS n_rows,
+       avg(CASE WHEN isfinite(v) THEN CAST(v AS DOUBLE) END) AS avg_temp
+FROM {SQL_TYPED} r WHERE {SQL_STAMP} IS NOT NULL AND t IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2
+"""
+
+
 def stream_enrich_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files enriched as they arrive; returns what the stream appended."""
     work = scratch_dir(spark, "enrich-files")
@@ -99,6 +107,13 @@ def stream_enrich_reading_files(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(f"{work}/out")
 
 
+STREAM_ENRICH_READING_FILES_SQL = f"""
+SELECT r.name, r.city, r.v AS temperature, r.device_id, g.status, r.t AS created_at
+FROM {SQL_TYPED} r JOIN sensors g ON r.device_id = g.device_id
+WHERE {SQL_STAMP} IS NOT NULL AND r.t IS NOT NULL
+"""
+
+
 def stream_observations_resume_from(spark: SparkSession, landing: str, out: str, checkpoint: str) -> DataFrame:
     """Run the observation stream once more over ``landing`` on an existing checkpoint and output.
 

@@ -10,9 +10,10 @@ import os
 import pytest
 
 from sensorflow.plans import delivery_queries, message_queries, readings_queries, registry_queries
+from sensorflow.streaming import queries as stream_queries
 from tests.helpers import assert_rows_equal, duck, sql_rows
 
-MODULES = [readings_queries, registry_queries, message_queries, delivery_queries]
+MODULES = [readings_queries, registry_queries, message_queries, delivery_queries, stream_queries]
 
 
 def _pairs():
