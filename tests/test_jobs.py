@@ -14,6 +14,7 @@ import uuid
 import pytest
 from pyspark.sql import functions as F
 
+from sensorflow import cli
 from sensorflow.operators.enrich import ENRICHED_COLUMNS, enriched_readings
 from sensorflow.plans.jobs import Delivery, RunLog, backfill, retry_failed_run, run_incremental_enrich
 
@@ -118,3 +119,10 @@ def test_backfill_replaces_only_its_range_and_reruns_change_nothing(spark, workd
     inside = [r for r in full if a <= r[5] < b]
     assert len(after) == len(full) - sum(1 for r in inside if r[3] == "dev-b")
     assert [r for r in after if not (a <= r[5] < b)] == [r for r in full if not (a <= r[5] < b)]
+
+
+def test_command_line_lists_and_runs_a_query(spark, small_dir, workdir):
+    names = cli.available_queries()
+    assert {"daily_city_temperature", "incremental_enrich_readings", "stream_dedup_messages"} <= set(names)
+    assert cli.main(["query", "lookup_city_device", "--data", small_dir, "--out", f"{workdir}/lookup"]) == 0
+    assert spark.read.parquet(f"{workdir}/lookup").count() > 0
