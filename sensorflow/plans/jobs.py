@@ -10,6 +10,7 @@ committed only after every sink succeeded; any error is logged as a failed run a
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
@@ -116,10 +117,15 @@ def ensure_targets(spark: SparkSession, d: Delivery) -> None:
         ensure_jdbc_table(spark, d.jdbc_options, d.jdbc_table, d.jdbc_create_sql)
 
 
+def _new_folder(d: Delivery, purpose: str) -> str:
+    """A folder under the staging root that no earlier attempt used."""
+    return f"{d.staging_root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
 def stage(rows: DataFrame, d: Delivery, run_id: int) -> DataFrame:
-    """Write a run's rows once to the shared staging folder and read them back (cuts lineage)."""
-    path = f"{d.staging_root.rstrip('/')}/run_id={run_id}"
-    rows.select(*ENRICHED_COLUMNS).write.mode("overwrite").parquet(path)
+    """Write a run's rows once to a new staging folder and read them back (cuts lineage)."""
+    path = _new_folder(d, f"run-{run_id}")
+    rows.select(*ENRICHED_COLUMNS).write.mode("errorifexists").parquet(path)
     return rows.sparkSession.read.parquet(path)
 
 
@@ -132,8 +138,7 @@ def deliver(spark: SparkSession, staged: DataFrame, d: Delivery, start: datetime
     """
     if d.catalog_table:
         if replace:
-            replace_range(spark, d.catalog_table, staged, start, end,
-                          f"{d.staging_root.rstrip('/')}/replace-{int(now_utc().timestamp() * 1e6)}")
+            replace_range(spark, d.catalog_table, staged, start, end, _new_folder(d, "replace"))
         else:
             table_append(staged, d.catalog_table)
     if d.jdbc_options and d.jdbc_table:
@@ -196,8 +201,7 @@ def backfill(spark: SparkSession, raw: DataFrame, sensors: DataFrame, d: Deliver
     rows = enriched_readings(raw, sensors, start, end, select_files=True)
     staged = stage(rows, d, run_id)
     n = staged.count()
-    replace_range(spark, d.catalog_table, staged, start, end,
-                  f"{d.staging_root.rstrip('/')}/replace-{run_id}")
+    replace_range(spark, d.catalog_table, staged, start, end, _new_folder(d, "replace"))
     if d.export_path:
         csv_export(spark.table(d.catalog_table), d.export_path)
     return n

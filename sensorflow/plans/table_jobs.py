@@ -7,7 +7,6 @@ run-logged merges skip windows already committed.
 
 from __future__ import annotations
 
-import uuid
 from datetime import datetime
 from typing import Callable
 
@@ -19,6 +18,7 @@ from sensorflow.operators import observations as O
 from sensorflow.operators import readings as R
 from sensorflow.operators import registry as G
 from sensorflow.plans.jobs import RunLog, committed, now_utc
+from sensorflow.session import scratch_dir
 from sensorflow.sinks.files import csv_landing, write_partitioned_parquet
 
 LANDED_COLUMNS = ["name", "city", "temperature", "device_id", "created_at"]
@@ -33,13 +33,13 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def split_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:
     """Write clean readings and quarantined readings (with their reason) to separate tables.
 
-    The tagged rows are staged once next to the quarantine table, so both outputs come from the
-    same single pass over the input.
+    The tagged rows are staged once in a new folder under the shared checkpoint root, so both
+    outputs come from the same single pass over the input.
     """
     spark = raw.sparkSession
     tagged = R.quarantine_reasons(raw)
-    staged_path = quarantine_path.rstrip("/") + "_staged"
-    tagged.write.mode("overwrite").parquet(staged_path)
+    staged_path = scratch_dir(spark, "quarantine-stage")
+    tagged.write.mode("errorifexists").parquet(staged_path)
     staged = spark.read.parquet(staged_path)
     staged.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
     staged.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
@@ -92,8 +92,8 @@ def append_new_registry_rows(spark: SparkSession, registry_path: str, offers: Da
     """
     registry = spark.read.parquet(registry_path)
     new_rows = G.insert_if_absent(registry, offers)
-    staged = registry_path.rstrip("/") + "_new"
-    new_rows.write.mode("overwrite").parquet(staged)
+    staged = scratch_dir(spark, "registry-new")
+    new_rows.write.mode("errorifexists").parquet(staged)
     new_rows = spark.read.parquet(staged)
     n = new_rows.count()
     if n:
@@ -101,14 +101,15 @@ def append_new_registry_rows(spark: SparkSession, registry_path: str, offers: Da
     return n
 
 
-def merge_registry(spark: SparkSession, registry_path: str, offers: DataFrame, staging_path: str) -> None:
+def merge_registry(spark: SparkSession, registry_path: str, offers: DataFrame) -> None:
     """Update matched registry rows from their latest offer and insert new devices, in one merge.
 
-    The merged registry is written to ``staging_path`` first and then replaces the stored one, so
-    the stored table is never read and overwritten by the same job.
+    The merged registry is first written to a new folder under the shared checkpoint root and then
+    replaces the stored one, so the stored table is never read and overwritten by the same job.
     """
     registry = spark.read.parquet(registry_path)
-    G.upsert_latest(registry, offers).write.mode("overwrite").parquet(staging_path)
+    staging_path = scratch_dir(spark, "registry-merge")
+    G.upsert_latest(registry, offers).write.mode("errorifexists").parquet(staging_path)
     spark.read.parquet(staging_path).write.mode("overwrite").parquet(registry_path)
 
 
@@ -125,13 +126,13 @@ def merge_daily_run(spark: SparkSession, raw: DataFrame, table_path: str, log: R
                       & (F.col("window_end") == F.lit(end))).limit(1).count()
     if done:
         return False
-    started, run_id, tag = now_utc(), log.next_run_id(), uuid.uuid4().hex[:12]
+    started, run_id = now_utc(), log.next_run_id()
     log.record(run_id, job, start, end, "running", None, started, None)
     typed = R.with_types(raw)
     window = typed.where((F.col("t") >= F.lit(start)) & (F.col("t") < F.lit(end))).select(*R.RAW_COLUMNS)
     increment = R.daily_city_partials(window)
-    staged_inc = table_path.rstrip("/") + f"_increment_{tag}"
-    increment.write.mode("overwrite").parquet(staged_inc)
+    staged_inc = scratch_dir(spark, "daily-increment")
+    increment.write.mode("errorifexists").parquet(staged_inc)
     increment = spark.read.parquet(staged_inc)
     cols = ["city_key", "day", "n", "sum_temp", "min_temp", "max_temp"]
     if _exists(spark, table_path):
@@ -140,8 +141,8 @@ def merge_daily_run(spark: SparkSession, raw: DataFrame, table_path: str, log: R
         merged = R.merge_daily_partials(current, increment)
     else:
         merged = increment.withColumn("avg_temp", F.col("sum_temp") / F.col("n"))
-    staged = table_path.rstrip("/") + f"_merged_{tag}"
-    merged.select(*cols, "avg_temp").write.mode("overwrite").parquet(staged)
+    staged = scratch_dir(spark, "daily-merged")
+    merged.select(*cols, "avg_temp").write.mode("errorifexists").parquet(staged)
     n = spark.read.parquet(staged).count()
     if n:
         write_partitioned_parquet(spark.read.parquet(staged), table_path, "day")

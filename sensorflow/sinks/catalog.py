@@ -46,8 +46,8 @@ def replace_range(spark: SparkSession, name: str, rows: DataFrame, start: dateti
     """Replace the table's rows with ``start <= ts < end`` by ``rows``; rows outside stay.
 
     Only the date partitions the range touches are rewritten. Their new content (old rows outside
-    the range plus ``rows``) is first written to ``staging_path`` so the table is never read and
-    overwritten by the same job; touched days left with no rows are dropped.
+    the range plus ``rows``) is first written to ``staging_path``, a new folder, so the table is
+    never read and overwritten by the same job; touched days left with no rows are dropped.
     """
     target = spark.table(name).columns
     days = []
@@ -59,7 +59,7 @@ def replace_range(spark: SparkSession, name: str, rows: DataFrame, start: dateti
     existing = spark.table(name).where(F.col(PARTITION_COLUMN).isin(days))
     kept = existing.where(~((F.col(ts) >= start_l) & (F.col(ts) < end_l)))
     new = _with_partition(rows).select(*target)
-    kept.select(*target).unionByName(new).write.mode("overwrite").parquet(staging_path)
+    kept.select(*target).unionByName(new).write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
     staged.select(*target).write.insertInto(name, overwrite=True)
     written = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}

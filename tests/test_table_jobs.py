@@ -90,10 +90,10 @@ def test_registry_append_and_merge_are_repeatable(spark, small_dir, workdir):
     assert n > 0 and J.append_new_registry_rows(spark, f"{workdir}/registry", offers) == 0
     assert rows(spark.read.parquet(f"{workdir}/registry")) == rows(registry_after_insert(registry, offers))
     registry.write.parquet(f"{workdir}/registry2")
-    J.merge_registry(spark, f"{workdir}/registry2", offers, f"{workdir}/stage-a")
+    J.merge_registry(spark, f"{workdir}/registry2", offers)
     once = rows(spark.read.parquet(f"{workdir}/registry2"))
     assert once == rows(upsert_latest(registry, offers))
-    J.merge_registry(spark, f"{workdir}/registry2", offers, f"{workdir}/stage-b")
+    J.merge_registry(spark, f"{workdir}/registry2", offers)
     assert rows(spark.read.parquet(f"{workdir}/registry2")) == once
 
 
