@@ -14,7 +14,7 @@ import uuid
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.columns import DEFAULT_CURSOR
@@ -122,11 +122,16 @@ def _new_folder(d: Delivery, purpose: str) -> str:
     return f"{d.staging_root.rstrip('/')}/{purpose}-{uuid.uuid4().hex[:12]}"
 
 
-def stage(rows: DataFrame, d: Delivery, run_id: int) -> DataFrame:
-    """Write a run's rows once to a new staging folder and read them back (cuts lineage)."""
+def stage(rows: DataFrame, d: Delivery, run_id: int) -> tuple[DataFrame, int]:
+    """Write a run's rows once to a new staging folder and read them back (cuts lineage).
+
+    The row count is observed while the rows are written, so counting costs no extra pass.
+    """
     path = _new_folder(d, f"run-{run_id}")
-    rows.select(*ENRICHED_COLUMNS).write.mode("errorifexists").parquet(path)
-    return rows.sparkSession.read.parquet(path)
+    seen = Observation(f"staged_{run_id}")
+    rows.select(*ENRICHED_COLUMNS).observe(seen, F.count(F.lit(1)).alias("rows")) \
+        .write.mode("errorifexists").parquet(path)
+    return rows.sparkSession.read.parquet(path), int(seen.get["rows"])
 
 
 def deliver(spark: SparkSession, staged: DataFrame, d: Delivery, start: datetime, end: datetime,
@@ -157,8 +162,7 @@ def _run_window(spark: SparkSession, raw: DataFrame, sensors: DataFrame, log: Ru
     try:
         ensure_targets(spark, d)
         rows = enriched_readings(raw, sensors, start, end, select_files=True, filter_registry=filter_registry)
-        staged = stage(rows, d, run_id)
-        n = staged.count()
+        staged, n = stage(rows, d, run_id)
         if n > 0:
             deliver(spark, staged, d, start, end, replace)
     except Exception:
@@ -199,8 +203,7 @@ def backfill(spark: SparkSession, raw: DataFrame, sensors: DataFrame, d: Deliver
     """Rebuild the enriched rows of [start, end) and replace that range in the catalog table."""
     ensure_targets(spark, d)
     rows = enriched_readings(raw, sensors, start, end, select_files=True)
-    staged = stage(rows, d, run_id)
-    n = staged.count()
+    staged, n = stage(rows, d, run_id)
     replace_range(spark, d.catalog_table, staged, start, end, _new_folder(d, "replace"))
     if d.export_path:
         csv_export(spark.table(d.catalog_table), d.export_path)
