@@ -128,3 +128,31 @@ def test_preview_is_off_unless_asked(spark, workdir):
     run_until_done(q)
     assert "Console" in q.lastProgress["sink"]["description"]
     assert sum(p["numInputRows"] for p in q.recentProgress) == 2
+
+
+def test_city_hourly_windows_close_after_the_lateness_allowance(spark, workdir):
+    landing = f"{workdir}/landing"
+    os.makedirs(f"{landing}/gw-1")
+    header = "name,city,temperature,device_id,created_at\n"
+
+    def write(stamp, rows):
+        with open(f"{landing}/gw-1/fake_weather_{stamp}.csv", "w") as f:
+            f.write(header + "".join(",".join(r) + "\n" for r in rows))
+
+    out, ckpt = f"{workdir}/out", f"{workdir}/ckpt"
+
+    def run():
+        run_until_done(SR.start_city_hourly_readings(SR.landed_csv_stream(spark, landing), out, ckpt,
+                                                     output_mode="append", available_now=True))
+        if not os.path.exists(f"{out}/_spark_metadata"):
+            return []
+        return sorted((r.city_key, r.window_start, r.n_rows, r.avg_temp) for r in spark.read.parquet(out).collect())
+
+    write("20260301_100001", [("a", "Norvale ", "20.0", "d", "2026-03-01T10:00:00"),
+                              ("b", "NORVALE", "n/a", "d", "2026-03-01T10:30:00")])
+    assert run() == []
+    # Event time 13:30 is only 2.5 hours past the 10:00 window's end: still inside the allowance.
+    write("20260301_133001", [("c", "Norvale", "22.0", "d", "2026-03-01T13:30:00")])
+    assert run() == []
+    write("20260301_140101", [("d", "Norvale", "23.0", "d", "2026-03-01T14:01:00")])
+    assert run() == [("norvale", T0, 2, 20.0)]
