@@ -390,3 +390,18 @@ def city_location_mismatch(raw: DataFrame, sensors: DataFrame) -> DataFrame:
     s = sensors.where(F.col("location").isNotNull()).select("device_id", city_key("location").alias("location_key"))
     joined = r.join(s, "device_id").where(F.col("city_key") != F.col("location_key"))
     return joined.groupBy("device_id", "city_key", "location_key").agg(F.sum("n").alias("n_rows"))
+
+
+def registry_coverage(raw: DataFrame, sensors: DataFrame) -> DataFrame:
+    """Per city and day: readings with a parsed time, how many have a registered device, and the
+    registered share. Readings are pre-counted per (city, day, device) before the registry join."""
+    r = with_types(raw).where(F.col("t").isNotNull() & F.col("city").isNotNull())
+    per_device = r.groupBy("city_key", F.to_date("t").alias("day"), "device_id").agg(
+        F.count(F.lit(1)).alias("n"))
+    registered = sensors.where(F.col("device_id").isNotNull()).select("device_id").distinct() \
+        .withColumn("_registered", F.lit(True))
+    flagged = per_device.join(registered, "device_id", "left")
+    out = flagged.groupBy("city_key", "day").agg(
+        F.sum("n").alias("n_readings"),
+        F.coalesce(F.sum(F.when(F.col("_registered"), F.col("n"))), F.lit(0)).alias("n_registered"))
+    return out.withColumn("registered_share", F.col("n_registered") / F.col("n_readings"))

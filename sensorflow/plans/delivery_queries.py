@@ -52,7 +52,7 @@ FROM jobs j LEFT JOIN etl_runs r ON r.job = j.job GROUP BY 1
 
 
 def incremental_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the next incremental enrichment run delivers: [cursor, UNTIL), whole registry."""
+    """The rows the next enrichment run delivers: from the run log's cursor to 2026-03-22, whole registry."""
     return enriched_readings(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"),
                              _cursor(spark, data_dir), UNTIL, select_files=True)
 
@@ -100,7 +100,7 @@ def enrich_readings_retry_failed_run(spark: SparkSession, data_dir: str) -> Data
 
 
 def enrich_readings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched rows of the past range [BACKFILL_START, BACKFILL_END), rebuilt."""
+    """The enriched rows of the past week [2026-03-08, 2026-03-15), rebuilt for a backfill."""
     return enriched_readings(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"),
                              BACKFILL_START, BACKFILL_END, select_files=True)
 
@@ -158,7 +158,7 @@ def kmeans_device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-device robust temperature model learned before ANOMALY_SPLIT, scoring readings after it."""
+    """Per-device robust temperature model learned before 2026-03-22, scoring the readings after it."""
     raw = read_table(spark, data_dir, "readings")
     model = M.fit_anomaly_model(raw, ANOMALY_SPLIT)
     return M.score_readings(raw, model, ANOMALY_SPLIT)

@@ -54,7 +54,7 @@ SELECT name, city, {SQL_V} AS temperature, device_id, {SQL_T} AS created_at, sou
 
 
 def readings_since(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Typed readings created in the standard week [CURSOR, UNTIL)."""
+    """Typed readings created in the week [2026-03-15, 2026-03-22)."""
     return R.readings_since(_readings(spark, data_dir), CURSOR, UNTIL)
 
 
@@ -65,7 +65,7 @@ WHERE {SQL_T} >= TIMESTAMP '{CURSOR}' AND {SQL_T} < TIMESTAMP '{UNTIL}'
 
 
 def enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Readings created since the cursor, from every file, with their sensor's status."""
+    """Readings created since 2026-03-15, from every file, with their sensor's status."""
     return enriched_readings(_readings(spark, data_dir), _sensors(spark, data_dir), CURSOR,
                              select_files=False)
 
@@ -90,7 +90,7 @@ FROM {SQL_VALID} WHERE city IS NOT NULL GROUP BY 1, 2
 
 
 def daily_city_temperature_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily city table built by two runs: readings before CURSOR, then the rest merged in."""
+    """The daily city table built by two runs: readings before 2026-03-15, then the rest merged in."""
     typed = R.with_types(_readings(spark, data_dir))
     split = F.lit(CURSOR).cast("timestamp")
     first = R.daily_city_partials(typed.where(F.col("t") < split).select(*R.RAW_COLUMNS))
@@ -393,7 +393,7 @@ WHERE device_id IS NOT NULL AND NOT EXISTS (SELECT 1 FROM readings r WHERE r.dev
 
 
 def stale_devices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered devices silent for the last day before AS_OF, or never heard from."""
+    """Registered devices silent for the day before 2026-03-31, or never heard from."""
     return R.stale_sensors(_readings(spark, data_dir), _sensors(spark, data_dir), AS_OF, 24)
 
 
@@ -421,7 +421,7 @@ GROUP BY 1, 2, 3
 
 
 def stage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows at each stage of the next enrichment run (cursor from the run log, until UNTIL)."""
+    """Rows at each stage of the next enrichment run (cursor from the run log, until 2026-03-22)."""
     from sensorflow.plans.jobs import cursors
     runs = read_table(spark, data_dir, "etl_runs")
     since = cursors(runs).where(F.col("job") == "readings_enrich").first()["since"]
@@ -457,3 +457,17 @@ WITH r AS (SELECT device_id, t FROM {SQL_TYPED} WHERE device_id IS NOT NULL AND
 SELECT r.device_id, r.t AS created_at, c.offer_id, c.status AS status_asof
 FROM r LEFT JOIN c ON r.device_id = c.device_id AND r.t = c.t AND c.rn = 1
 """
+
+
+def registry_coverage_by_city_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each city's daily readings whose device is in the registry, to catch registry gaps."""
+    return R.registry_coverage(_readings(spark, data_dir), _sensors(spark, data_dir))
+
+
+REGISTRY_COVERAGE_BY_CITY_DAY_SQL = f"""
+SELECT city_key, CAST(t AS DATE) AS day, count(*) AS n_readings,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM sensors s WHERE s.device_id = r.device_id)) AS n_registered,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM sensors s WHERE s.device_id = r.device_id)) / count(*)
+           AS registered_share
+FROM {SQL_TYPED} r WHERE t IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2
+"""
