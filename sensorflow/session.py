@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -81,3 +82,17 @@ def local_path(path: str) -> str:
 def table_path(root: str, name: str) -> str:
     """Path of one Parquet table in a folder of tables."""
     return os.path.join(root, f"{name}.parquet")
+
+
+@contextmanager
+def session_setting(spark: SparkSession, key: str, value: str):
+    """Set a session setting for the duration of a block and restore the caller's value."""
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -12,6 +12,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sensorflow.session import session_setting
+
 PARTITION_COLUMN = "created_date"
 
 
@@ -61,7 +63,9 @@ def replace_range(spark: SparkSession, name: str, rows: DataFrame, start: dateti
     new = _with_partition(rows).select(*target)
     kept.select(*target).unionByName(new).write.mode("errorifexists").parquet(staging_path)
     staged = spark.read.parquet(staging_path)
-    staged.select(*target).write.insertInto(name, overwrite=True)
+    # Only the partitions present in the staged rows are replaced, whatever the session's default.
+    with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        staged.select(*target).write.insertInto(name, overwrite=True)
     written = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
     for day in days:
         if day not in written:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.columns import format_timestamp
+from sensorflow.session import session_setting
 
 # Six fraction digits and no trimming, so the export holds exactly what the table holds.
 CSV_EXPORT_OPTIONS = {
@@ -44,5 +45,6 @@ def csv_landing(df: DataFrame, path: str, ts_col: str | None = None, stamp_col:
 def write_partitioned_parquet(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Write Parquet partitioned by ``partition_col``; overwriting replaces only the partitions
     present in ``df`` (dynamic partition overwrite)."""
-    (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
-     .partitionBy(partition_col).parquet(path))
+    with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
+        (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")
+         .partitionBy(partition_col).parquet(path))

@@ -114,7 +114,13 @@ def test_backfill_replaces_only_its_range_and_reruns_change_nothing(spark, workd
     # Drop a sensor: the backfilled range loses that device, rows outside the range stay.
     fewer = sensors.where(F.col("device_id") == "dev-a")
     backfill(spark, raw, fewer, d, a, b, run_id=101)
-    backfill(spark, raw, fewer, d, a, b, run_id=102)
+    # A session left in static overwrite mode must not turn the range replace into a full wipe.
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        backfill(spark, raw, fewer, d, a, b, run_id=102)
+        assert spark.conf.get("spark.sql.sources.partitionOverwriteMode") == "static"
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     after = table_rows(spark, d.catalog_table)
     inside = [r for r in full if a <= r[5] < b]
     assert len(after) == len(full) - sum(1 for r in inside if r[3] == "dev-b")

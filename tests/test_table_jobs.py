@@ -126,7 +126,11 @@ def test_observations_by_day_rewrite_replaces_only_that_day(spark, small_dir, wo
     parsed = parse_messages(messages, keep=["value"]).where(
         F.to_date(F.to_timestamp("ingest_time")) == F.lit(day)).limit(1).select("value")
     one = messages.join(parsed, "value", "left_semi").limit(1)
-    J.write_observations_by_day(one, path)
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "static")
+    try:
+        J.write_observations_by_day(one, path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
     after = spark.read.parquet(path)
     assert after.where(F.col("ingest_date") == day).count() == 1
     assert after.count() == total - n_day + 1
