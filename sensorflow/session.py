@@ -1,4 +1,4 @@
-"""Session helpers: a tuned builder for jobs, UTC pinning and a shared working folder."""
+"""Session helpers: a tuned builder for jobs, required settings and a shared working folder."""
 
 from __future__ import annotations
 
@@ -39,10 +39,19 @@ def build_session(app_name: str = "sensorflow", master: str | None = None,
     return builder.getOrCreate()
 
 
-def use_utc(spark: SparkSession) -> None:
-    """Pin the session time zone to UTC: every time in the data is a UTC instant or UTC text."""
-    if spark.conf.get("spark.sql.session.timeZone") != "UTC":
-        spark.conf.set("spark.sql.session.timeZone", "UTC")
+# Settings the library's results depend on: every time in the data is a UTC instant or UTC text,
+# and a JSON field of the wrong kind must become NULL alone rather than blank its whole record.
+REQUIRED_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.json.enablePartialResults": "true",
+}
+
+
+def use_required_settings(spark: SparkSession) -> None:
+    """Pin the settings in ``REQUIRED_SETTINGS`` on the session (they are read at execution time)."""
+    for key, value in REQUIRED_SETTINGS.items():
+        if spark.conf.get(key, None) != value:
+            spark.conf.set(key, value)
 
 
 def checkpoint_root(spark: SparkSession) -> str:

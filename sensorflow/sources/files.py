@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.columns import filename_timestamp, truncate_to_second
-from sensorflow.session import table_path, use_utc
+from sensorflow.session import table_path, use_required_settings
 
 # Landed readings are text until typed; the header names the columns.
 READINGS_RAW_SCHEMA = ("name STRING, city STRING, temperature STRING, device_id STRING, "
@@ -22,7 +22,7 @@ def read_table(spark: SparkSession, root: str, name: str, row_ids: bool = False)
     ``_row_file``/``_row_index``: a stable identity for rows that are otherwise identical, the
     same however the scan is split into tasks.
     """
-    use_utc(spark)
+    use_required_settings(spark)
     df = spark.read.parquet(table_path(root, name))
     if row_ids:
         df = df.select("*", F.col("_metadata.file_name").alias("_row_file"),
@@ -38,7 +38,7 @@ def csv_scan(spark: SparkSession, paths: str | list[str], schema: str = READINGS
     Text is read untrimmed. By default an empty field is NULL; with ``null_value`` only that token
     is NULL and empty fields stay empty strings (as written by ``sinks.csv_landing``).
     """
-    use_utc(spark)
+    use_required_settings(spark)
     reader = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
     if null_value is not None:

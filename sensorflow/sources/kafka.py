@@ -8,6 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorflow.session import use_required_settings
+
 MESSAGE_SCHEMA = ("key BINARY, value BINARY, topic STRING, partition INT, offset BIGINT, "
                   "timestamp TIMESTAMP, timestampType INT")
 
@@ -18,6 +20,7 @@ def kafka_source(spark: SparkSession, servers: str, topic: str, starting_offsets
 
     Needs the spark-sql-kafka connector on the classpath.
     """
+    use_required_settings(spark)
     reader = (spark.readStream.format("kafka").option("kafka.bootstrap.servers", servers)
               .option("subscribe", topic).option("startingOffsets", starting_offsets)
               .option("failOnDataLoss", "true"))
@@ -34,6 +37,7 @@ def message_file_stream(spark: SparkSession, folder: str, file_glob: str | None
 
     ``file_glob`` limits the stream to matching file names in the folder.
     """
+    use_required_settings(spark)
     reader = spark.readStream.schema(MESSAGE_SCHEMA)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators.observations import preview_columns
 from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
-from sensorflow.session import scratch_dir, use_utc
+from sensorflow.session import scratch_dir, use_required_settings
 from sensorflow.sources.files import read_table
 from sensorflow.sources.kafka import message_file_stream
 from sensorflow.streaming import observations as SO
@@ -23,12 +23,12 @@ READINGS_STREAM_SCHEMA = ("name STRING, city STRING, temperature STRING, device_
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_required_settings(spark)
     return message_file_stream(spark, data_dir, file_glob="messages.parquet")
 
 
 def _readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_utc(spark)
+    use_required_settings(spark)
     return (spark.readStream.schema(READINGS_STREAM_SCHEMA).option("pathGlobFilter", "readings.parquet")
             .parquet(data_dir))
 
@@ -119,7 +119,7 @@ def stream_observations_resume_from(spark: SparkSession, landing: str, out: str,
 
     Offsets already committed in ``checkpoint`` are skipped, so the output gains only new messages.
     """
-    use_utc(spark)
+    use_required_settings(spark)
     run_until_done(SO.start_observation_ingest(message_file_stream(spark, landing), out, checkpoint,
                                                available_now=True))
     return spark.read.parquet(out)

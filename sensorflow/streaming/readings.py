@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorflow.functions.columns import is_finite
 from sensorflow.operators.enrich import enrich_join, project_enriched, select_landed_files, typed_for_enrichment
 from sensorflow.operators.readings import with_types
+from sensorflow.session import use_required_settings
 from sensorflow.sources.files import READINGS_RAW_SCHEMA
 from sensorflow.streaming.sinks import DEFAULT_TRIGGER, start_changelog_sink, start_file_sink
 
@@ -22,6 +23,7 @@ CITY_LATENESS = "3 hours"
 
 def landed_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream headed CSV reading files as they land, with the file each row came from."""
+    use_required_settings(spark)
     reader = (spark.readStream.schema(READINGS_RAW_SCHEMA).option("header", True)
               .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
     if max_files_per_trigger:
