@@ -47,3 +47,19 @@ def test_landed_file_names_prune_files_before_reading(spark, workdir):
     files = sorted(os.path.basename(r.source_file) for r in df.select("source_file").distinct().collect())
     assert files == ["fake_weather_20240115_120000.csv", "fake_weather_20240115_120100.csv"]
     assert df.where(F.col("name") == "A").count() == 2
+
+
+def test_required_settings_are_pinned_when_tables_are_read(spark, small_dir):
+    spark.conf.set("spark.sql.json.enablePartialResults", "false")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        obs = M.parse_observations(spark, small_dir)
+        assert spark.conf.get("spark.sql.json.enablePartialResults") == "true"
+        assert spark.conf.get("spark.sql.session.timeZone") == "UTC"
+        # Messages whose humidity has a fraction keep their temperature.
+        kept = obs.where(F.col("main").isNotNull() & F.col("main.humidity").isNull()
+                         & F.col("main.temp").isNotNull()).count()
+        assert kept > 0
+    finally:
+        spark.conf.set("spark.sql.json.enablePartialResults", "true")
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
