@@ -11,7 +11,7 @@ committed only after every sink succeeded; any error is logged as a failed run a
 from __future__ import annotations
 
 import uuid
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -101,7 +101,6 @@ class Delivery:
     jdbc_table: str | None = None
     jdbc_create_sql: str | None = None
     export_path: str | None = None
-    extra: dict = field(default_factory=dict)
 
 
 def now_utc() -> datetime:
