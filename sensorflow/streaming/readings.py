@@ -44,6 +44,11 @@ def start_enrich_reading_files(raw: DataFrame, sensors: DataFrame, path: str, ch
     """Append enriched rows of each newly landed file to a Parquet folder or a catalog table."""
     out = enriched_stream(raw, sensors)
     if table:
+        # Match the catalog table's columns by name (it may carry the reading-date partition).
+        target = raw.sparkSession.table(table).columns
+        if "created_date" in target:
+            out = out.withColumn("created_date", F.to_date("created_at"))
+        out = out.select(*target)
         writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
         return writer.toTable(table)

@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import uuid
 
+from sensorflow.operators.enrich import ENRICHED_DDL
+from sensorflow.sinks.catalog import ensure_table
 from sensorflow.sources.kafka import MESSAGE_SCHEMA, message_file_stream
 from sensorflow.streaming import observations as SO
 from sensorflow.streaming import readings as SR
@@ -156,3 +159,19 @@ def test_city_hourly_windows_close_after_the_lateness_allowance(spark, workdir):
     assert run() == []
     write("20260301_140101", [("d", "Norvale", "23.0", "d", "2026-03-01T14:01:00")])
     assert run() == [("norvale", T0, 2, 20.0)]
+
+
+def test_enrich_reading_files_appends_to_the_catalog_table(spark, workdir):
+    landing = f"{workdir}/landing"
+    os.makedirs(f"{landing}/gw-1")
+    with open(f"{landing}/gw-1/fake_weather_20260301_100001.csv", "w") as f:
+        f.write("name,city,temperature,device_id,created_at\nAnn,Norvale,21.5,dev-a,2026-03-01T10:00:00\n")
+    sensors = spark.createDataFrame([(1, "dev-a", "Norvale", "active", T0)],
+                                    "id bigint, device_id string, location string, status string, created_at timestamp")
+    table = f"sensorflow_test.stream_{uuid.uuid4().hex[:8]}"
+    ensure_table(spark, table, ENRICHED_DDL, f"{workdir}/table")
+    for _ in range(2):
+        run_until_done(SR.start_enrich_reading_files(SR.landed_csv_stream(spark, landing), sensors, None,
+                                                     f"{workdir}/ckpt", available_now=True, table=table))
+    rows = spark.table(table).collect()
+    assert [(r.name, r.status, str(r.created_date)) for r in rows] == [("Ann", "active", "2026-03-01")]
