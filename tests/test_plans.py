@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from sensorflow.plans import delivery_queries as D
@@ -63,3 +64,14 @@ def test_required_settings_are_pinned_when_tables_are_read(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.json.enablePartialResults", "true")
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_scan_of_a_landing_with_no_new_files_is_empty(spark, workdir):
+    os.makedirs(f"{workdir}/gw", exist_ok=True)
+    with open(f"{workdir}/gw/fake_weather_20240101_000000.csv", "w") as f:
+        f.write("name,city,temperature,device_id,created_at\nA,B,1,d,2024-01-01T00:00:00\n")
+    with open(f"{workdir}/gw/notes.txt", "w") as f:
+        f.write("not a landing file\n")
+    assert csv_scan_since(spark, workdir, "2024-06-01 00:00:00").count() == 0
+    with pytest.raises(Exception):
+        csv_scan_since(spark, f"{workdir}/missing", "2024-06-01 00:00:00").count()
