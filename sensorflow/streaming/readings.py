@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 from sensorflow.functions.columns import is_finite
 from sensorflow.operators.enrich import enrich_join, project_enriched, select_landed_files, typed_for_enrichment
 from sensorflow.operators.readings import with_types
-from sensorflow.session import use_required_settings
+from sensorflow.session import session_setting, use_required_settings
 from sensorflow.sources.files import READINGS_RAW_SCHEMA
 from sensorflow.streaming.sinks import DEFAULT_TRIGGER, start_changelog_sink, start_file_sink
 
@@ -51,7 +51,9 @@ def start_enrich_reading_files(raw: DataFrame, sensors: DataFrame, path: str, ch
         out = out.select(*target)
         writer = out.writeStream.outputMode("append").option("checkpointLocation", checkpoint)
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
-        return writer.toTable(table)
+        with session_setting(raw.sparkSession, "spark.sql.shuffle.partitions",
+                             str(raw.sparkSession.sparkContext.defaultParallelism)):
+            return writer.toTable(table)
     return start_file_sink(out, path, checkpoint, trigger=trigger, available_now=available_now)
 
 

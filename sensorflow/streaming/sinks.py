@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from sensorflow.session import session_setting
+
 DEFAULT_TRIGGER = "300 seconds"
 
 
@@ -22,9 +24,24 @@ def _with_trigger(writer, trigger: str | None, available_now: bool):
     return writer.trigger(processingTime=trigger or DEFAULT_TRIGGER)
 
 
+def start_with_state_partitions(writer, spark: SparkSession, state_partitions: int | None) -> StreamingQuery:
+    """Start a stream whose state (aggregates, de-duplication) is split into ``state_partitions``.
+
+    A stream fixes its shuffle partitions, and with them its number of state stores, when it first
+    starts, and adaptive execution does not coalesce them; a session default meant for large batch
+    shuffles would make every micro-batch touch that many stores. The default is the cluster's
+    parallelism. The setting is applied only while the query starts (it takes a copy of the
+    session's settings then), so the caller's session is left as it was.
+    """
+    n = state_partitions or spark.sparkContext.defaultParallelism
+    with session_setting(spark, "spark.sql.shuffle.partitions", str(n)):
+        return writer.start()
+
+
 def start_file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "parquet",
                     trigger: str | None = DEFAULT_TRIGGER, available_now: bool = False,
-                    partition_by: str | None = None, query_name: str | None = None) -> StreamingQuery:
+                    partition_by: str | None = None, query_name: str | None = None,
+                    state_partitions: int | None = None) -> StreamingQuery:
     """Append a stream to files with a checkpoint; every ``trigger`` or once over what is available."""
     writer = (stream.writeStream.format(fmt).outputMode("append").option("path", path)
               .option("checkpointLocation", checkpoint))
@@ -32,11 +49,13 @@ def start_file_sink(stream: DataFrame, path: str, checkpoint: str, fmt: str = "p
         writer = writer.partitionBy(partition_by)
     if query_name:
         writer = writer.queryName(query_name)
-    return _with_trigger(writer, trigger, available_now).start()
+    return start_with_state_partitions(_with_trigger(writer, trigger, available_now), stream.sparkSession,
+                                       state_partitions)
 
 
 def start_changelog_sink(stream: DataFrame, path: str, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
-                         available_now: bool = False, output_mode: str = "update") -> StreamingQuery:
+                         available_now: bool = False, output_mode: str = "update",
+                         state_partitions: int | None = None) -> StreamingQuery:
     """Write each micro-batch's changed rows to ``path/_batch_id=<id>``.
 
     A redone batch overwrites its own folder, so the changelog holds each batch once.
@@ -47,7 +66,8 @@ def start_changelog_sink(stream: DataFrame, path: str, checkpoint: str, trigger:
 
     writer = (stream.writeStream.outputMode(output_mode).foreachBatch(write_batch)
               .option("checkpointLocation", checkpoint))
-    return _with_trigger(writer, trigger, available_now).start()
+    return start_with_state_partitions(_with_trigger(writer, trigger, available_now), stream.sparkSession,
+                                       state_partitions)
 
 
 def latest_per_key(spark: SparkSession, path: str, keys: list[str], schema: str | None = None) -> DataFrame:
