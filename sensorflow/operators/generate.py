@@ -2,7 +2,7 @@
 
 Every random choice is a hash of (seed, row, field), so the same seed and parameters give the same
 rows however Spark splits the work; ``rand(seed)`` would change with partitioning. The city lookup
-is a fixed-size table, so it is numbered and broadcast.
+is numbered in city order; the planner broadcasts it after checking its size.
 """
 
 from __future__ import annotations
@@ -55,7 +55,7 @@ def generate_readings(spark: SparkSession, city_devices: DataFrame, n: int, seed
                     _pick(FAMILY_NAMES, hash_uniform(F.lit(seed), F.lit("family"), idx))).alias("name"),
         (F.lit(start).cast("timestamp")
          + F.make_dt_interval(mins=F.floor(idx / batch_size).cast("int"))).alias("_created"))
-    out = draws.join(F.broadcast(lookup), "city_idx")
+    out = draws.join(lookup, "city_idx")
     return out.select("row_index", "name", "city",
                       round_measure("_temp", 2).cast("decimal(4,2)").cast("string").alias("temperature"),
                       "device_id", format_timestamp("_created", "iso").alias("created_at"))

@@ -243,10 +243,10 @@ def stratified_sample(raw: DataFrame, fraction: float, seed: int, id_cols: list[
 def lookup_city_devices(raw: DataFrame, city_devices: DataFrame) -> DataFrame:
     """Each distinct city text of readings with its primary device, or NULL when unknown.
 
-    The lookup has one row per city and a fixed, small size, so it is broadcast.
+    The lookup has one row per city; the planner broadcasts it after checking its size.
     """
     cities = raw.where(F.col("city").isNotNull()).groupBy("city").agg(F.count(F.lit(1)).alias("n_rows"))
-    out = cities.join(F.broadcast(city_devices.select("city", "device_id")), "city", "left")
+    out = cities.join(city_devices.select("city", "device_id"), "city", "left")
     return out.select("city", "device_id", F.col("device_id").isNotNull().alias("known"), "n_rows")
 
 

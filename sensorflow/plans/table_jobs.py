@@ -176,9 +176,9 @@ def route_responses(responses: DataFrame, publish: Callable[[DataFrame], None],
 def lookup_device(rows: DataFrame, city_devices: DataFrame, strict: bool = True) -> DataFrame:
     """Give each row its city's primary device; with ``strict`` an unknown city fails the job.
 
-    The lookup has one row per city and a fixed, small size, so it is broadcast.
+    The lookup has one row per city; the planner broadcasts it after checking its size.
     """
-    out = rows.join(F.broadcast(city_devices.select("city", F.col("device_id").alias("_device"))), "city", "left")
+    out = rows.join(city_devices.select("city", F.col("device_id").alias("_device")), "city", "left")
     if strict:
         device = F.when(F.col("_device").isNull() & F.col("city").isNotNull(),
                         F.raise_error(F.concat(F.lit("unknown city: "), F.col("city")))).otherwise(F.col("_device"))
