@@ -57,7 +57,8 @@ def test_split_intervals_unite_to_the_whole(spark, minutes, cut):
     a, b, m = T0, T0 + dt.timedelta(days=3), T0 + dt.timedelta(minutes=cut)
     whole = sorted(map(tuple, readings_since(raw, a, b).collect()))
     parts = sorted(map(tuple, readings_since(raw, a, m).union(readings_since(raw, m, b)).collect()))
-    assert whole == parts and len(whole) == len(minutes)
+    inside = sum(1 for m in minutes if a <= T0 + dt.timedelta(minutes=m) < b)
+    assert whole == parts and len(whole) == inside
 
 
 offers = st.lists(st.tuples(st.sampled_from(["A", "B", "C", None]), st.integers(0, 50),
