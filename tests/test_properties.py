@@ -57,7 +57,7 @@ def test_split_intervals_unite_to_the_whole(spark, minutes, cut):
     a, b, m = T0, T0 + dt.timedelta(days=3), T0 + dt.timedelta(minutes=cut)
     whole = sorted(map(tuple, readings_since(raw, a, b).collect()))
     parts = sorted(map(tuple, readings_since(raw, a, m).union(readings_since(raw, m, b)).collect()))
-    inside = sum(1 for m in minutes if a <= T0 + dt.timedelta(minutes=m) < b)
+    inside = sum(1 for x in minutes if a <= T0 + dt.timedelta(minutes=x) < b)
     assert whole == parts and len(whole) == inside
 
 
