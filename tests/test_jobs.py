@@ -28,6 +28,7 @@ def landed(minutes: int, seconds_late: int = 0) -> str:
 
 
 def make_inputs(spark):
+    # Made-up readings and registry rows for the test.
     rows = []
     for m in range(0, 240, 10):
         ts = (T0 + dt.timedelta(minutes=m)).strftime("%Y-%m-%dT%H:%M:%S.%f")

@@ -95,6 +95,7 @@ def test_quarantine_split_routes_every_message_once(spark, workdir):
 
 
 def test_enrich_reading_files_picks_up_late_files_once(spark, workdir):
+    # Made-up landed reading files (names and devices invented for the test).
     landing = f"{workdir}/landing"
     os.makedirs(f"{landing}/gw-1")
     header = "name,city,temperature,device_id,created_at\n"
@@ -134,6 +135,7 @@ def test_preview_is_off_unless_asked(spark, workdir):
 
 
 def test_city_hourly_windows_close_after_the_lateness_allowance(spark, workdir):
+    # Made-up landed reading files for the test.
     landing = f"{workdir}/landing"
     os.makedirs(f"{landing}/gw-1")
     header = "name,city,temperature,device_id,created_at\n"
@@ -162,6 +164,7 @@ def test_city_hourly_windows_close_after_the_lateness_allowance(spark, workdir):
 
 
 def test_enrich_reading_files_appends_to_the_catalog_table(spark, workdir):
+    # A made-up landed reading file for the test.
     landing = f"{workdir}/landing"
     os.makedirs(f"{landing}/gw-1")
     with open(f"{landing}/gw-1/fake_weather_20260301_100001.csv", "w") as f:
