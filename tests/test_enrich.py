@@ -12,7 +12,6 @@ from sensorflow.operators.readings import readings_since
 CURSOR = "2024-01-15 12:00:00"
 
 # Made-up registry rows and readings for the test, including bad times, bad numbers and NULL keys.
-
 SENSORS = [
     (1, "dev-delhi-001", "Delhi", "active", dt.datetime(2024, 1, 15, 12, 0, 0)),
     (2, "dev-mumbai-002", "Mumbai", "inactive", dt.datetime(2024, 1, 15, 12, 0, 30)),
