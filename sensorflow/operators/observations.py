@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.columns import parse_timestamp, seconds_between
+from sensorflow.operators import sequences
 from sensorflow.functions.payloads import (
     OBSERVATION_FIELDS,
     decode_value,
@@ -161,3 +162,19 @@ def unpublished_responses(responses: DataFrame) -> DataFrame:
     return staged.where(~is_json_object("body", F.col("_v"))).select(
         "response_id", "city", "fetched_at", "http_status",
         F.when(F.col("body").isNull(), F.lit("no_body")).otherwise(F.lit("not_json_object")).alias("reason"))
+
+
+def site_gaps(messages: DataFrame, min_gap_seconds: int = 7200) -> DataFrame:
+    """Per site, periods longer than ``min_gap_seconds`` between consecutive observation times.
+
+    Uses the distinct event times of each site; the previous time comes from the day-bucketed
+    ordered operator, so a site with a large share of messages is never windowed in one task.
+    """
+    obs = with_event_time(parse_messages(messages, keep=[])).where(
+        F.col("name").isNotNull() & F.col("event_time").isNotNull())
+    times = obs.select("name", F.col("event_time").alias("t")).distinct()
+    out = sequences.with_previous(times, ["name"], ["t"], F.to_date("t"), ["t"])
+    gap = seconds_between("t", "prev_t")
+    return (out.where(F.col("prev_t").isNotNull() & (gap > min_gap_seconds))
+            .select("name", F.col("prev_t").alias("gap_start"), F.col("t").alias("gap_end"),
+                    (gap / 60.0).alias("gap_minutes")))

@@ -73,3 +73,8 @@ def publish_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def unpublished_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Responses a publishing run leaves out (no body, or a body that is not a JSON object)."""
     return O.unpublished_responses(_responses(spark, data_dir))
+
+
+def observation_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, periods over two hours with no observation, to spot sites that went quiet."""
+    return O.site_gaps(_messages(spark, data_dir), 7200)

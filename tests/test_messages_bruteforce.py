@@ -224,3 +224,20 @@ def test_response_validation_and_publishing(spark, log):
     got = {r.response_id: (r.ingest_time, json.loads(bytes(r.value).decode("utf-8")))
            for r in M.publish_observations(spark, data_dir).collect()}
     assert got == expected_values
+
+
+def test_observation_gaps(spark, log):
+    data_dir, msgs = log
+    times = collections.defaultdict(set)
+    for v, *_ in msgs:
+        c = parse(v)
+        et = event_time(c[4])
+        if c[3] is not None and et is not None:
+            times[c[3]].add(et)
+    expected = []
+    for name, ts in times.items():
+        ordered = sorted(ts)
+        for a, b in zip(ordered, ordered[1:]):
+            if (b - a).total_seconds() > 7200:
+                expected.append((name, a, b, (b - a).total_seconds() / 60))
+    same(M.observation_gap_report(spark, data_dir).collect(), expected)
