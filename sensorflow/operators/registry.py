@@ -155,11 +155,15 @@ def merge_status_timeline(history: DataFrame, new_offers: DataFrame) -> DataFram
 
 
 def asof_status(raw_typed: DataFrame, offers: DataFrame) -> DataFrame:
-    """Each reading with the status its device was last offered with at the reading's time."""
-    # Every reading row is a probe, so the result needs no join back to the readings.
+    """Each reading with the status its device was last offered with at the reading's time.
+
+    The lookup runs once per distinct (device, time), so a hot device's window holds its distinct
+    times, not all its rows; the answers then join back to the readings on (device, time).
+    """
     r = raw_typed.where(F.col("device_id").isNotNull() & F.col("t").isNotNull()).select("device_id", "t")
     o = offers.where(F.col("device_id").isNotNull())
-    looked = sequences.asof_last(r, o, "device_id", "t", "offered_at", "offer_id",
+    looked = sequences.asof_last(r.distinct(), o, "device_id", "t", "offered_at", "offer_id",
                                  ["offer_id", "status"], lambda c: F.to_date(c))
-    return looked.select("device_id", F.col("t").alias("created_at"),
-                         F.col("asof.offer_id").alias("offer_id"), F.col("asof.status").alias("status_asof"))
+    return (r.join(looked, ["device_id", "t"])
+            .select("device_id", F.col("t").alias("created_at"),
+                    F.col("asof.offer_id").alias("offer_id"), F.col("asof.status").alias("status_asof")))
