@@ -62,3 +62,21 @@ def csv_scan_since(spark: SparkSession, landing_dir: str, since: datetime | str,
     df = csv_scan(spark, landing_dir, schema, glob="fake_weather_*.csv")
     stamp = filename_timestamp(F.col("_metadata.file_name"))
     return df.where(stamp >= truncate_to_second(F.lit(since).cast("timestamp")))
+
+
+def landing_scan_since(spark: SparkSession, landing_dir: str, since: datetime | str,
+                       schema: str = READINGS_RAW_SCHEMA, null_value: str | None = "\\N") -> DataFrame:
+    """Read a landing laid out as one folder per batch second (``batch_ts=yyyyMMdd_HHmmss``),
+    keeping only batches at or after ``since`` cut to the second.
+
+    The stamp sorts as text, so the condition is a partition filter: folders before ``since`` are
+    never read. ``null_value`` is the NULL token ``sinks.csv_landing`` writes.
+    """
+    use_required_settings(spark)
+    stamp = F.date_format(F.date_trunc("second", F.lit(since).cast("timestamp")), "yyyyMMdd_HHmmss")
+    reader = (spark.read.schema(f"{schema}, batch_ts STRING").option("header", True)
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+    if null_value is not None:
+        reader = reader.option("nullValue", null_value)
+    df = reader.csv(landing_dir).where(F.col("batch_ts") >= stamp)
+    return df.select("*", F.col("_metadata.file_path").alias("source_file"))

@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from sensorflow.plans import delivery_queries as D
 from sensorflow.plans import message_queries as M
 from sensorflow.plans import readings_queries as R
-from sensorflow.sources.files import csv_scan_since
+from sensorflow.sinks.files import csv_landing
+from sensorflow.sources.files import csv_scan_since, landing_scan_since
 
 
 def plan_of(df) -> str:
@@ -75,3 +76,17 @@ def test_scan_of_a_landing_with_no_new_files_is_empty(spark, workdir):
     assert csv_scan_since(spark, workdir, "2024-06-01 00:00:00").count() == 0
     with pytest.raises(Exception):
         csv_scan_since(spark, f"{workdir}/missing", "2024-06-01 00:00:00").count()
+
+
+def test_batch_folder_landing_is_pruned_by_partition(spark, workdir):
+    # Made-up readings landed into three batch folders for the test.
+    rows = [("a", "C", "20.0", "d", "2024-01-15T11:59:59", "20240115_115959"),
+            ("b", "C", "21.0", "d", "2024-01-15T12:00:00", "20240115_120000"),
+            ("c", "C", None, "d", "2024-01-15T12:01:00", "20240115_120100")]
+    df = spark.createDataFrame(rows, "name string, city string, temperature string, device_id string, "
+                                     "created_at string, batch_ts string")
+    csv_landing(df, f"{workdir}/landing")
+    scan = landing_scan_since(spark, f"{workdir}/landing", "2024-01-15 12:00:00.5")
+    assert "PartitionFilters: [isnotnull(batch_ts" in plan_of(scan)
+    got = sorted((r.name, r.temperature, r.batch_ts) for r in scan.collect())
+    assert got == [("b", "21.0", "20240115_120000"), ("c", None, "20240115_120100")]
