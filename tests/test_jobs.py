@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from sensorflow import cli
 from sensorflow.operators.enrich import ENRICHED_COLUMNS, enriched_readings
 from sensorflow.plans.jobs import Delivery, RunLog, backfill, retry_failed_run, run_incremental_enrich
+from sensorflow.sources.files import csv_scan
 
 RAW_DDL = "name string, city string, temperature string, device_id string, created_at string, source_file string"
 SENSOR_DDL = "id bigint, device_id string, location string, status string, created_at timestamp"
@@ -133,3 +134,31 @@ def test_command_line_lists_and_runs_a_query(spark, small_dir, workdir):
     assert {"daily_city_temperature", "incremental_enrich_readings", "stream_dedup_messages"} <= set(names)
     assert cli.main(["query", "lookup_city_device", "--data", small_dir, "--out", f"{workdir}/lookup"]) == 0
     assert spark.read.parquet(f"{workdir}/lookup").count() > 0
+
+
+def test_incremental_runs_from_landed_csv_files(spark, workdir):
+    # Made-up landed reading files for the test.
+    landing = f"{workdir}/landing/gw-1"
+    os.makedirs(landing)
+    header = "name,city,temperature,device_id,created_at\n"
+
+    def land(stamp, rows):
+        with open(f"{landing}/fake_weather_{stamp}.csv", "w") as f:
+            f.write(header + "".join(",".join(r) + "\n" for r in rows))
+
+    land("20260301_000001", [("Ann", "Norvale", "21.5", "dev-a", "2026-03-01T00:00:00"),
+                             ("Bo", "Norvale", " 22 ", "dev-b", "2026-03-01T00:00:00")])
+    land("20260301_010001", [("Cy", "Norvale", "n/a", "dev-a", "2026-03-01T01:00:00")])
+    with open(f"{landing}/fake_weather_20260301_010001.csv.tmp", "w") as f:
+        f.write(header + "Dee,Norvale,23.0,dev-a,2026-03-01T01:00:00\n")
+    _, sensors = make_inputs(spark)
+    d = delivery(spark, workdir)
+    log = RunLog(spark, f"{workdir}/runlog")
+    assert run_incremental_enrich(spark, csv_scan(spark, f"{workdir}/landing"), sensors, log, d,
+                                  until=T0 + dt.timedelta(minutes=30)) == 2
+    # A file landing late with rows from before the cursor is not re-read by the time cursor.
+    land("20260301_020001", [("Eve", "Norvale", "20.0", "dev-a", "2026-03-01T00:10:00")])
+    assert run_incremental_enrich(spark, csv_scan(spark, f"{workdir}/landing"), sensors, log, d,
+                                  until=T0 + dt.timedelta(hours=2)) == 1
+    got = sorted((r.name, r.temperature, r.status) for r in spark.table(d.catalog_table).collect())
+    assert got == [("Ann", 21.5, "active"), ("Bo", 22.0, "inactive"), ("Cy", None, "active")]
