@@ -87,3 +87,39 @@ def stage_counts(raw: DataFrame, sensors: DataFrame, since, until) -> DataFrame:
         F.struct(F.lit("joined").alias("stage"), F.col("joined").alias("n_rows")))).alias("s")).select("s.*")
     sensor_rows = sensors.agg(F.lit("sensors").alias("stage"), F.count(F.lit(1)).cast("long").alias("n_rows"))
     return reading_rows.unionByName(sensor_rows)
+
+
+def cursor_missed_rows(raw: DataFrame, runs: DataFrame, job: str = "readings_enrich") -> DataFrame:
+    """Per committed run of ``job``: readings created inside its window that the run could not
+    select because their file was not there yet (stamped after the run started) or was stamped
+    before the window. Later runs start after the window, so a time cursor never delivers them.
+
+    The range condition "created_at in [window_start, window_end)" becomes an equi-join on the hour:
+    each run window, clipped to the span of the readings' times, expands to the hours it covers
+    (a table bounded by that span), each reading carries its hour, and the exact bounds are checked
+    after the join. No reading is paired with every run.
+    """
+    r = (raw.where(filename_timestamp("source_file").isNotNull())
+         .select("source_file", parse_timestamp("created_at").alias("t"),
+                 filename_timestamp("source_file").alias("stamp"))
+         .where(F.col("t").isNotNull()))
+    span = r.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
+    if span["lo"] is None:
+        return r.sparkSession.createDataFrame(
+            [], "run_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, n_missed_rows BIGINT, "
+                "n_missed_files BIGINT")
+    lo = F.date_trunc("hour", F.lit(span["lo"]))
+    hi = F.date_trunc("hour", F.lit(span["hi"]))
+    committed_runs = runs.where((F.col("job") == job) & (F.lower(F.trim(F.col("status"))) == "committed"))
+    first = F.greatest(F.date_trunc("hour", "window_start"), lo)
+    last = F.least(F.date_trunc("hour", F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")), hi)
+    hours = (committed_runs.where(first <= last)
+             .select("run_id", "window_start", "window_end", "started_at",
+                     F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("_hour")))
+    joined = r.withColumn("_hour", F.date_trunc("hour", "t")).join(hours, "_hour")
+    selectable = (F.col("stamp") >= F.date_trunc("second", "window_start")) & (F.col("stamp") <= F.col("started_at"))
+    missed = joined.where((F.col("t") >= F.col("window_start")) & (F.col("t") < F.col("window_end")) & ~selectable)
+    per_file = missed.groupBy("run_id", "window_start", "window_end", "source_file").agg(
+        F.count(F.lit(1)).alias("n"))
+    return per_file.groupBy("run_id", "window_start", "window_end").agg(
+        F.sum("n").alias("n_missed_rows"), F.count(F.lit(1)).alias("n_missed_files"))

@@ -15,7 +15,7 @@ from sensorflow.functions.columns import filename_stamp_text, filename_timestamp
 from sensorflow.operators import generate as GEN
 from sensorflow.operators import models as M
 from sensorflow.operators import observations as O
-from sensorflow.operators.enrich import enriched_readings
+from sensorflow.operators.enrich import cursor_missed_rows, enriched_readings
 from sensorflow.plans.jobs import cursors, latest_failed_run
 from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
 from sensorflow.sources.files import read_table
@@ -162,3 +162,22 @@ def temperature_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
     raw = read_table(spark, data_dir, "readings")
     model = M.fit_anomaly_model(raw, ANOMALY_SPLIT)
     return M.score_readings(raw, model, ANOMALY_SPLIT)
+
+
+def cursor_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per committed enrichment run, the readings it could not deliver because their file landed
+    after the run started: the loss a time cursor causes, and the case for the file stream."""
+    return cursor_missed_rows(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "etl_runs"))
+
+
+CURSOR_MISSED_READINGS_SQL = f"""
+WITH runs AS (SELECT run_id, CAST(window_start AS TIMESTAMP) AS s, CAST(window_end AS TIMESTAMP) AS u,
+                     CAST(started_at AS TIMESTAMP) AS st
+              FROM etl_runs WHERE job = 'readings_enrich' AND lower(trim(status)) = 'committed'),
+     r AS (SELECT source_file, t, {SQL_STAMP} AS stamp FROM {SQL_TYPED} x)
+SELECT run_id, s AS window_start, u AS window_end, count(*) AS n_missed_rows,
+       count(DISTINCT source_file) AS n_missed_files
+FROM r JOIN runs ON r.t >= runs.s AND r.t < runs.u
+WHERE r.stamp IS NOT NULL AND NOT (r.stamp >= date_trunc('second', runs.s) AND r.stamp <= runs.st)
+GROUP BY 1, 2, 3
+"""
