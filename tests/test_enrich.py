@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from sensorflow.operators.enrich import enriched_readings, stage_counts
+from sensorflow.operators.enrich import cursor_missed_rows, enriched_readings, stage_counts
 from sensorflow.operators.readings import readings_since
 
 CURSOR = "2024-01-15 12:00:00"
@@ -94,3 +94,26 @@ def test_stage_counts(spark):
     got = {r.stage: r.n_rows for r in stage_counts(raw, sensors, CURSOR, "2024-01-16 00:00:00").collect()}
     # Files stamped >= cursor: r1..r9 and the repeated r2; times in range: r1-r5, r8, r9, r2 again.
     assert got == {"readings": 8, "sensors": 3, "joined": 5}
+
+
+def test_cursor_missed_rows(spark):
+    runs = spark.createDataFrame(
+        [(1, "readings_enrich", dt.datetime(2000, 1, 1), dt.datetime(2024, 1, 15, 12), "committed",
+          dt.datetime(2024, 1, 15, 12, 1)),
+         (2, "readings_enrich", dt.datetime(2024, 1, 15, 12), dt.datetime(2024, 1, 15, 18), " COMMITTED ",
+          dt.datetime(2024, 1, 15, 18, 1)),
+         (3, "readings_enrich", dt.datetime(2024, 1, 15, 18), dt.datetime(2024, 1, 16), "failed",
+          dt.datetime(2024, 1, 16, 0, 1))],
+        "run_id bigint, job string, window_start timestamp, window_end timestamp, status string, started_at timestamp")
+    # Made-up readings: one file seen in time, one landed after run 2 started, one stamped before
+    # run 2's window although its rows fall inside it, and one inside the failed run's window.
+    rows = [("a", "C", "1", "d", "2024-01-15T13:00:00", "landing/gw/fake_weather_20240115_130001.csv"),
+            ("b", "C", "1", "d", "2024-01-15T13:00:00", "landing/gw/fake_weather_20240115_190001.csv"),
+            ("c", "C", "1", "d", "2024-01-15T14:00:00", "landing/gw/fake_weather_20240115_190001.csv"),
+            ("d", "C", "1", "d", "2024-01-15T12:30:00", "landing/gw/fake_weather_20240115_115959.csv"),
+            ("e", "C", "1", "d", "2024-01-15T19:00:00", "landing/gw/fake_weather_20240116_050001.csv"),
+            ("f", "C", "1", "d", "2024-01-15T11:00:00", "landing/gw/fake_weather_20240115_110001.csv")]
+    raw = spark.createDataFrame(rows, RAW_DDL)
+    got = sorted(tuple(r) for r in cursor_missed_rows(raw, runs).collect())
+    assert got == [(2, dt.datetime(2024, 1, 15, 12), dt.datetime(2024, 1, 15, 18), 3, 2)]
+    assert cursor_missed_rows(raw.limit(0), runs).count() == 0
