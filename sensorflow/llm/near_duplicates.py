@@ -44,9 +44,9 @@ def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT, region_shi
     id) and ``copies`` (documents with the same set, this one included).
     """
     signed = materialise(documents.select("doc_id", "text").mapInPandas(
-        partial(_sign, percent=percent), "doc_id long, n int, digest binary, prefix binary"))
+        _sign, "doc_id long, n int, digest binary"))
     copies = signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    likely = (_shared_hashes(signed).join(signed.select("doc_id", "n", "digest"), "doc_id")
+    likely = (_shared_hashes(documents, signed, percent).join(signed, "doc_id")
               .where(F.col("shared") >= _spare(_floor(F.col("n"), percent)))
               .join(copies, "digest").where("doc_id = first_id").select("doc_id"))
     sets = materialise(documents.select("doc_id", "text").join(likely, "doc_id", "left_semi").mapInPandas(
@@ -71,14 +71,10 @@ def _spare(n):
     return F.greatest(F.lit(1), F.floor(n / 12)) if not isinstance(n, int) else max(1, n // 12)
 
 
-def _sign(batches: Iterator[pd.DataFrame], percent: int) -> Iterator[pd.DataFrame]:
+def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        rows = []
-        for hashes in shingle_sets(batch["text"].tolist()):
-            n = len(hashes)
-            first = hashes[:n - _floor(n, percent) + _spare(n)] if n else hashes
-            rows.append((n, hashlib.blake2b(hashes.tobytes(), digest_size=16).digest(), first.tobytes()))
-        out = pd.DataFrame(rows, columns=["n", "digest", "prefix"])
+        rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(batch["text"].tolist())]
+        out = pd.DataFrame(rows, columns=["n", "digest"])
         out.insert(0, "doc_id", batch["doc_id"].to_numpy())
         yield out
 
@@ -89,25 +85,25 @@ def _with_sets(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"doc_id": batch["doc_id"], "n": [len(s) for s in sets], "shingles": sets})
 
 
-def _shared_hashes(signed: DataFrame) -> DataFrame:
-    """Count for each document how many of its prefix hashes another document's prefix holds too.
+def _shared_hashes(documents: DataFrame, signed: DataFrame, percent: int) -> DataFrame:
+    """Count for each document how many of its smallest hashes are among another document's smallest ones.
 
     Hashes travel packed, one array for each batch and hash range. A hash that several documents of a
     batch hold is counted there and sent once, so a passage in very many documents stays cheap.
     Returns (``doc_id``, ``shared``) for documents that share any. Hashes are shortened on the way,
-    which can only add to the counts.
+    which can only add to the counts. They are worked out from the texts again, which costs less than keeping them.
     """
     held = (signed.agg(F.sum("n")).first()[0] or 0) // 3
     ranges = 1 << max(4, min(20, (held // RANGE_HASHES).bit_length()))
-    packed = signed.where("n > 0").select("doc_id", "prefix").mapInPandas(
-        partial(_pack, ranges=ranges), "part int, hashes binary, ids binary, counts binary, met binary, met_ids binary, met_counts binary")
+    packed = documents.select("doc_id", "text").mapInPandas(
+        partial(_pack, percent=percent, ranges=ranges), "part int, hashes binary, ids binary, counts binary, met binary, met_ids binary, met_counts binary")
     return packed.groupBy("part").applyInPandas(_count_shared, "doc_id long, shared long").groupBy("doc_id").agg(
         F.sum("shared").alias("shared"))
 
 
-def _pack(batches: Iterator[pd.DataFrame], ranges: int) -> Iterator[pd.DataFrame]:
+def _pack(batches: Iterator[pd.DataFrame], percent: int, ranges: int) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        prefixes = [np.frombuffer(p, dtype=np.uint64) for p in batch["prefix"]]
+        prefixes = [s[:len(s) - _floor(len(s), percent) + _spare(len(s))].copy() for s in shingle_sets(batch["text"].tolist())]
         hashes = np.concatenate(prefixes)
         owner = np.repeat(np.arange(len(prefixes)), [len(p) for p in prefixes])
         part = (hashes & np.uint64(ranges - 1)).astype(np.int64)
