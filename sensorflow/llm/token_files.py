@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -87,6 +88,12 @@ class WordCachedEncoder:
         return [np.array(x.ids, dtype="<u4").tobytes() for x in found]
 
 
+@lru_cache(maxsize=1)
+def _encoder(definition: str) -> WordCachedEncoder:
+    """The encoder of a Python worker, whose known words serve all tasks that it runs."""
+    return WordCachedEncoder(definition)
+
+
 def write_token_file(documents: DataFrame, path: str, tokenizer_file: str, end_id: int = 2) -> None:
     """Encode whole texts and write their ids, each document's followed by ``end_id``, to a new folder.
 
@@ -98,7 +105,7 @@ def write_token_file(documents: DataFrame, path: str, tokenizer_file: str, end_i
         definition = spark.sparkContext.broadcast(file.read())
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, before, part = WordCachedEncoder(definition.value), 0, TaskContext.get().partitionId()
+        encoder, before, part = _encoder(definition.value), 0, TaskContext.get().partitionId()
         width = max(encoder.tokenizer.get_vocab_size() - 1, end_id).bit_length()
         for batch in batches:
             doc_ids, texts = batch["doc_id"].to_numpy(), batch["text"].tolist()

@@ -19,7 +19,8 @@ from sensorflow.llm.batches import materialise
 
 MAX_TRAINING_TEXTS = 8_000
 MAX_TERMS = 2_000
-MIN_EXCESS = 5.5  # standard errors by which a term must be more frequent in toxic texts
+# Standard errors by which a term must be more frequent in toxic texts; a few texts can't reach the full number.
+MIN_EXCESS = 5.5
 STEM_BYTES = 5
 _BREAKS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -82,7 +83,7 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, trainable: Column, m
         toxic, other = max(1, all_rows["positive"].sum()), max(1, (~all_rows["positive"]).sum())
         rate, base = F.count_if("positive") / toxic, (F.count_if(~F.col("positive")) + 1) / other
         excess = (rate - base) / F.sqrt(rate / toxic + base / other)
-        chosen = held.groupBy("term").agg(excess.alias("excess")).where(F.col("excess") > MIN_EXCESS).orderBy(
+        chosen = held.groupBy("term").agg(excess.alias("excess")).where(F.col("excess") > min(MIN_EXCESS, 3 + float(toxic) ** 0.5 / 10)).orderBy(
             F.desc("excess"), "term").limit(MAX_TERMS)
         found = held.join(F.broadcast(chosen.select("term")), "term").toPandas()
         weights, bias = _fit(found, all_rows, counted[1] / counted[0])
