@@ -11,15 +11,15 @@ from pyspark.sql import functions as F
 
 # ISO local date-time as landed readings write it: a date, 'T' or one space, HH:MM:SS and an
 # optional fraction of 1 to 6 digits, with no zone.
-ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_LOCAL_PATTERN = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # The same, but with 'T' only, as message ingest times are written.
-ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?$"
+ISO_T_PATTERN = r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}(\.\d{1,6})?\z"
 # A decimal number with an optional exponent, such as 27.5, -3, .5 or 1e2.
-DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$"
+DECIMAL_PATTERN = r"^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\z"
 # Landed reading files: fake_weather_yyyyMMdd_HHmmss.csv, case-sensitive.
 LANDED_PREFIX = "fake_weather_"
 LANDED_SUFFIX = ".csv"
-LANDED_STAMP_PATTERN = r"^\d{8}_\d{6}$"
+LANDED_STAMP_PATTERN = r"^\d{8}_\d{6}\z"
 LANDED_STAMP_FORMAT = "yyyyMMdd_HHmmss"
 DEFAULT_CURSOR = "2000-01-01 00:00:00"
 
@@ -73,7 +73,7 @@ def base_name(c: Column | str) -> Column:
 
 def gateway_of(c: Column | str) -> Column:
     """The path segment between the first and second '/' of a landing path."""
-    return F.element_at(F.split(col_of(c), "/"), 2)
+    return F.try_element_at(F.split(col_of(c), "/"), F.lit(2))
 
 
 def filename_stamp_text(c: Column | str) -> Column:

@@ -78,7 +78,7 @@ def parse_record(text: Column | str) -> Column:
     instead of parsing the text again.
     """
     text = col_of(text)
-    return F.when(is_json_object(text), F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE"}))
+    return F.when(is_json_object(text), F.from_json(text, _PARSE_SCHEMA, {"mode": "PERMISSIVE", "allowNonNumericNumbers": "false"}))
 
 
 def observation_record(parsed: Column | str) -> Column:

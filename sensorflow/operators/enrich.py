@@ -9,10 +9,12 @@ rule. Nothing about the registry's size is assumed.
 
 from __future__ import annotations
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.functions.columns import filename_timestamp, parse_temperature, parse_timestamp
+from sensorflow.functions.columns import LANDED_STAMP_FORMAT, filename_timestamp, parse_temperature, parse_timestamp
 
 ENRICHED_COLUMNS = ["name", "city", "temperature", "device_id", "status", "created_at"]
 ENRICHED_DDL = ("name STRING, city STRING, temperature FLOAT, device_id STRING, status STRING, "
@@ -20,12 +22,13 @@ ENRICHED_DDL = ("name STRING, city STRING, temperature FLOAT, device_id STRING,
 
 
 def select_landed_files(raw: DataFrame, since=None) -> DataFrame:
-    """Rows of correctly named landed files, optionally only those stamped at/after ``since``.
+    """Rows of correctly named landed files, optionally only those stamped at/after ``since``. Landings
+    in one folder per batch second carry the stamp in ``batch_ts`` instead of the file name.
 
     The comparison is against ``since`` cut to the whole second, because file stamps have no
     fraction; the row-level time filter decides the rest.
     """
-    stamp = filename_timestamp("source_file")
+    stamp = F.try_to_timestamp("batch_ts", F.lit(LANDED_STAMP_FORMAT)) if "batch_ts" in raw.columns else filename_timestamp("source_file")
     if since is None:
         return raw.where(stamp.isNotNull())
     return raw.where(stamp >= F.date_trunc("second", F.lit(since).cast("timestamp")))
@@ -39,6 +42,18 @@ def filter_since(df: DataFrame, ts: str, since, until=None) -> DataFrame:
     return df.where(cond)
 
 
+def created_between_days(raw: DataFrame, since, until=None) -> DataFrame:
+    """Drop rows whose ``created_at`` text can't fall in [since, until), so that the scan skips old data.
+
+    Every time that can be read starts with its date, so texts sort by day; the exact bounds stay with
+    the typed column.
+    """
+    rows = raw.where(F.col("created_at") >= str(since)[:10])
+    if until is None:
+        return rows
+    return rows.where(F.col("created_at") < (date.fromisoformat(str(until)[:10]) + timedelta(days=1)).isoformat())
+
+
 def enrich_join(readings: DataFrame, sensors: DataFrame, key: str = "device_id") -> DataFrame:
     """Inner join of typed readings to registry status on ``key``."""
     return readings.join(sensors.select(key, "status"), key, "inner")
@@ -63,7 +78,7 @@ def enriched_readings(raw: DataFrame, sensors: DataFrame, since, until=None,
     loses every reading of sensors registered earlier and is therefore off by default.
     """
     src = select_landed_files(raw, since) if select_files else raw
-    typed = filter_since(typed_for_enrichment(src), "created_at", since, until)
+    typed = filter_since(typed_for_enrichment(created_between_days(src, since, until)), "created_at", since, until)
     registry = filter_since(sensors, "created_at", since) if filter_registry else sensors
     return project_enriched(enrich_join(typed, registry))
 
@@ -74,7 +89,7 @@ def stage_counts(raw: DataFrame, sensors: DataFrame, since, until) -> DataFrame:
     One scan and one join produce all three counts in a single aggregate.
     """
     src = select_landed_files(raw, since)
-    typed = filter_since(typed_for_enrichment(src), "created_at", since, until)
+    typed = filter_since(typed_for_enrichment(created_between_days(src, since, until)), "created_at", since, until)
     # Count readings and joined rows in one pass: a left join keeps every reading once when it has
     # no match, and the matched flag counts one joined row per matching registry row.
     reg = sensors.where(F.col("device_id").isNotNull()).groupBy("device_id").agg(

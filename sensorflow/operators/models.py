@@ -18,7 +18,7 @@ from sensorflow.session import checkpoint_root
 HOURS = list(range(24))
 
 
-def daily_profiles(raw: DataFrame, min_readings: int = 24) -> DataFrame:
+def daily_profiles(raw: DataFrame) -> DataFrame:
     """Each device's mean temperature per hour of day (24 columns h00..h23).
 
     Hours a device never reported take the device's overall mean, so profiles compare shapes.
@@ -30,7 +30,7 @@ def daily_profiles(raw: DataFrame, min_readings: int = 24) -> DataFrame:
         (F.sum("s") / F.sum("c")).alias("m"))
     totals = per_hour.groupBy("device_id").agg((F.sum("s") / F.sum("c")).alias("mean_temp"),
                                                 F.sum("c").alias("n_readings"))
-    prof = wide.join(totals, "device_id").where(F.col("n_readings") >= min_readings)
+    prof = wide.join(totals, "device_id")
     return prof.select("device_id", "n_readings", "mean_temp",
                        *[F.coalesce(F.col(str(h)), F.col("mean_temp")).alias(f"h{h:02d}") for h in HOURS])
 
@@ -60,26 +60,40 @@ def kmeans_profiles(raw: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 3
                       dist.alias("distance"))
 
 
-def fit_anomaly_model(raw: DataFrame, train_until, min_readings: int = 30, accuracy: int = 10000) -> DataFrame:
-    """Learn each device's normal temperature from readings before ``train_until``.
+def fit_anomaly_model(raw: DataFrame, train_until, key: str = "device_id", min_readings: int = 30,
+                      accuracy: int = 10000) -> DataFrame:
+    """Learn the normal temperature of each device, or of each ``city_key``, from readings before ``train_until``.
 
-    The model is robust: the median and the median absolute deviation (MAD) of the device's valid
-    temperatures, from mergeable quantile sketches (two aggregates, no per-device collection).
+    The model is robust: the median and the median absolute deviation (MAD) of the key's valid
+    temperatures, from mergeable quantile sketches (two aggregates, no per-key collection). Keys with
+    fewer than ``min_readings`` readings get no model of their own; readings without a city share one.
     """
-    v = valid_readings(raw, need_device=True).where(F.col("t") < F.lit(train_until).cast("timestamp"))
-    med = v.groupBy("device_id").agg(F.count(F.lit(1)).alias("n_train"),
+    v = valid_readings(raw, need_device=True).where(F.col("t") < F.lit(train_until).cast("timestamp")).select(
+        F.coalesce(key, F.lit("")).alias(key), "v")
+    med = v.groupBy(key).agg(F.count(F.lit(1)).alias("n_train"),
                                      F.percentile_approx("v", 0.5, accuracy).cast("double").alias("median"))
-    dev = v.join(med, "device_id").select("device_id", F.abs(F.col("v") - F.col("median")).alias("d"))
-    mad = dev.groupBy("device_id").agg(F.percentile_approx("d", 0.5, accuracy).cast("double").alias("mad"))
-    return med.join(mad, "device_id").where(F.col("n_train") >= min_readings)
+    dev = v.join(med, key).select(key, F.abs(F.col("v") - F.col("median")).alias("d"))
+    mad = dev.groupBy(key).agg(F.percentile_approx("d", 0.5, accuracy).cast("double").alias("mad"))
+    return med.join(mad, key).where(F.col("n_train") >= min_readings)
 
 
-def score_readings(raw: DataFrame, model: DataFrame, score_from, threshold: float = 3.5) -> DataFrame:
-    """Score valid readings from ``score_from`` on with the robust z-score 0.6745 * |v - median| / MAD."""
+def score_readings(raw: DataFrame, model: DataFrame, score_from, city_model: DataFrame | None = None,
+                   threshold: float = 3.5) -> DataFrame:
+    """Score valid readings from ``score_from`` on with the robust z-score 0.6745 * |v - median| / MAD.
+
+    Devices without a model are held against their city's in ``city_model``. ``scored_by`` says which
+    model was used: ``device``, ``city`` or ``none``.
+    """
     v = valid_readings(raw, need_device=True).where(F.col("t") >= F.lit(score_from).cast("timestamp"))
-    scored = v.join(model, "device_id", "left")
+    own = model.select("device_id", F.struct(F.lit("device").alias("scored_by"), "median", "mad").alias("own"))
+    scored, used = v.join(own, "device_id", "left"), F.col("own")
+    if city_model is not None:
+        pooled = city_model.select("city_key", F.struct(F.lit("city").alias("scored_by"), "median", "mad").alias("pooled"))
+        scored = scored.withColumn("city_key", F.coalesce("city_key", F.lit(""))).join(pooled, "city_key", "left")
+        used = F.coalesce("own", "pooled")
+    scored = scored.withColumn("used", used).select("*", "used.median", "used.mad", F.coalesce("used.scored_by", F.lit("none")).alias("scored_by"))
     dev = F.col("v").cast("double") - F.col("median")
     score = F.when(F.col("mad") > 0, F.lit(0.6745) * dev / F.col("mad"))
     return scored.select("device_id", F.col("t").alias("created_at"), F.col("v").alias("temperature"),
                          "median", "mad", score.alias("score"),
-                         F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("is_anomaly"))
+                         F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("is_anomaly"), "scored_by")

@@ -25,6 +25,7 @@ from sensorflow.functions.columns import (
     seconds_between,
     base_name,
 )
+from sensorflow.operators.enrich import created_between_days
 from sensorflow.operators import sequences
 
 RAW_COLUMNS = ["name", "city", "temperature", "device_id", "created_at", "source_file"]
@@ -62,7 +63,7 @@ def valid_readings(raw: DataFrame, need_device: bool = False, need_city: bool =
 
 def readings_since(raw: DataFrame, since, until=None) -> DataFrame:
     """Typed readings with since <= created_at < until (no upper bound when ``until`` is None)."""
-    typed = parse_readings(raw)
+    typed = parse_readings(created_between_days(raw, since, until))
     cond = F.col("created_at") >= F.lit(since).cast("timestamp")
     if until is not None:
         cond = cond & (F.col("created_at") < F.lit(until).cast("timestamp"))
@@ -256,9 +257,9 @@ def lookup_city_devices(raw: DataFrame, city_devices: DataFrame) -> DataFrame:
     return out.select("city", "device_id", F.col("device_id").isNotNull().alias("known"), "n_rows")
 
 
-def unknown_cities_error(lookup: DataFrame, limit: int = 20) -> str | None:
-    """A message naming (up to ``limit``) unknown cities, or None when every city is known."""
-    unknown = [r.city for r in lookup.where(~F.col("known")).select("city").orderBy("city").limit(limit).collect()]
+def unknown_cities_error(lookup: DataFrame) -> str | None:
+    """A message naming all unknown cities, or None when every city is known."""
+    unknown = [r.city for r in lookup.where(~F.col("known")).select("city").orderBy("city").collect()]
     if not unknown:
         return None
     return "unknown cities in readings: " + ", ".join(repr(c) for c in unknown)

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators import sequences
+from sensorflow.session import checkpoint_root
 
 REGISTRY_COLUMNS = ["id", "device_id", "location", "status", "created_at"]
 
@@ -22,12 +23,15 @@ def assign_sequential_ids(df: DataFrame, order: list[str], start: F.Column | int
     """Number rows start+1, start+2, ... in ``order`` without a single-partition window.
 
     Rows are range-partitioned by ``order``; each partition numbers its own rows, and a tiny table
-    of per-partition counts (one row per partition) gives each partition its offset.
+    of per-partition counts (one row per partition) gives each partition its offset. The numbered rows
+    are checkpointed, because a second run of the range partitioning could draw other bounds.
     """
     n = partitions or df.sparkSession.conf.get("spark.sql.shuffle.partitions")
     ranged = df.repartitionByRange(int(n), *order).withColumn("_pid", F.spark_partition_id())
     local = ranged.withColumn("_rn", F.row_number().over(Window.partitionBy("_pid").orderBy(*order)))
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
+    checkpoint_root(df.sparkSession)
+    local = local.checkpoint()
+    sizes = local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_size"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_size").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_offset"))
     start_col = start if isinstance(start, F.Column) else F.lit(start)

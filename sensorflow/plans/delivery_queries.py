@@ -158,10 +158,11 @@ def kmeans_device_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def temperature_anomaly_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-device robust temperature model learned before 2026-03-22, scoring the readings after it."""
+    """Robust temperature models learned before 2026-03-22 score the readings after it: the device's own,
+    or its city's where the device has too few readings."""
     raw = read_table(spark, data_dir, "readings")
     model = M.fit_anomaly_model(raw, ANOMALY_SPLIT)
-    return M.score_readings(raw, model, ANOMALY_SPLIT)
+    return M.score_readings(raw, model, ANOMALY_SPLIT, M.fit_anomaly_model(raw, ANOMALY_SPLIT, "city_key"))
 
 
 def cursor_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:

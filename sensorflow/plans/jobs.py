@@ -27,6 +27,9 @@ RUN_LOG_SCHEMA = ("run_id BIGINT, job STRING, window_start TIMESTAMP, window_end
                   "rows_written BIGINT, started_at TIMESTAMP, finished_at TIMESTAMP")
 
 
+UNCOMMITTED = ("failed", "running")
+
+
 def committed(col: str = "status") -> F.Column:
     return F.lower(F.trim(F.col(col))) == "committed"
 
@@ -46,14 +49,17 @@ def cursors(run_log: DataFrame, jobs: tuple[str, ...] = ("readings_enrich",), de
                        F.coalesce("n_committed", F.lit(0)).cast("long").alias("n_committed"))
 
 
-def latest_failed_run(run_log: DataFrame, job: str) -> DataFrame:
-    """The job's failed run with the highest id whose latest logged state is still 'failed'."""
+def latest_failed_run(run_log: DataFrame, job: str, states: tuple[str, ...] = ("failed",)) -> DataFrame:
+    """The job's run with the highest id whose latest logged state is still one of ``states``."""
+    return _open_runs(run_log, job, states).orderBy(F.col("run_id").desc()).limit(1)
+
+
+def _open_runs(run_log: DataFrame, job: str, states: tuple[str, ...]) -> DataFrame:
     runs = run_log.where(F.col("job") == job)
     state = F.struct(F.coalesce("finished_at", "started_at").alias("at"),
                      committed().cast("int").alias("done"), "status", "window_start", "window_end")
     latest = runs.groupBy("run_id").agg(F.max(state).alias("s"))
-    failed = latest.where(F.lower(F.trim(F.col("s.status"))) == "failed")
-    return failed.orderBy(F.col("run_id").desc()).limit(1).select(
+    return latest.where(F.lower(F.trim(F.col("s.status"))).isin(*states)).select(
         "run_id", F.col("s.window_start").alias("window_start"), F.col("s.window_end").alias("window_end"))
 
 
@@ -154,16 +160,17 @@ def deliver(spark: SparkSession, staged: DataFrame, d: Delivery, start: datetime
 
 
 def _run_window(spark: SparkSession, raw: DataFrame, sensors: DataFrame, log: RunLog, d: Delivery,
-                job: str, run_id: int, start: datetime, end: datetime, replace: bool,
+                job: str, run_id: int, start: datetime, end: datetime, replace_until: datetime | None = None,
                 filter_registry: bool = False) -> int:
+    """Deliver [start, end); with ``replace_until`` the sinks' rows from ``start`` up to there are removed first."""
     started = now_utc()
     log.record(run_id, job, start, end, "running", None, started, None)
     try:
         ensure_targets(spark, d)
         rows = enriched_readings(raw, sensors, start, end, select_files=True, filter_registry=filter_registry)
         staged, n = stage(rows, d, run_id)
-        if n > 0:
-            deliver(spark, staged, d, start, end, replace)
+        if n > 0 or replace_until:
+            deliver(spark, staged, d, start, replace_until or end, replace=bool(replace_until))
     except Exception:
         log.record(run_id, job, start, end, "failed", None, started, now_utc())
         raise
@@ -176,11 +183,14 @@ def run_incremental_enrich(spark: SparkSession, raw: DataFrame, sensors: DataFra
                            filter_registry: bool = False) -> int:
     """Enrich and deliver readings created since the job's cursor and before ``until``.
 
-    Returns the number of delivered rows; nothing is written to the sinks when it is zero.
+    Rows that an uncommitted run left at or after the cursor are replaced, so that each reading is
+    delivered once. Returns the number of delivered rows; when it is zero and no such run is logged,
+    nothing is written to the sinks.
     """
     start = log.cursor(job)
-    return _run_window(spark, raw, sensors, log, d, job, log.next_run_id(), start, until, replace=False,
-                       filter_registry=filter_registry)
+    left = _open_runs(log.read(), job, UNCOMMITTED).where(F.col("window_end") > F.lit(start)).agg(F.max("window_end")).first()[0]
+    return _run_window(spark, raw, sensors, log, d, job, log.next_run_id(), start, until,
+                       replace_until=max(left, until) if left else None, filter_registry=filter_registry)
 
 
 def retry_failed_run(spark: SparkSession, raw: DataFrame, sensors: DataFrame, log: RunLog, d: Delivery,
@@ -188,13 +198,15 @@ def retry_failed_run(spark: SparkSession, raw: DataFrame, sensors: DataFrame, lo
     """Redo the job's latest failed run with the bounds it logged (not the clock).
 
     What the failed attempt left for those bounds is removed first, so every sink holds each row
-    exactly once; retrying again changes nothing. Returns None when no run is left failed.
+    exactly once; retrying again changes nothing. A run still logged as running counts as failed: only
+    one run of a job is active at a time, so its process was killed. Returns None when no such run is
+    left, or when a later run has committed its window.
     """
-    failed = latest_failed_run(log.read(), job).first()
-    if failed is None:
+    failed = latest_failed_run(log.read(), job, UNCOMMITTED).first()
+    if failed is None or failed["window_end"] <= log.cursor(job):
         return None
     return _run_window(spark, raw, sensors, log, d, job, failed["run_id"], failed["window_start"],
-                       failed["window_end"], replace=True)
+                       failed["window_end"], replace_until=failed["window_end"])
 
 
 def backfill(spark: SparkSession, raw: DataFrame, sensors: DataFrame, d: Delivery, start: datetime,

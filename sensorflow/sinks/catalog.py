@@ -52,13 +52,11 @@ def replace_range(spark: SparkSession, name: str, rows: DataFrame, start: dateti
     never read and overwritten by the same job; touched days left with no rows are dropped.
     """
     target = spark.table(name).columns
-    days = []
-    d = start.date()
-    while datetime.combine(d, datetime.min.time()) < end:
-        days.append(d)
-        d += timedelta(days=1)
+    first, last = start.date().isoformat(), (end - timedelta(microseconds=1)).date().isoformat()
+    held = [r[0].split("=", 1)[1] for r in spark.sql(f"SHOW PARTITIONS {name}").collect()]
+    days = [day for day in held if first <= day <= last]
     start_l, end_l = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
-    existing = spark.table(name).where(F.col(PARTITION_COLUMN).isin(days))
+    existing = spark.table(name).where(F.col(PARTITION_COLUMN).between(F.lit(first).cast("date"), F.lit(last).cast("date")))
     kept = existing.where(~((F.col(ts) >= start_l) & (F.col(ts) < end_l)))
     new = _with_partition(rows).select(*target)
     kept.select(*target).unionByName(new).write.mode("errorifexists").parquet(staging_path)
@@ -66,8 +64,8 @@ def replace_range(spark: SparkSession, name: str, rows: DataFrame, start: dateti
     # Only the partitions present in the staged rows are replaced, whatever the session's default.
     with session_setting(spark, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         staged.select(*target).write.insertInto(name, overwrite=True)
-    written = {r[0] for r in staged.select(PARTITION_COLUMN).distinct().collect()}
+    written = {str(r[0]) for r in staged.select(PARTITION_COLUMN).distinct().collect()}
     for day in days:
         if day not in written:
-            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{day.isoformat()}')")
+            spark.sql(f"ALTER TABLE {name} DROP IF EXISTS PARTITION ({PARTITION_COLUMN} = DATE'{day}')")
     spark.catalog.refreshTable(name)

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.columns import format_timestamp
 from sensorflow.session import session_setting
+from sensorflow.sources.files import CSV_ESCAPE
 
 # Six fraction digits and no trimming, so the export holds exactly what the table holds.
 CSV_EXPORT_OPTIONS = {
+    "escape": CSV_ESCAPE,
     "header": "true",
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
     "ignoreLeadingWhiteSpace": "false",
@@ -38,7 +40,7 @@ def csv_landing(df: DataFrame, path: str, ts_col: str | None = None, stamp_col:
     out = df if ts_col is None else df.withColumn(stamp_col, format_timestamp(F.col(ts_col), "stamp"))
     (out.write.mode(mode).partitionBy(stamp_col)
      .options(header="true", ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false",
-              nullValue=null_value)
+              nullValue=null_value, escape=CSV_ESCAPE)
      .csv(path))
 
 

@@ -11,6 +11,8 @@ from sensorflow.functions.columns import filename_timestamp, truncate_to_second
 from sensorflow.session import table_path, use_required_settings
 
 # Landed readings are text until typed; the header names the columns.
+# Quotes inside a quoted field are doubled, as standard CSV writers do.
+CSV_ESCAPE = '"'
 READINGS_RAW_SCHEMA = ("name STRING, city STRING, temperature STRING, device_id STRING, "
                        "created_at STRING")
 
@@ -30,6 +32,17 @@ def read_table(spark: SparkSession, root: str, name: str, row_ids: bool = False)
     return df
 
 
+def stream_table(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
+    """Stream the rows of one Parquet table, whether it is a single file or a folder of part files."""
+    use_required_settings(spark)
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(root, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if files.getFileStatus(path).isDirectory():
+        return reader.parquet(table_path(root, name))
+    return reader.option("pathGlobFilter", path.getName()).parquet(root)
+
+
 def csv_scan(spark: SparkSession, paths: str | list[str], schema: str = READINGS_RAW_SCHEMA,
              recursive: bool = True, glob: str | None = "*.csv", null_value: str | None = None) -> DataFrame:
     """Read headed CSV files as one table of strings, with the file each row came from.
@@ -40,7 +53,8 @@ def csv_scan(spark: SparkSession, paths: str | list[str], schema: str = READINGS
     """
     use_required_settings(spark)
     reader = (spark.read.schema(schema).option("header", True).option("mode", "PERMISSIVE")
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("escape", CSV_ESCAPE))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     if recursive:
@@ -75,7 +89,8 @@ def landing_scan_since(spark: SparkSession, landing_dir: str, since: datetime |
     use_required_settings(spark)
     stamp = F.date_format(F.date_trunc("second", F.lit(since).cast("timestamp")), "yyyyMMdd_HHmmss")
     reader = (spark.read.schema(f"{schema}, batch_ts STRING").option("header", True)
-              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
+              .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+              .option("escape", CSV_ESCAPE))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
     df = reader.csv(landing_dir).where(F.col("batch_ts") >= stamp)

@@ -25,6 +25,7 @@ from sensorflow.streaming.sinks import (
 )
 
 PREVIEW_TRIGGER = "120 seconds"
+PREVIEW_ROWS = 2_000_000_000  # the console sink needs a limit; this one shows whole batches
 
 
 def observations(messages: DataFrame) -> DataFrame:
@@ -50,7 +51,7 @@ def start_preview(messages: DataFrame, enabled: bool = False, trigger: str = PRE
     if not enabled:
         return None
     writer = (preview_columns(observations(messages)).writeStream.format("console")
-              .option("truncate", "false").option("numRows", 1000).outputMode("append"))
+              .option("truncate", "false").option("numRows", PREVIEW_ROWS).outputMode("append"))
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)
     return writer.start()
 

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from sensorflow.operators.observations import preview_columns
 from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
 from sensorflow.session import scratch_dir, use_required_settings
-from sensorflow.sources.files import read_table
-from sensorflow.sources.kafka import message_file_stream
+from sensorflow.sources.files import read_table, stream_table
+from sensorflow.sources.kafka import MESSAGE_SCHEMA, message_file_stream
 from sensorflow.streaming import observations as SO
 from sensorflow.streaming import readings as SR
 from sensorflow.streaming.sinks import latest_per_key, run_until_done, start_file_sink
@@ -23,14 +23,11 @@ READINGS_STREAM_SCHEMA = ("name STRING, city STRING, temperature STRING, device_
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_required_settings(spark)
-    return message_file_stream(spark, data_dir, file_glob="messages.parquet")
+    return stream_table(spark, data_dir, "messages", MESSAGE_SCHEMA)
 
 
 def _readings_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    use_required_settings(spark)
-    return (spark.readStream.schema(READINGS_STREAM_SCHEMA).option("pathGlobFilter", "readings.parquet")
-            .parquet(data_dir))
+    return stream_table(spark, data_dir, "readings", READINGS_STREAM_SCHEMA)
 
 
 def stream_observations_to_parquet(spark: SparkSession, data_dir: str) -> DataFrame:

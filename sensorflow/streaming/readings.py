@@ -15,7 +15,7 @@ from sensorflow.functions.columns import is_finite
 from sensorflow.operators.enrich import enrich_join, project_enriched, select_landed_files, typed_for_enrichment
 from sensorflow.operators.readings import with_types
 from sensorflow.session import session_setting, use_required_settings
-from sensorflow.sources.files import READINGS_RAW_SCHEMA
+from sensorflow.sources.files import CSV_ESCAPE, READINGS_RAW_SCHEMA
 from sensorflow.streaming.sinks import DEFAULT_TRIGGER, start_changelog_sink, start_file_sink
 
 CITY_LATENESS = "3 hours"
@@ -25,7 +25,7 @@ def landed_csv_stream(spark: SparkSession, landing_dir: str, max_files_per_trigg
     """Stream headed CSV reading files as they land, with the file each row came from."""
     use_required_settings(spark)
     reader = (spark.readStream.schema(READINGS_RAW_SCHEMA).option("header", True)
-              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv"))
+              .option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").option("escape", CSV_ESCAPE))
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     df = reader.csv(landing_dir)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from sensorflow import cli
 from sensorflow.operators.enrich import ENRICHED_COLUMNS, enriched_readings
 from sensorflow.plans.jobs import Delivery, RunLog, backfill, retry_failed_run, run_incremental_enrich
-from sensorflow.sources.files import csv_scan
+from sensorflow.sinks.files import csv_landing
+from sensorflow.sources.files import csv_scan, landing_scan_since
 
 RAW_DDL = "name string, city string, temperature string, device_id string, created_at string, source_file string"
 SENSOR_DDL = "id bigint, device_id string, location string, status string, created_at timestamp"
@@ -55,7 +56,7 @@ def table_rows(spark, name):
 def export_rows(spark, path):
     df = spark.read.schema("name string, city string, temperature float, device_id string, status string, "
                            "created_at timestamp").option("header", True) \
-        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").csv(path)
+        .option("timestampFormat", "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").option("escape", '"').csv(path)
     return sorted(tuple(r) for r in df.collect())
 
 
@@ -162,3 +163,69 @@ def test_incremental_runs_from_landed_csv_files(spark, workdir):
                                   until=T0 + dt.timedelta(hours=2)) == 1
     got = sorted((r.name, r.temperature, r.status) for r in spark.table(d.catalog_table).collect())
     assert got == [("Ann", 21.5, "active"), ("Bo", 22.0, "inactive"), ("Cy", None, "active")]
+
+
+BROKEN_JDBC = {"url": "jdbc:nosuch:memory", "driver": "org.example.NoSuchDriver"}
+
+
+def fail_once(spark, workdir, until):
+    """A run whose catalog write succeeded before its relational sink failed."""
+    raw, sensors = make_inputs(spark)
+    bad = delivery(spark, workdir, jdbc_options=BROKEN_JDBC, jdbc_table="FINAL_TABLE")
+    log = RunLog(spark, f"{workdir}/runlog")
+    with pytest.raises(Exception):
+        run_incremental_enrich(spark, raw, sensors, log, bad, until=until)
+    return raw, sensors, log, Delivery(staging_root=bad.staging_root, catalog_table=bad.catalog_table, catalog_location=bad.catalog_location)
+
+
+def test_scheduled_run_after_a_failed_one_delivers_once(spark, workdir):
+    raw, sensors, log, d = fail_once(spark, workdir, T0 + dt.timedelta(hours=2))
+    until = T0 + dt.timedelta(hours=3)
+    run_incremental_enrich(spark, raw, sensors, log, d, until=until)
+    assert table_rows(spark, d.catalog_table) == sorted(tuple(r) for r in enriched_readings(raw, sensors, "2000-01-01", until).collect())
+    assert retry_failed_run(spark, raw, sensors, log, d) is None
+
+
+def test_retry_without_rows_removes_what_the_failed_run_left(spark, workdir):
+    raw, sensors, log, d = fail_once(spark, workdir, T0 + dt.timedelta(hours=2))
+    assert table_rows(spark, d.catalog_table)
+    assert retry_failed_run(spark, raw, sensors.limit(0), log, d) == 0
+    assert table_rows(spark, d.catalog_table) == []
+
+
+def test_run_left_running_by_a_killed_process_can_be_redone(spark, workdir):
+    raw, sensors = make_inputs(spark)
+    d, log, until = delivery(spark, workdir), RunLog(spark, f"{workdir}/runlog"), T0 + dt.timedelta(hours=1)
+    log.record(1, "readings_enrich", dt.datetime(2000, 1, 1), until, "running", None, T0, None)
+    assert retry_failed_run(spark, raw, sensors, log, d) == 13
+    assert log.cursor("readings_enrich") == until
+
+
+def test_batch_folder_landings_with_quoted_names_are_delivered(spark, workdir):
+    # Made-up names with quotes and commas for the test.
+    names = ['Ann "Dot", Jr.', 'plain', '"', 'a\\b, "c"']
+    rows = [(n, "Norvale", "21.5", "dev-a", "2026-03-01T00:00:00", "20260301_000001") for n in names]
+    columns = "name string, city string, temperature string, device_id string, created_at string, batch_ts string"
+    csv_landing(spark.createDataFrame(rows, columns), f"{workdir}/landing")
+    raw = landing_scan_since(spark, f"{workdir}/landing", "2026-02-01 00:00:00")
+    _, sensors = make_inputs(spark)
+    d = delivery(spark, workdir)
+    assert run_incremental_enrich(spark, raw, sensors, RunLog(spark, f"{workdir}/runlog"), d, until=T0 + dt.timedelta(hours=1)) == 4
+    assert sorted(r[0] for r in table_rows(spark, d.catalog_table)) == sorted(names)
+    assert sorted(r[0] for r in export_rows(spark, d.export_path)) == sorted(names)
+
+
+def test_csv_names_with_doubled_quotes_keep_their_columns(spark, workdir):
+    # A made-up landed file as a standard CSV writer leaves it.
+    os.makedirs(f"{workdir}/landing")
+    with open(f"{workdir}/landing/fake_weather_20260301_000001.csv", "w") as f:
+        f.write('name,city,temperature,device_id,created_at\n"Ann ""Dot"", Jr.",Norvale,21.5,dev-a,2026-03-01T00:00:00\n')
+    row = csv_scan(spark, f"{workdir}/landing").first()
+    assert (row.name, row.city, row.device_id) == ('Ann "Dot", Jr.', "Norvale", "dev-a")
+
+
+def test_scan_of_a_window_skips_older_days(spark, small_dir):
+    raw, sensors = (spark.read.parquet(f"{small_dir}/{t}.parquet") for t in ("readings", "sensors"))
+    plan = enriched_readings(raw, sensors, "2026-03-15 00:00:00", "2026-03-22 00:00:00")._jdf.queryExecution().explainString(
+        spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
+    assert "GreaterThanOrEqual(created_at,2026-03-15)" in plan and "LessThan(created_at,2026-03-23)" in plan

@@ -50,3 +50,13 @@ def test_kmeans_separates_distinct_daily_profiles(spark):
     even = {clusters[f"dev{i:02d}"] for i in range(0, 12, 2)}
     odd = {clusters[f"dev{i:02d}"] for i in range(1, 12, 2)}
     assert len(even) == 1 and len(odd) == 1 and even != odd
+
+
+def test_devices_with_few_readings_get_a_cluster_and_their_citys_model(spark):
+    rows = [("busy", m, 25 + m % 3) for m in range(0, 600, 10)] + [("rare", 5, 26.0), ("rare", 700, 60.0), ("busy", 700, 25.0)]
+    raw = spark.createDataFrame(readings(rows), RAW_DDL)
+    assert {r.device_id for r in models.kmeans_profiles(raw, k=2).collect()} == {"busy", "rare"}
+    split = T0 + dt.timedelta(minutes=650)
+    own, city = models.fit_anomaly_model(raw, split), models.fit_anomaly_model(raw, split, "city_key")
+    got = {r.device_id: (r.scored_by, r.is_anomaly) for r in models.score_readings(raw, own, split, city).collect()}
+    assert got == {"busy": ("device", False), "rare": ("city", True)}

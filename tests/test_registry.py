@@ -116,3 +116,16 @@ def test_asof_status_takes_last_offer_at_or_before(spark):
     assert got == [("A", at(-1), None, None), ("A", at(9), 1, "active"), ("A", at(10), 3, None),
                    ("A", at(10), 3, None), ("A", at(60 * 29), 3, None), ("A", at(60 * 30), 4, "active"),
                    ("B", at(5), None, None)]
+
+
+def test_ids_of_many_new_devices_are_consecutive_once_written(spark, workdir):
+    sensors = spark.createDataFrame([(10, "A", "X", "active", at(0))], SENSOR_DDL)
+    offers = spark.range(20_000).selectExpr(
+        "id AS offer_id", "concat('D', id) AS device_id", "'L' AS location", "'active' AS status",
+        "timestamp'2026-03-01' + make_interval(0, 0, 0, 0, 0, 0, pmod(xxhash64(id), 5000)) AS offered_at")
+    for name, result in (("insert", G.registry_after_insert(sensors, offers)), ("merge", G.upsert_latest(sensors, offers))):
+        result.write.parquet(f"{workdir}/{name}")
+        rows = spark.read.parquet(f"{workdir}/{name}").where("id > 10").orderBy("id").collect()
+        assert [r.id for r in rows] == list(range(11, 20_011))
+        order = [(r.created_at, int(r.device_id[1:])) for r in rows]
+        assert order == sorted(order)

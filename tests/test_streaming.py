@@ -178,3 +178,11 @@ def test_enrich_reading_files_appends_to_the_catalog_table(spark, workdir):
                                                      f"{workdir}/ckpt", available_now=True, table=table))
     rows = spark.table(table).collect()
     assert [(r.name, r.status, str(r.created_date)) for r in rows] == [("Ann", "active", "2026-03-01")]
+
+
+def test_stream_queries_read_a_folder_of_part_files(spark, small_dir, workdir):
+    from sensorflow.streaming import queries
+    for table in ("messages", "readings", "sensors"):
+        spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{workdir}/{table}.parquet")
+    for query in (queries.stream_dedup_messages, queries.stream_enrich_reading_files):
+        assert query(spark, workdir).count() == query(spark, small_dir).count() > 0
