@@ -54,16 +54,14 @@ def find_licenses(documents: DataFrame, notices: dict[str, list[str]] = NOTICES,
     """
     templates = [(name, _bigrams(t)) for name in sorted(notices) for t in notices[name]]
     least = min_dice / (2 - min_dice)
-    needed = {b for _, grams in templates for b in _fewest(grams, math.ceil(least * len(grams)), templates)}
-    plain = F.concat(F.lit(" "), F.regexp_replace(F.lower("text"), "[^a-z0-9]+", " "), F.lit(" "))
-    likely = documents.select("doc_id", "text").where(
-        _holds_any(F.lower("text"), _covering_words(needed)) & _holds_any(plain, [f" {b} " for b in sorted(needed)]))
-    passages = likely.select("doc_id", F.explode(F.split("text", r"[\r\n]+|(?<=[.!?;])\s+")).alias("passage"))
-    words = F.filter(F.split(F.lower("passage"), "[^a-z0-9]+"), lambda w: w != "")
-    grams = F.array_distinct(F.transform(F.slice("words", 2, F.greatest(F.size("words") - 1, F.lit(0))),
-                                         lambda w, i: F.concat(F.get("words", i), F.lit(" "), w)))
+    needed = {b for _, grams in templates for b in _telling(grams, math.ceil(least * len(grams)))}
+    words = _covering_words(needed)
+    likely = documents.select("doc_id", "text").where(_holds_any(F.lower("text"), words))
+    cut = F.filter(F.split("text", r"[\r\n]+|(?<=[.!?;])\s+"), lambda p: _holds_any(F.lower(p), words))
+    # Worked out inside the explode, so that the filters and comparisons below don't repeat it.
+    taken = F.explode(F.transform(cut, lambda p: F.struct(p.alias("passage"), _word_pairs(p).alias("grams"))))
     sizes = [len(g) for _, g in templates]
-    scored = passages.withColumn("words", words).withColumn("grams", grams).where(
+    scored = likely.select("doc_id", taken.alias("p")).select("doc_id", "p.*").where(
         F.size("grams").between(math.ceil(least * min(sizes)), math.floor(max(sizes) / least)))
     options = [F.when(F.size("grams").between(math.ceil(least * len(g)), math.floor(len(g) / least)), F.struct(
         (2 * F.size(F.array_intersect("grams", F.array(*map(F.lit, g)))) / (F.size("grams") + len(g))).alias("dice"),
@@ -77,16 +75,25 @@ def _holds_any(text: Column, parts: list[str]) -> Column:
     return F.exists(F.array(text), lambda t: reduce(Column.__or__, [F.contains(t, F.lit(p)) for p in parts]))
 
 
+def _word_pairs(text: Column) -> Column:
+    """The distinct word bigrams of a text, as ``_bigrams`` gives them."""
+    words = F.filter(F.split(F.lower(text), "[^a-z0-9]+"), lambda w: w != "")
+    pairs = F.transform(F.array(words), lambda ws: F.zip_with(ws, F.slice(ws, 2, F.greatest(F.size(ws), F.lit(1))),
+                                                              lambda a, b: F.concat(a, F.lit(" "), b)))
+    return F.array_distinct(F.array_compact(F.get(pairs, F.lit(0))))
+
+
+def _longest_word(gram: str) -> str:
+    return max(gram.split(), key=len)
+
+
 def _covering_words(grams: set[str]) -> list[str]:
-    """A few words of which every one of the bigrams holds one, for a first look at the raw text."""
-    left, words = set(grams), []
-    while left:
-        words.append(max(sorted({w for g in left for w in g.split()}), key=lambda w: (sum(w in g.split() for g in left), len(w))))
-        left = {g for g in left if words[-1] not in g.split()}
-    return words
-
-
-def _fewest(grams: list[str], common: int, templates: list) -> list[str]:
-    """Bigrams of which every match holds one: all but those that a match may lack, the rarest among templates."""
-    held = {g: sum(g in t for _, t in templates) for g in grams}
-    return sorted(grams, key=held.get)[:len(grams) - common + 1]
+    """A few word parts of which every one of the bigrams holds one, for a first look at the raw text."""
+    words = {_longest_word(g) for g in grams}
+    return sorted(w for w in words if not any(v in w for v in words - {w}))
+
+
+def _telling(grams: list[str], common: int) -> list[str]:
+    """Bigrams of which every match holds one: all but those that a match may lack. Those with the
+    longest words are taken, as long words are rare in other texts."""
+    return sorted(grams, key=lambda g: -len(_longest_word(g)))[:len(grams) - common + 1]
