@@ -102,11 +102,19 @@ def parse_payload(text: Column | str) -> Column:
 
 
 JSON_WHITESPACE = " \t\r\n"
+END_MARK = "end of the text"
 
 
 def json_variant(text: Column | str) -> Column:
-    """The text as a variant when it is valid JSON (outer white space ignored), else NULL."""
-    return F.try_parse_json(col_of(text))
+    """The text as a variant when it is one JSON value (outer white space ignored), else NULL.
+
+    The parser stops after the first value and would accept any text behind it, so the text is read
+    as the first element of an array and the mark behind it must come out as the second.
+    """
+    pair = F.try_parse_json(F.concat(F.lit("["), col_of(text), F.lit(f',"{END_MARK}"]')))
+    whole = F.transform(F.array(pair), lambda p: F.when(
+        F.try_variant_get(p, "$[1]", "string") == END_MARK, F.try_variant_get(p, "$[0]", "variant")))
+    return F.get(whole, F.lit(0))
 
 
 def _opens_object(text: Column | str) -> Column:
@@ -163,7 +171,7 @@ def stamp_ingest_time(body: Column | str, ingest_time_text: Column | str, v: Col
     numbers may change (1.50 becomes 1.5); the values do not.
     """
     body = col_of(body)
-    as_map = F.from_json(body, T.MapType(T.StringType(), T.VariantType()))
+    as_map = F.try_variant_get(json_variant(body) if v is None else v, "$", "map<string,variant>")
     kept = F.map_filter(as_map, lambda k, v: k != F.lit("ingest_time"))
     # The new value as a JSON string variant: serialise it inside a one-field object, take it out.
     wrapped = F.parse_json(F.to_json(F.struct(col_of(ingest_time_text).alias("v"))))

@@ -114,10 +114,12 @@ def cursor_missed_rows(raw: DataFrame, runs: DataFrame, job: str = "readings_enr
     (a table bounded by that span), each reading carries its hour, and the exact bounds are checked
     after the join. No reading is paired with every run.
     """
-    r = (raw.where(filename_timestamp("source_file").isNotNull())
-         .select("source_file", parse_timestamp("created_at").alias("t"),
-                 filename_timestamp("source_file").alias("stamp"))
-         .where(F.col("t").isNotNull()))
+    # A file's rows share few creation times. Conditions name the count so that they stay above the
+    # grouping and each time and stamp is parsed once.
+    times = raw.groupBy("source_file", "created_at").agg(F.count(F.lit(1)).alias("n"))
+    r = (times.select("source_file", F.when(F.col("n") > 0, parse_timestamp("created_at")).alias("t"),
+                      F.when(F.col("n") > 0, filename_timestamp("source_file")).alias("stamp"), "n")
+         .where(F.col("t").isNotNull() & F.col("stamp").isNotNull()))
     span = r.agg(F.min("t").alias("lo"), F.max("t").alias("hi")).first()
     if span["lo"] is None:
         return r.sparkSession.createDataFrame(
@@ -135,6 +137,6 @@ def cursor_missed_rows(raw: DataFrame, runs: DataFrame, job: str = "readings_enr
     selectable = (F.col("stamp") >= F.date_trunc("second", "window_start")) & (F.col("stamp") <= F.col("started_at"))
     missed = joined.where((F.col("t") >= F.col("window_start")) & (F.col("t") < F.col("window_end")) & ~selectable)
     per_file = missed.groupBy("run_id", "window_start", "window_end", "source_file").agg(
-        F.count(F.lit(1)).alias("n"))
+        F.sum("n").alias("n"))
     return per_file.groupBy("run_id", "window_start", "window_end").agg(
         F.sum("n").alias("n_missed_rows"), F.count(F.lit(1)).alias("n_missed_files"))

@@ -110,11 +110,13 @@ def device_hourly_rollup(raw: DataFrame) -> DataFrame:
 
 def city_status_rollup(raw: DataFrame, sensors: DataFrame) -> DataFrame:
     """Enriched reading counts and mean temperature by city and status, with subtotals."""
-    r = with_types(raw).where(F.col("t").isNotNull()).select("device_id", "city_key", "v")
-    joined = r.join(sensors.select("device_id", "status"), "device_id")
     value = F.when(is_finite("v"), F.col("v").cast("double"))
+    per_device = (with_types(raw).where(F.col("t").isNotNull()).groupBy("device_id", "city_key")
+                  .agg(F.count(F.lit(1)).alias("n"), F.count(value).alias("n_temp"), F.sum(value).alias("sum_temp")))
+    joined = per_device.join(sensors.select("device_id", "status"), "device_id")
     agg = (joined.rollup("city_key", "status")
-           .agg(F.grouping_id().alias("_gid"), F.count(F.lit(1)).alias("n_rows"), F.avg(value).alias("avg_temp")))
+           .agg(F.grouping_id().alias("_gid"), F.sum("n").alias("n_rows"),
+                F.try_divide(F.sum("sum_temp"), F.sum("n_temp")).alias("avg_temp")))
     level = (F.when(F.col("_gid") == 0, F.lit("city_status"))
              .when(F.col("_gid") == 1, F.lit("city")).otherwise(F.lit("all")))
     return agg.select(level.alias("level"), "city_key", "status", "n_rows", "avg_temp")
@@ -311,10 +313,11 @@ def select_new_files(raw: DataFrame, cursor) -> DataFrame:
 
 def late_files(raw: DataFrame, max_lag_seconds: int = 3600) -> DataFrame:
     """Landed files stamped more than ``max_lag_seconds`` after the newest reading they hold."""
-    r = with_types(raw)
-    per_file = (r.groupBy("source_file").agg(F.max("t").alias("max_created_at"))
-                .withColumn("stamp", filename_timestamp("source_file"))
-                .where(F.col("stamp").isNotNull() & F.col("max_created_at").isNotNull()))
+    # A file's rows share few creation times: each is parsed once. The lag also drops files without
+    # a stamp or a readable time.
+    times = raw.groupBy("source_file", "created_at").agg(F.count(F.lit(1)).alias("n"))
+    per_file = (times.groupBy("source_file").agg(F.max(parse_timestamp("created_at")).alias("max_created_at"))
+                .withColumn("stamp", filename_timestamp("source_file")))
     lag = seconds_between("stamp", "max_created_at")
     return (per_file.where(lag > max_lag_seconds)
             .select("source_file", "stamp", "max_created_at", F.floor(lag).cast("long").alias("lag_seconds")))
@@ -335,7 +338,8 @@ def file_consistency(raw: DataFrame) -> DataFrame:
 
 def landing_throughput(raw: DataFrame) -> DataFrame:
     """Files and rows landed per gateway and hour of the file stamp."""
-    files = landed_files(raw).where(F.col("stamp").isNotNull())
+    # The condition names the row count so that it stays above the grouping: one stamp is parsed a file.
+    files = landed_files(raw).where(F.when(F.col("n_rows") > 0, F.col("stamp")).isNotNull())
     return (files.groupBy(gateway_of("source_file").alias("gateway"),
                           F.date_trunc("hour", "stamp").alias("hour_start"))
             .agg(F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").alias("n_rows")))

@@ -1,61 +1,21 @@
-"""One-pass frequency sketches for readings.
-
-Heavy hitters use the Misra-Gries summary: each partition keeps at most ``k`` counters (Arrow
-batches are counted with pandas, then the summary is shrunk), partitions are merged by summing
-counters per device, and the merged counts under-estimate each true count by at most N / (k + 1).
-Only summaries (k rows per partition) are shuffled, never the readings.
-"""
+"""One-pass frequency sketches for readings."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.session import checkpoint_root
-
-_SUMMARY_SCHEMA = "device_id string, cnt long, rows long"
-
-
-def _partition_summary(k: int):
-    """The per-partition Misra-Gries step, self-contained so executors need only pandas."""
-    def summarise(batches):
-        import pandas as pd
-
-        def shrink(counts):
-            # Subtract the (k+1)-th largest count from every counter and keep what stays positive.
-            if len(counts) <= k:
-                return counts
-            cut = counts.nlargest(k + 1).iloc[-1]
-            counts = counts - cut
-            return counts[counts > 0]
-
-        counts = pd.Series(dtype="int64")
-        rows = 0
-        for batch in batches:
-            rows += len(batch)
-            batch_counts = batch["device_id"].dropna().value_counts()
-            counts = shrink(counts.add(batch_counts, fill_value=0).astype("int64"))
-        out = pd.DataFrame({"device_id": counts.index.astype(object), "cnt": counts.values.astype("int64"),
-                            "rows": 0})
-        # One extra row carries the partition's total row count (null devices included).
-        total = pd.DataFrame({"device_id": [None], "cnt": [0], "rows": [rows]})
-        yield pd.concat([out, total], ignore_index=True)
-    return summarise
-
 
 def heavy_hitters(readings: DataFrame, share: float = 0.01, k: int = 2000) -> DataFrame:
-    """Devices sending at least ``share`` of all readings, with counts off by at most N/(k+1).
+    """Devices sending at least ``share`` of all readings, with counts too high by at most N/(k+1).
 
-    Reported when the estimate reaches share*N - N/(k+1): every device at or above the share is
-    reported, and no device below share - 2/(k+1) of the rows can be.
+    N counts every row, those without a device included. Every device at or above the share is
+    reported, and no device below share - 1/(k+1) of the rows can be. The sketch's error is 3.5
+    divided by its slots, of which it uses three quarters, so 4k tracked devices keep the bound.
     """
-    checkpoint_root(readings.sparkSession)
-    summaries = readings.select("device_id").mapInPandas(_partition_summary(k), _SUMMARY_SCHEMA)
-    # The merged summaries (at most k rows per partition) are written to the checkpoint folder, so
-    # the readings pass through the sketch once; N is then read from the summaries.
-    merged = summaries.groupBy("device_id").agg(F.sum("cnt").alias("cnt"), F.sum("rows").alias("rows")) \
-        .checkpoint(eager=True)
-    n = merged.agg(F.sum("rows")).first()[0] or 0
-    bound = n * share - n / (k + 1)
-    return (merged.where(F.col("device_id").isNotNull() & (F.col("cnt") >= F.lit(bound)))
-            .select("device_id", F.col("cnt").cast("long").alias("est_count")))
+    tracked = 4 * k
+    top = readings.agg(F.count(F.lit(1)).alias("n"),
+                       F.expr(f"approx_top_k(device_id, {tracked}, {tracked})").alias("top"))
+    return (top.select("n", F.explode("top").alias("d"))
+            .where(F.col("d.item").isNotNull() & (F.col("d.count") >= F.col("n") * share))
+            .select(F.col("d.item").alias("device_id"), F.col("d.count").alias("est_count")))

@@ -44,6 +44,8 @@ def build_session(app_name: str = "sensorflow", master: str | None = None,
 REQUIRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.json.enablePartialResults": "true",
+    # A JSON object that repeats a key keeps the last value instead of counting as malformed.
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -98,10 +98,10 @@ FROM {SQL_TYPED} r WHERE {SQL_STAMP} IS NOT NULL AND t IS NOT NULL AND city IS N
 def stream_enrich_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files enriched as they arrive; returns what the stream appended."""
     work = scratch_dir(spark, "enrich-files")
-    sensors = read_table(spark, data_dir, "sensors")
-    run_until_done(SR.start_enrich_reading_files(_readings_stream(spark, data_dir), sensors, f"{work}/out",
-                                                 f"{work}/ckpt", available_now=True))
-    return spark.read.parquet(f"{work}/out")
+    run_until_done(SR.start_enrich_with_current_registry(
+        _readings_stream(spark, data_dir), lambda session: read_table(session, data_dir, "sensors"),
+        f"{work}/out", f"{work}/ckpt", available_now=True))
+    return spark.read.parquet(f"{work}/out").drop("_batch_id")
 
 
 STREAM_ENRICH_READING_FILES_SQL = f"""

@@ -7,6 +7,8 @@ landing folder; any stream with the raw readings columns and ``source_file`` wor
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -38,10 +40,29 @@ def enriched_stream(raw: DataFrame, sensors: DataFrame) -> DataFrame:
     return project_enriched(enrich_join(typed, sensors))
 
 
+def start_enrich_with_current_registry(raw: DataFrame, registry: Callable[[SparkSession], DataFrame], path: str,
+                                       checkpoint: str, trigger: str = DEFAULT_TRIGGER,
+                                       available_now: bool = False) -> StreamingQuery:
+    """Enrich each newly landed file with the registry as it stands when the file is read.
+
+    ``registry`` reads the registry anew for every batch, so devices registered while the stream runs
+    are joined. Each batch fills its own folder ``path/_batch_id=<id>``; a redone batch replaces it.
+    """
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        enriched_stream(batch, registry(batch.sparkSession)).write.mode("overwrite").parquet(
+            f"{path.rstrip('/')}/_batch_id={batch_id}")
+
+    writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=trigger)).start()
+
+
 def start_enrich_reading_files(raw: DataFrame, sensors: DataFrame, path: str, checkpoint: str,
                                trigger: str = DEFAULT_TRIGGER, available_now: bool = False,
                                table: str | None = None) -> StreamingQuery:
-    """Append enriched rows of each newly landed file to a Parquet folder or a catalog table."""
+    """Append enriched rows of each newly landed file to a Parquet folder or a catalog table.
+
+    The registry's files are those found at the start: for one that grows while the stream runs, use
+    ``start_enrich_with_current_registry``."""
     out = enriched_stream(raw, sensors)
     if table:
         # Match the catalog table's columns by name (it may carry the reading-date partition).

@@ -20,7 +20,9 @@ from sensorflow.functions import (
     stamp_ingest_time,
     decode_value,
 )
+from sensorflow.functions.payloads import is_json_object, json_variant
 from sensorflow.operators.observations import expand_struct
+from sensorflow.session import use_required_settings
 
 
 def one(spark, value, fn, schema="s string"):
@@ -147,3 +149,16 @@ def test_round_measure_half_even(spark):
 def test_expand_struct(spark):
     df = spark.createDataFrame([(1, (2.0, 3.0))], "id int, coord struct<lon: double, lat: double>")
     assert expand_struct(df, "coord").columns == ["id", "lon", "lat"]
+
+
+def test_one_json_value_and_nothing_else(spark):
+    # Made-up texts: text after the value, repeated keys, outer white space and other kinds.
+    texts = ['{"a": 1} trailing', '{"a": 1}{"b": 2}', '{"a": 1}, 2', '{"a": 1}] x', ' {"a": 1} \n', '{"a": 1, "a": 2}', '[1]', 'null', '', None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    use_required_settings(spark)
+    rows = df.select("i", is_json_object("t"), stamp_ingest_time("t", F.lit("now")), json_variant("t").isNotNull()).collect()
+    got = [tuple(r)[1:] for r in sorted(rows)]
+    assert [g[0] for g in got] == [False] * 4 + [True, True] + [False] * 4
+    assert [g[1] and json.loads(g[1]) for g in got] == (
+        [None] * 4 + [{"a": 1, "ingest_time": "now"}, {"a": 2, "ingest_time": "now"}] + [None] * 4)
+    assert [g[2] for g in got] == [False] * 4 + [True] * 4 + [False] * 2

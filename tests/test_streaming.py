@@ -186,3 +186,33 @@ def test_stream_queries_read_a_folder_of_part_files(spark, small_dir, workdir):
         spark.read.parquet(f"{small_dir}/{table}.parquet").repartition(3).write.parquet(f"{workdir}/{table}.parquet")
     for query in (queries.stream_dedup_messages, queries.stream_enrich_reading_files):
         assert query(spark, workdir).count() == query(spark, small_dir).count() > 0
+
+
+def test_devices_registered_between_batches_are_joined(spark, workdir):
+    # Made-up landed reading files and registry rows for the test.
+    landing, registry = f"{workdir}/landing", f"{workdir}/sensors"
+    os.makedirs(landing)
+
+    def register(number, device):
+        spark.createDataFrame([(number, device, "Norvale", "active", T0)], "id bigint, device_id string, location string, "
+                              "status string, created_at timestamp").write.mode("append").parquet(registry)
+
+    def write(stamp):
+        with open(f"{landing}/fake_weather_20260301_{stamp}.csv", "w") as f:
+            f.write("name,city,temperature,device_id,created_at\n"
+                    f"{stamp},Norvale,21.5,dev-a,2026-03-01T10:00:00\n{stamp},Norvale,21.5,dev-b,2026-03-01T10:00:00\n")
+
+    register(1, "dev-a")
+    write("100001")
+    query = SR.start_enrich_with_current_registry(
+        SR.landed_csv_stream(spark, landing), lambda session: session.read.parquet(registry), f"{workdir}/out",
+        f"{workdir}/ckpt", trigger="1 second")
+    try:
+        query.processAllAvailable()
+        register(2, "dev-b")
+        write("100101")
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    rows = spark.read.parquet(f"{workdir}/out").select("name", "device_id").collect()
+    assert sorted(map(tuple, rows)) == [("100001", "dev-a"), ("100101", "dev-a"), ("100101", "dev-b")]
