@@ -1,17 +1,27 @@
-"""Command line: run a query into a Parquet folder, or run a delivery job.
+"""Command line: run a query into a Parquet folder, a delivery job, or either end of the weather feed.
 
     spark-submit --py-files sensorflow.zip -m sensorflow.cli query daily_city_temperature \\
         --data /data/tables --out /data/out/daily
     python -m sensorflow.cli enrich --data /data/tables --run-log /data/runs \\
         --staging /data/staging --table wx.enriched --table-location /data/enriched \\
         --export /data/export --until 2026-03-22T00:00:00
+    python -m sensorflow.cli enrich --landing /data/landing --jdbc /etc/wx/jdbc.json --registry-table sensors \\
+        --jdbc-table enriched --run-log /data/runs --staging /data/staging --table wx.enriched --until ...
+    spark-submit --packages <Kafka connector> -m sensorflow.cli publish --responses /data/responses \\
+        --servers broker:9092 --topic wx.observations --unpublished /data/unpublished
+    spark-submit --packages <Kafka connector> -m sensorflow.cli ingest --servers broker:9092 \\
+        --topic wx.observations --out /data/observations --checkpoint /data/checkpoints/observations
     python -m sensorflow.cli list
+
+``--jdbc`` names a JSON file with the connection options (url, driver, user, password), so that no
+password stands on the command line.
 """
 
 from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import sys
 from datetime import datetime
 
@@ -34,6 +44,45 @@ def available_queries() -> dict:
     return found
 
 
+def _enrich(spark, args) -> int:
+    """Run or retry the incremental enrichment on stored tables, or on landed files and a relational registry."""
+    from sensorflow.plans.jobs import Delivery, RunLog, retry_failed_run, run_incremental_enrich
+    from sensorflow.sources.files import csv_scan_since, read_table
+    from sensorflow.sources.jdbc import jdbc_scan
+
+    jdbc = None
+    if args.jdbc:
+        with open(args.jdbc) as options:
+            jdbc = json.load(options)
+    log = RunLog(spark, args.run_log)
+    raw = (csv_scan_since(spark, args.landing, log.cursor("readings_enrich")) if args.landing
+           else read_table(spark, args.data, "readings"))
+    sensors = (jdbc_scan(spark, jdbc, args.registry_table) if args.registry_table
+               else read_table(spark, args.data, "sensors"))
+    delivery = Delivery(staging_root=args.staging, catalog_table=args.table, catalog_location=args.table_location,
+                        jdbc_options=jdbc, jdbc_table=args.jdbc_table, export_path=args.export)
+    if args.retry:
+        return retry_failed_run(spark, raw, sensors, log, delivery) or 0
+    return run_incremental_enrich(spark, raw, sensors, log, delivery, until=datetime.fromisoformat(args.until))
+
+
+def _publish(spark, args) -> None:
+    """Stamp raw weather responses and publish them; keep those that cannot be published apart."""
+    from sensorflow.plans.table_jobs import route_responses
+    from sensorflow.sinks.kafka import kafka_sink
+    route_responses(spark.read.parquet(args.responses), lambda df: kafka_sink(df, args.servers, args.topic),
+                    args.unpublished)
+
+
+def _ingest(spark, args) -> None:
+    """Stream the message log into stored observations until stopped."""
+    from sensorflow.sources.kafka import kafka_source
+    from sensorflow.streaming.observations import start_observation_ingest
+    from sensorflow.streaming.sinks import run_until_stopped
+    messages = kafka_source(spark, args.servers, args.topic, starting_offsets=args.starting_offsets)
+    run_until_stopped(start_observation_ingest(messages, args.out, args.checkpoint, trigger=args.trigger))
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="sensorflow")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -44,7 +93,11 @@ def main(argv: list[str] | None = None) -> int:
     q.add_argument("--out", required=True)
     q.add_argument("--partitions", type=int, default=None, help="spark.sql.shuffle.partitions")
     e = sub.add_parser("enrich", help="run the incremental enrichment job")
-    e.add_argument("--data", required=True)
+    e.add_argument("--data", help="folder of Parquet tables, for what --landing and --registry-table don't name")
+    e.add_argument("--landing", help="folder where readings land as CSV files")
+    e.add_argument("--jdbc", help="JSON file with JDBC connection options")
+    e.add_argument("--registry-table", help="relational table of the sensor registry")
+    e.add_argument("--jdbc-table", help="relational table that also receives the enriched rows")
     e.add_argument("--run-log", required=True)
     e.add_argument("--staging", required=True)
     e.add_argument("--table", required=True)
@@ -52,7 +105,23 @@ def main(argv: list[str] | None = None) -> int:
     e.add_argument("--export", default=None)
     e.add_argument("--until", required=True, help="end of the run's window, ISO local time (UTC)")
     e.add_argument("--retry", action="store_true", help="redo the latest failed run instead")
+    u = sub.add_parser("publish", help="stamp weather responses and publish them to a topic")
+    u.add_argument("--responses", required=True, help="Parquet table of raw responses")
+    u.add_argument("--unpublished", required=True, help="folder for responses that cannot be published")
+    i = sub.add_parser("ingest", help="stream a topic into stored observations until stopped")
+    i.add_argument("--out", required=True)
+    i.add_argument("--checkpoint", required=True)
+    i.add_argument("--trigger", default="300 seconds")
+    i.add_argument("--starting-offsets", default="latest", help="where a stream without a checkpoint starts")
+    for feed in (u, i):
+        feed.add_argument("--servers", required=True)
+        feed.add_argument("--topic", required=True)
     args = parser.parse_args(argv)
+    if args.command == "enrich":
+        if not args.data and not (args.landing and args.registry_table):
+            parser.error("enrich needs --data, or both --landing and --registry-table")
+        if (args.registry_table or args.jdbc_table) and not args.jdbc:
+            parser.error("--registry-table and --jdbc-table need --jdbc")
 
     queries = available_queries()
     if args.command == "list":
@@ -70,18 +139,11 @@ def main(argv: list[str] | None = None) -> int:
         queries[args.name](spark, args.data).write.mode("overwrite").parquet(args.out)
         return 0
 
-    from sensorflow.plans.jobs import Delivery, RunLog, retry_failed_run, run_incremental_enrich
-    spark = build_session("sensorflow-enrich")
-    raw = read_table(spark, args.data, "readings")
-    sensors = read_table(spark, args.data, "sensors")
-    log = RunLog(spark, args.run_log)
-    delivery = Delivery(staging_root=args.staging, catalog_table=args.table,
-                        catalog_location=args.table_location, export_path=args.export)
-    if args.retry:
-        n = retry_failed_run(spark, raw, sensors, log, delivery)
+    spark = build_session(f"sensorflow-{args.command}")
+    if args.command == "enrich":
+        print(f"delivered {_enrich(spark, args)} rows")
     else:
-        n = run_incremental_enrich(spark, raw, sensors, log, delivery, until=datetime.fromisoformat(args.until))
-    print(f"delivered {n} rows")
+        {"publish": _publish, "ingest": _ingest}[args.command](spark, args)
     return 0
 
 
