@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import random
 import re
+import textwrap
 from itertools import product
 
 import pytest
@@ -48,6 +49,19 @@ def test_every_notice_finds_its_own_license(spark):
     assert {r.doc_id: r.license for r in got} == {i: name for _, name, i, *_ in rows} and min(r.dice for r in got) > 0.9
 
 
+def test_license_texts_and_wrapped_notices(spark):
+    mit, gpl = (next(t for t in NOTICES[name] if t.startswith(start)) for name, start in (("MIT", "Permission is"), ("GPL-3.0", "This program")))
+    wrapped = "\n".join(" * " + line for line in textwrap.wrap(re.sub(r"[{}]", "", gpl), 50))
+    filler = "The river was calm that day and nobody spoke. " * 30
+    texts = ["Copyright (c) 2020 A. Person\n\n" + "\n".join(textwrap.wrap(mit, 70)) + "\n\n" + filler + "\n" + mit, "/*\n" + wrapped + "\n */\nint x;",
+             "This project is licensed under the MIT License - see the LICENSE file for details", filler + "Released under\nthe MIT License\n" + filler,
+             "This project is licensed under the Duck License - see the LICENSE file for details", mit[:300]]
+    got = find_licenses(spark.createDataFrame([(t, None, i, 1, 1) for i, t in enumerate(texts)], TEXTS)).collect()
+    assert sorted((r.doc_id, r.license) for r in got) == [(0, "MIT"), (0, "MIT"), (1, "GPL-3.0"), (2, "MIT"), (3, "MIT")]
+    assert all(r.passage in texts[r.doc_id] for r in got)
+    assert next(r.passage for r in got if r.doc_id == 3) == "Released under\nthe MIT License"
+
+
 def verdict_by_hand(url, listed):
     host, path = "", ""
     if url and "://" in url:
