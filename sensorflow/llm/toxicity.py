@@ -18,9 +18,9 @@ from pyspark.sql import functions as F
 from sensorflow.llm.batches import materialise
 
 MAX_TRAINING_TEXTS = 8_000
-MAX_TERMS = 2_000
-# Standard errors by which a term must be more frequent in toxic texts; a few texts can't reach the full number.
-MIN_EXCESS = 5.5
+# Confirmed texts that must hold a term before it can count, however many there are.
+MIN_TEXTS = 3
+PENALTY = 2e-4
 STEM_BYTES = 5
 _BREAKS = bytes(b if b >= 128 or chr(b).isalnum() else 32 for b in range(256))
 
@@ -32,10 +32,11 @@ def terms(text: str | None) -> set[bytes]:
 
 
 def fit_positive_unlabelled(rows: np.ndarray, columns: np.ndarray, positive: np.ndarray, width: int, prior: float,
-                            steps: int = 800, rate: float = 0.3) -> np.ndarray:
+                            steps: int = 400, rate: float = 0.3, penalty: float = PENALTY) -> np.ndarray:
     """Fit a linear classifier to the non-negative risk and return its weights, the last one the bias.
 
     ``rows`` and ``columns`` tell which text holds which term, ``positive`` which texts are confirmed.
+    ``penalty`` draws the weights of terms to zero, so that those seen in a few texts decide little alone.
     """
     weights = np.zeros(width + 1)
     weights[-1] = np.log(prior / (1 - prior))
@@ -49,8 +50,9 @@ def fit_positive_unlabelled(rows: np.ndarray, columns: np.ndarray, positive: np.
         clean_slope = np.where(positive, -prior, 1) * share * p
         slope = np.where(positive, prior * share * (p - 1), 0) + clean_slope if clean_risk >= 0 else -clean_slope
         gradient = np.append(np.bincount(columns, slope[rows], width), slope.sum())
+        gradient[:-1] += penalty * weights[:-1]
         first, second = 0.9 * first + 0.1 * gradient, 0.99 * second + 0.01 * gradient ** 2
-        weights -= rate * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
+        weights -= rate * (1 - (step - 1) / steps) * first / (1 - 0.9 ** step) / (np.sqrt(second / (1 - 0.99 ** step)) + 1e-8)
     return weights
 
 
@@ -81,12 +83,14 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, trainable: Column, m
             "positive", "doc_id", F.explode("terms").alias("term"))
         all_rows = held.select("positive", "doc_id").distinct().toPandas()
         toxic, other = max(1, all_rows["positive"].sum()), max(1, (~all_rows["positive"]).sum())
-        rate, base = F.count_if("positive") / toxic, (F.count_if(~F.col("positive")) + 1) / other
-        excess = (rate - base) / F.sqrt(rate / toxic + base / other)
-        chosen = held.groupBy("term").agg(excess.alias("excess")).where(F.col("excess") > min(MIN_EXCESS, 3 + float(toxic) ** 0.5 / 10)).orderBy(
-            F.desc("excess"), "term").limit(MAX_TERMS)
-        found = held.join(F.broadcast(chosen.select("term")), "term").toPandas()
-        weights, bias = _fit(found, all_rows, counted[1] / counted[0])
+        prior = min(counted[1] / counted[0], 0.99)
+        # A term of toxic texts only is 1 / prior times as frequent there as in all, any other word about once.
+        lift = (F.count_if("positive") / toxic) / ((F.count_if(~F.col("positive")) + 1) / other)
+        chosen = held.groupBy("term").agg(F.count_if("positive").alias("texts"), lift.alias("lift")).where(
+            (F.col("texts") >= MIN_TEXTS) & (F.col("lift") > prior ** -0.5)).select("term").toPandas()["term"].map(bytes).sort_values()
+        numbered = documents.sparkSession.createDataFrame(list(zip(chosen, range(len(chosen)))), "term binary, place int")
+        found = held.join(F.broadcast(numbered), "term").select("positive", "doc_id", "place").toPandas()
+        weights, bias = _fit(found, all_rows, chosen.tolist(), prior)
     model = documents.sparkSession.sparkContext.broadcast((weights, bias))
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -98,9 +102,11 @@ def score_toxicity(documents: DataFrame, labels: DataFrame, trainable: Column, m
     return texts.mapInPandas(score, "doc_id long, score double")
 
 
-def _fit(found: pd.DataFrame, texts: pd.DataFrame, prior: float) -> tuple[dict[bytes, float], float]:
-    columns, names = pd.factorize(found["term"].map(bytes))
-    place = pd.Series(np.arange(len(texts)), index=pd.MultiIndex.from_frame(texts[["positive", "doc_id"]]))
-    rows = place.loc[pd.MultiIndex.from_frame(found[["positive", "doc_id"]])].to_numpy()
-    fitted = fit_positive_unlabelled(rows, columns, texts["positive"].to_numpy(dtype=bool), len(names), min(prior, 0.99))
+def _fit(found: pd.DataFrame, texts: pd.DataFrame, names: list[bytes], prior: float) -> tuple[dict[bytes, float], float]:
+    texts = texts.sort_values(["positive", "doc_id"], ignore_index=True)
+    rows = np.empty(len(found), dtype=np.int64)
+    for positive, own in texts.groupby("positive"):
+        some = found["positive"].to_numpy() == positive
+        rows[some] = own.index[0] + np.searchsorted(own["doc_id"].to_numpy(), found["doc_id"].to_numpy()[some])
+    fitted = fit_positive_unlabelled(rows, found["place"].to_numpy(), texts["positive"].to_numpy(dtype=bool), len(names), prior)
     return dict(zip(names, fitted[:-1].tolist())), float(fitted[-1])

@@ -125,6 +125,24 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((scores[i] >= 0.5) == (i % 8 == 0) for i in range(0, 4000, 5))
 
 
+def test_toxicity_of_a_rare_language(spark):
+    rng = random.Random(6)
+    rows, marks = [], []
+    for i in range(3000):
+        rare = i % 10 == 3
+        words = [rng.choice("abcdefgh") + ("o" if rare else "e") + str(rng.randrange(40)) for _ in range(30)]
+        toxic = i % 100 == 3 or i % 10 == 0
+        if toxic:
+            words[rng.randrange(30)] = "rareslur" if rare else "slur"
+        rows.append((i, " ".join(words), "x", 0.0))
+        marks.append((i, int(toxic) if i % 3 else None))
+    got = score_toxicity(spark.createDataFrame(rows, TEXTS), spark.createDataFrame(marks, "doc_id long, toxic int"), F.col("doc_id") % 7 < 4)
+    scores = {r.doc_id: r.score for r in got.collect()}
+    held_out = [i for i in scores if i % 7 >= 4]
+    assert all(scores[i] >= 0.5 for i in held_out if i % 100 == 3)
+    assert sum((scores[i] >= 0.5) != (i % 100 == 3 or i % 10 == 0) for i in held_out) < 0.01 * len(held_out)
+
+
 def test_models_without_labels(spark):
     documents = spark.createDataFrame([(1, "a", "x", 0.0), (2, None, "x", 0.0)], TEXTS)
     labels = spark.createDataFrame([(1, None, None)], "doc_id long, quality int, toxic int")
