@@ -4,6 +4,8 @@ A Hilbert curve passes through space so that points close on the curve are close
 holds only mostly, so vectors are projected to a few dimensions in many random ways and ordered along a
 shifted curve in each. Every ordering is cut into ranges of about equal numbers of vectors. A query is
 compared with its own range and both neighbouring ones, and the best of all orderings are merged.
+Vectors that are nearly equal share a place on every curve, where no bound parts them; such a range is
+dealt out to several groups by id, and its queries go to each of them.
 """
 
 from __future__ import annotations
@@ -22,6 +24,7 @@ DIMENSIONS = 8
 BITS = 6
 SAMPLE = 50_000
 RANGE_FACTOR = 2.5
+GROUP_VECTORS = 20_000
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:
@@ -69,13 +72,22 @@ def _units(vectors: pd.Series) -> np.ndarray:
     return x / np.linalg.norm(x, axis=1, keepdims=True)
 
 
-def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, curves: int = CURVES, seed: int = 11) -> DataFrame:
+def range_groups(keys: np.ndarray, bounds: np.ndarray, weight: float, most: int) -> np.ndarray:
+    """Into how many groups of about ``most`` vectors each range of one curve is dealt, from the keys of a
+    sample in which each stands for ``weight`` vectors."""
+    held = np.bincount(np.searchsorted(bounds, keys), minlength=len(bounds) + 1) * weight
+    return np.maximum(1, np.ceil(held / most)).astype(np.int64)
+
+
+def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, curves: int = CURVES, seed: int = 11,
+                       group_vectors: int = GROUP_VECTORS) -> DataFrame:
     """Find the ``k`` nearest other vectors of every query among all vectors.
 
     Reads ``vec_id`` (unique) and ``embedding``, an array of numbers; other columns are ignored. Rows whose
     vector is null, empty, zero or holds a null or non-finite number take no part, nor do those of another
     length than the most frequent one. ``is_query`` is a condition on ``vec_id``. Ranges hold a multiple of
     the square root of the number of vectors, and their bounds come from at most ``SAMPLE`` vectors.
+    Ranges of more than about ``group_vectors`` are searched in several groups.
 
     Equal vectors have equal neighbours, so each distinct one is searched once, and only its ``k + 1`` first
     ids are candidates. Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and ``score``, the cosine of
@@ -101,17 +113,26 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, curves:
     ranges = max(1, int(widths["count"] / (RANGE_FACTOR * widths["count"] ** 0.5)))
     keys = model.keys(_units(sample["vector"])) if len(sample) else np.zeros((curves, 1))
     bounds = np.quantile(keys, np.arange(1, ranges) / ranges, axis=1, method="nearest").T
-    shared = spark.sparkContext.broadcast((model, bounds))
+    # Of equal vectors only the first few are candidates.
+    single = sample.groupby(sample["vector"].map(lambda v: hash(np.asarray(v).tobytes()))).cumcount().to_numpy() <= k if len(sample) else np.ones(1, dtype=bool)
+    groups = [range_groups(own[single], b, widths["count"] / max(1, len(sample)), group_vectors) for own, b in zip(keys, bounds)]
+    shared = spark.sparkContext.broadcast((model, bounds, groups))
 
     def place(batches: Iterator[pd.DataFrame], reach: int) -> Iterator[pd.DataFrame]:
-        model, bounds = shared.value
+        model, bounds, groups = shared.value
         for batch in batches:
             for curve, keys in enumerate(model.keys(_units(batch["vector"]))):
                 own = np.searchsorted(bounds[curve], keys)
                 for step in range(-reach, reach + 1):
                     rows = np.flatnonzero((own + step >= 0) & (own + step <= len(bounds[curve])))
-                    yield pd.DataFrame({"curve": curve, "part": own[rows] + step, "asked": reach > 0,
-                                        "vec_id": batch["vec_id"].to_numpy()[rows], "vector": batch["vector"].to_numpy()[rows]})
+                    part, ids = own[rows] + step, batch["vec_id"].to_numpy()[rows]
+                    parted = groups[curve][part]
+                    dealt = (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(32)).astype(np.int64) % parted
+                    # Vectors go to one group of their range, queries to each.
+                    for group in range(parted.max(initial=0)) if reach else [dealt]:
+                        to = np.flatnonzero(parted > group)
+                        yield pd.DataFrame({"curve": curve, "part": part[to], "dealt": group if reach else dealt, "asked": reach > 0,
+                                            "vec_id": ids[to], "vector": batch["vector"].to_numpy()[rows[to]]})
 
     def search(rows: pd.DataFrame) -> pd.DataFrame:
         asked = rows["asked"].to_numpy(dtype=bool)
@@ -124,10 +145,10 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, k: int = 5, curves:
                                        "score": np.einsum("qd,qkd->qk", units[block], units[held[near]]).ravel()}))
         return pd.concat(found) if found else pd.DataFrame({"first_id": [], "vec_id": [], "score": []})
 
-    columns = "curve int, part int, asked boolean, vec_id long, vector array<double>"
+    columns = "curve int, part int, dealt int, asked boolean, vec_id long, vector array<double>"
     placed = indexed.mapInPandas(lambda b: place(b, 0), columns).unionByName(
         asked.where("vec_id = first_id").select("vec_id", "vector").mapInPandas(lambda b: place(b, 1), columns))
-    found = placed.groupBy("curve", "part").applyInPandas(search, "first_id long, vec_id long, score double").distinct()
+    found = placed.groupBy("curve", "part", "dealt").applyInPandas(search, "first_id long, vec_id long, score double").distinct()
     best = Window.partitionBy("first_id").orderBy(F.desc("score"), "vec_id")
     near = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     pairs = asked.select(F.col("vec_id").alias("query_id"), "first_id").join(near, "first_id").where("query_id <> vec_id")

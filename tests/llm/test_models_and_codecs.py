@@ -177,6 +177,29 @@ def test_neighbours_against_all_pairs(spark):
     assert sum(len(best[q] & set(found[q].values())) for q in best) >= 0.9 * 5 * len(best)
 
 
+def test_neighbours_among_nearly_equal_vectors(spark, monkeypatch):
+    rng = np.random.default_rng(8)
+    x = rng.normal(size=(2400, 16))
+    x[:800] = x[0] + 1e-7 * rng.normal(size=(800, 16))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(x)], "vec_id long, embedding array<double>")
+    sizes, kind = spark.sparkContext.accumulator(0), type(table.groupBy("vec_id"))
+    apply = kind.applyInPandas
+
+    def watched(self, search, schema):
+        def seen(rows):
+            sizes.add(int((~rows["asked"]).sum() > 400))
+            return search(rows)
+        return apply(self, seen, schema)
+
+    monkeypatch.setattr(kind, "applyInPandas", watched)
+    got = nearest_neighbours(table, F.col("vec_id") % 100 == 0, curves=8, group_vectors=200).collect()
+    assert sizes.value == 0
+    units = x / np.linalg.norm(x, axis=1, keepdims=True)
+    found = {q: sorted(r.score for r in got if r.query_id == q) for q in range(0, 800, 100)}
+    for q, scores in found.items():
+        assert scores == pytest.approx(np.sort(np.delete(units @ units[q], q))[-5:], abs=1e-11)
+
+
 def test_neighbours_of_few_and_no_vectors(spark):
     few = spark.createDataFrame([(0, [1.0, 0.0]), (1, [1.0, 1.0])], "vec_id long, embedding array<double>")
     assert [(r.query_id, r.rank, r.vec_id) for r in nearest_neighbours(few, F.col("vec_id") == 0).collect()] == [(0, 1, 1)]
