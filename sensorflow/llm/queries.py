@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.llm.exact_duplicates import exact_duplicates
+from sensorflow.llm.filter_audit import audit_filters, failed_filters
 from sensorflow.llm.licenses import find_licenses
 from sensorflow.llm.mixing import mix_sources
 from sensorflow.llm.near_duplicates import near_duplicates
@@ -96,3 +97,11 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five nearest neighbours of every fiftieth embedding."""
     return nearest_neighbours(_table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0)
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five quality filters remove from each language in every order of applying them."""
+    labels = _table(spark, data_dir, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    tested = failed_filters(_table(spark, data_dir, "documents")).join(labels, "doc_id", "left")
+    return audit_filters(tested.withColumnRenamed("lang", "part"), list("ABCDE"))
