@@ -174,7 +174,9 @@ def near_words(words: DataFrame, partition_words: int = PARTITION_WORDS) -> Data
         open_ = materialise(_deal(open_.join(large, key, "left_semi").select("word", "n", "head", "tail")))
     for part in ready:
         open_ = open_.unionByName(part)
-    found = open_.select(*key, "word", "n").repartition(*key).sortWithinPartitions(*key).mapInPandas(
+    # A stated number of tasks: the rows are short, so that adaptive execution would merge them into few.
+    tasks = int(words.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found = open_.select(*key, "word", "n").repartition(tasks, *key).sortWithinPartitions(*key).mapInPandas(
         _compose, "word string, n long, near string, near_n long")
     both = found.unionByName(found.select(F.col("near").alias("word"), F.col("near_n").alias("n"), F.col("word").alias("near"),
                                           F.col("n").alias("near_n")))
