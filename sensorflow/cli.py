@@ -47,7 +47,7 @@ def available_queries() -> dict:
 def _enrich(spark, args) -> int:
     """Run or retry the incremental enrichment on stored tables, or on landed files and a relational registry."""
     from sensorflow.plans.jobs import Delivery, RunLog, retry_failed_run, run_incremental_enrich
-    from sensorflow.sources.files import csv_scan_since, read_table
+    from sensorflow.sources.files import landed_since, read_table
     from sensorflow.sources.jdbc import jdbc_scan
 
     jdbc = None
@@ -55,7 +55,7 @@ def _enrich(spark, args) -> int:
         with open(args.jdbc) as options:
             jdbc = json.load(options)
     log = RunLog(spark, args.run_log)
-    raw = (csv_scan_since(spark, args.landing, log.cursor("readings_enrich")) if args.landing
+    raw = (landed_since(spark, args.landing, log.cursor("readings_enrich")) if args.landing
            else read_table(spark, args.data, "readings"))
     sensors = (jdbc_scan(spark, jdbc, args.registry_table) if args.registry_table
                else read_table(spark, args.data, "sensors"))

@@ -117,6 +117,29 @@ def json_variant(text: Column | str) -> Column:
     return F.get(whole, F.lit(0))
 
 
+def json_kind(v: Column) -> Column:
+    """The kind of a JSON value held as a variant: object, array, string, number, boolean or null."""
+    # The one-element array lets every branch read the description worked out once.
+    kinds = F.transform(F.array(F.schema_of_variant(v)), lambda described: (
+        F.when(described.startswith("OBJECT"), "object").when(described.startswith("ARRAY"), "array")
+        .when(described == "STRING", "string").when(described == "BOOLEAN", "boolean")
+        .when(described == "VOID", "null").otherwise("number")))
+    return F.get(kinds, F.lit(0))
+
+
+def schema_paths(kind: T.DataType, path: str = "") -> list[str]:
+    """The paths of all values that a schema declares, with ``[]`` for the elements of an array."""
+    if isinstance(kind, T.ArrayType):
+        return [path + "[]", *schema_paths(kind.elementType, path + "[]")]
+    if not isinstance(kind, T.StructType):
+        return []
+    paths = []
+    for field in kind.fields:
+        below = f"{path}.{field.name}" if path else field.name
+        paths += [below, *schema_paths(field.dataType, below)]
+    return paths
+
+
 def _opens_object(text: Column | str) -> Column:
     # Valid JSON whose first non-blank character is '{' is an object; this avoids describing the
     # parsed value's whole schema just to learn its kind.

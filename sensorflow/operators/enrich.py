@@ -9,13 +9,14 @@ rule. Nothing about the registry's size is assumed.
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sensorflow.functions.columns import LANDED_STAMP_FORMAT, filename_timestamp, parse_temperature, parse_timestamp
 
+REPAIR_JOB = "readings_repair"
 ENRICHED_COLUMNS = ["name", "city", "temperature", "device_id", "status", "created_at"]
 ENRICHED_DDL = ("name STRING, city STRING, temperature FLOAT, device_id STRING, status STRING, "
                 "created_at TIMESTAMP")
@@ -104,6 +105,47 @@ def stage_counts(raw: DataFrame, sensors: DataFrame, since, until) -> DataFrame:
     return reading_rows.unionByName(sensor_rows)
 
 
+def _committed(runs: DataFrame, *jobs: str) -> DataFrame:
+    return runs.where(F.col("job").isin(*jobs) & (F.lower(F.trim(F.col("status"))) == "committed"))
+
+
+def _window_hours(runs: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
+    """A row for each hour between ``lo`` and ``hi`` that a run's window touches, as ``_hour``."""
+    first = F.greatest(F.date_trunc("hour", "window_start"), F.date_trunc("hour", F.lit(lo)))
+    last = F.least(F.date_trunc("hour", F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")), F.date_trunc("hour", F.lit(hi)))
+    return runs.where(first <= last).select("run_id", "window_start", "window_end", "started_at", F.explode(
+        F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("_hour"))
+
+
+def missed_readings(raw: DataFrame, sensors: DataFrame, runs: DataFrame, as_of: datetime,
+                    job: str = "readings_enrich", repair_job: str = REPAIR_JOB) -> DataFrame:
+    """Enriched readings that committed runs of ``job`` passed over and no committed repair delivered.
+
+    A run delivers a reading with a sensor's status if the reading was created in its window and, when the
+    run started, the file had landed (stamped within or after the window) and the sensor was registered.
+    What no run delivered is missed, up to the end of the last window: later readings are the next run's.
+    Files that land and sensors registered after ``as_of``, the start of the repair, are left to the next one.
+    Every reading and sensor with equal device ids count as one pair, so repeats are kept.
+    """
+    end = _committed(runs, job).agg(F.max("window_end")).first()[0]
+    typed = raw.select(
+        "name", "city", parse_temperature("temperature").alias("temperature"), "device_id",
+        parse_timestamp("created_at").alias("created_at"), filename_timestamp("source_file").alias("_landed"))
+    due = typed.where((F.col("_landed") <= F.lit(as_of)) & (F.col("created_at") < F.lit(end).cast("timestamp")))
+    known = sensors.where(F.col("created_at").isNull() | (F.col("created_at") <= F.lit(as_of)))
+    pairs = due.join(known.select("device_id", "status", F.col("created_at").alias("_registered")), "device_id")
+    first = due.agg(F.min("created_at")).first()[0]
+    if first is None:
+        return project_enriched(pairs)
+    hours = _window_hours(_committed(runs, job, repair_job), first, end)
+    delivered = (
+        (F.date_trunc("hour", "created_at") == F.col("_hour"))
+        & (F.col("created_at") >= F.col("window_start")) & (F.col("created_at") < F.col("window_end"))
+        & (F.col("_landed") >= F.date_trunc("second", "window_start")) & (F.col("_landed") <= F.col("started_at"))
+        & (F.col("_registered").isNull() | (F.col("_registered") <= F.col("started_at"))))
+    return project_enriched(pairs.join(hours, delivered, "left_anti"))
+
+
 def cursor_missed_rows(raw: DataFrame, runs: DataFrame, job: str = "readings_enrich") -> DataFrame:
     """Per committed run of ``job``: readings created inside its window that the run could not
     select because their file was not there yet (stamped after the run started) or was stamped
@@ -125,14 +167,7 @@ def cursor_missed_rows(raw: DataFrame, runs: DataFrame, job: str = "readings_enr
         return r.sparkSession.createDataFrame(
             [], "run_id BIGINT, window_start TIMESTAMP, window_end TIMESTAMP, n_missed_rows BIGINT, "
                 "n_missed_files BIGINT")
-    lo = F.date_trunc("hour", F.lit(span["lo"]))
-    hi = F.date_trunc("hour", F.lit(span["hi"]))
-    committed_runs = runs.where((F.col("job") == job) & (F.lower(F.trim(F.col("status"))) == "committed"))
-    first = F.greatest(F.date_trunc("hour", "window_start"), lo)
-    last = F.least(F.date_trunc("hour", F.col("window_end") - F.expr("INTERVAL 1 MICROSECOND")), hi)
-    hours = (committed_runs.where(first <= last)
-             .select("run_id", "window_start", "window_end", "started_at",
-                     F.explode(F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("_hour")))
+    hours = _window_hours(_committed(runs, job), span["lo"], span["hi"])
     joined = r.withColumn("_hour", F.date_trunc("hour", "t")).join(hours, "_hour")
     selectable = (F.col("stamp") >= F.date_trunc("second", "window_start")) & (F.col("stamp") <= F.col("started_at"))
     missed = joined.where((F.col("t") >= F.col("window_start")) & (F.col("t") < F.col("window_end")) & ~selectable)

@@ -13,15 +13,18 @@ from sensorflow.functions.columns import parse_timestamp, seconds_between
 from sensorflow.operators import sequences
 from sensorflow.functions.payloads import (
     OBSERVATION_FIELDS,
+    OBSERVATION_SCHEMA,
     decode_value,
     has_key,
     has_non_null_key,
     ingest_time_text,
     is_json_object,
+    json_kind,
     json_variant,
     message_outcome,
     observation_record,
     parse_record,
+    schema_paths,
     stamp_ingest_time,
 )
 
@@ -125,6 +128,49 @@ def offset_audit(messages: DataFrame) -> DataFrame:
                       missing.alias("n_missing"), "n_null_values", "n_empty_values")
 
 
+def json_fields(v: F.Column, text: F.Column) -> F.Column:
+    """Every value inside a JSON object, as distinct texts ``kind:path``, at any depth.
+
+    ``v`` is the object as a variant, ``text`` its text. One step lists the children of all containers of
+    the step before. The nesting can't be deeper than the text has opening brackets, which bounds the steps;
+    those below the deepest value have nothing to do.
+    """
+    def child(path: F.Column, value: F.Column) -> F.Column:
+        return F.struct(path.alias("path"), json_kind(value).alias("kind"), value.alias("value"))
+
+    def children(parent: F.Column) -> F.Column:
+        path, value = parent["path"], parent["value"]
+        fields = F.transform(F.map_entries(F.try_variant_get(value, "$", "map<string,variant>")), lambda field: child(
+            F.concat(path, F.when(path != "", ".").otherwise(""), field["key"]), field["value"]))
+        items = F.transform(F.try_variant_get(value, "$", "array<variant>"), lambda item: child(F.concat(path, F.lit("[]")), item))
+        return F.coalesce(F.when(parent["kind"] == "object", fields).otherwise(items), none)
+
+    def step(state: F.Column, _: F.Column) -> F.Column:
+        below = F.flatten(F.transform(state["open"], children))
+        found = F.transform(below, lambda c: F.concat(c["kind"], F.lit(":"), c["path"]))
+        return F.struct(F.array_distinct(F.concat(state["found"], found)).alias("found"),
+                        F.filter(below, lambda c: c["kind"].isin("object", "array")).alias("open"))
+
+    none = F.array().cast("array<struct<path:string,kind:string,value:variant>>")
+    start = F.struct(F.array().cast("array<string>").alias("found"), F.array(F.struct(
+        F.lit("").alias("path"), F.lit("object").alias("kind"), v.alias("value"))).alias("open"))
+    brackets = F.length(text) - F.length(F.translate(text, "{[", ""))
+    return F.reduce(F.sequence(F.lit(1), F.greatest(brackets, F.lit(1))), start, step)["found"]
+
+
+def field_inventory(messages: DataFrame) -> DataFrame:
+    """Every path and kind of value in messages that hold one JSON object, with the number of messages and
+    the first and last log time. Each message names a field once, so counting needs no second grouping."""
+    staged = messages.select("timestamp", decode_value("value").alias("_text")).withColumn("_v", json_variant("_text"))
+    fields = staged.where(is_json_object("_text", F.col("_v"))).select(
+        "timestamp", F.explode(json_fields(F.col("_v"), F.col("_text"))).alias("_field"))
+    counted = fields.groupBy("_field").agg(F.count(F.lit(1)).alias("n_messages"), F.min("timestamp").alias("first_seen"),
+                                           F.max("timestamp").alias("last_seen"))
+    path = F.expr("substring(_field, instr(_field, ':') + 1)")
+    return counted.select(path.alias("path"), F.substring_index("_field", ":", 1).alias("kind"), "n_messages", "first_seen",
+                          "last_seen", path.isin(schema_paths(OBSERVATION_SCHEMA)).alias("in_schema"))
+
+
 def with_ingest_date(obs: DataFrame) -> DataFrame:
     """Add ``ingest_date``, the date part of the parsed ingest time, for partitioned storage."""
     return obs.withColumn("ingest_date", F.to_date(parse_timestamp("ingest_time", allow_space=False)))

@@ -93,8 +93,12 @@ def merge_daily_partials(current: DataFrame, increment: DataFrame) -> DataFrame:
     untouched days pass through unchanged. ``avg_temp`` is recomputed as sum_temp / n.
     """
     cols = ["city_key", "day", "n", "sum_temp", "min_temp", "max_temp"]
-    merged = (current.select(*cols).unionByName(increment.select(*cols))
-              .groupBy("city_key", "day")
+    return combine_daily_partials(current.select(*cols).unionByName(increment.select(*cols)))
+
+
+def combine_daily_partials(partials: DataFrame) -> DataFrame:
+    """One row per city and day from any number of partial statistics of it."""
+    merged = (partials.groupBy("city_key", "day")
               .agg(F.sum("n").alias("n"), F.sum("sum_temp").alias("sum_temp"),
                    F.min("min_temp").alias("min_temp"), F.max("max_temp").alias("max_temp")))
     return merged.withColumn("avg_temp", F.col("sum_temp") / F.col("n"))
@@ -108,6 +112,23 @@ def device_hourly_rollup(raw: DataFrame) -> DataFrame:
                  F.avg(F.col("v").cast("double")).alias("avg_temp")))
 
 
+def profile_drift(raw: DataFrame, as_of: str, days: int = 7) -> DataFrame:
+    """Distance between each device's hourly temperature profiles of the last two periods of ``days`` days.
+
+    A profile is the mean temperature for each hour of the day. ``drift`` is the root of the mean squared
+    difference over the ``n_hours`` hours that both periods have, null without any. Hours are averaged
+    before devices are brought together, so a device has at most 24 rows by then.
+    """
+    end = F.lit(as_of).cast("timestamp")
+    turn = end - F.expr(f"INTERVAL {days} DAYS")
+    valid = valid_readings(raw, need_device=True).where((F.col("t") >= turn - F.expr(f"INTERVAL {days} DAYS")) & (F.col("t") < end))
+    value = F.col("v").cast("double")
+    profiles = valid.groupBy("device_id", F.hour("t").alias("hour")).agg(
+        (F.avg(F.when(F.col("t") >= turn, value)) - F.avg(F.when(F.col("t") < turn, value))).alias("change"))
+    return profiles.groupBy("device_id").agg(F.count("change").cast("int").alias("n_hours"),
+                                             F.sqrt(F.avg(F.col("change") * F.col("change"))).alias("drift"))
+
+
 def city_status_rollup(raw: DataFrame, sensors: DataFrame) -> DataFrame:
     """Enriched reading counts and mean temperature by city and status, with subtotals."""
     value = F.when(is_finite("v"), F.col("v").cast("double"))

@@ -15,9 +15,10 @@ from sensorflow.functions.columns import filename_stamp_text, filename_timestamp
 from sensorflow.operators import generate as GEN
 from sensorflow.operators import models as M
 from sensorflow.operators import observations as O
-from sensorflow.operators.enrich import cursor_missed_rows, enriched_readings
-from sensorflow.plans.jobs import cursors, latest_failed_run
+from sensorflow.operators.enrich import ENRICHED_COLUMNS, cursor_missed_rows, enriched_readings
+from sensorflow.plans.jobs import Delivery, RunLog, cursors, deliver_missed, latest_failed_run
 from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
+from sensorflow.session import scratch_dir
 from sensorflow.sources.files import read_table
 
 ENRICH_JOB = "readings_enrich"
@@ -171,6 +172,35 @@ def cursor_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursor_missed_rows(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "etl_runs"))
 
 
+def _scratch_delivery(spark: SparkSession, data_dir: str, purpose: str) -> tuple[RunLog, Delivery]:
+    """A run log with the stored runs, and an empty catalog table and export, in a new shared folder."""
+    work = scratch_dir(spark, purpose)
+    table = work.rsplit("/", 1)[1].replace("-", "_")
+    return (RunLog(spark, f"{work}/runs", seed=read_table(spark, data_dir, "etl_runs")),
+            Delivery(f"{work}/staging", catalog_table=table, catalog_location=f"{work}/table", export_path=f"{work}/export"))
+
+
+def deliver_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver what committed enrichment runs passed over to a new catalog table and export, repeat the
+    repair, which adds nothing, and return what the table holds."""
+    log, delivery = _scratch_delivery(spark, data_dir, "missed")
+    for _ in range(2):
+        deliver_missed(spark, read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"), log, delivery)
+    return spark.table(delivery.catalog_table).select(*ENRICHED_COLUMNS)
+
+
+DELIVER_MISSED_READINGS_SQL = f"""
+WITH runs AS (SELECT CAST(window_start AS TIMESTAMP) AS s, CAST(window_end AS TIMESTAMP) AS u, CAST(started_at AS TIMESTAMP) AS st
+              FROM etl_runs WHERE job = 'readings_enrich' AND lower(trim(status)) = 'committed'),
+     r AS (SELECT *, {SQL_STAMP} AS stamp FROM {SQL_TYPED} x)
+SELECT r.name, r.city, r.v AS temperature, r.device_id, g.status, r.t AS created_at
+FROM r JOIN sensors g ON r.device_id = g.device_id
+WHERE r.stamp IS NOT NULL AND r.t < (SELECT max(u) FROM runs) AND NOT EXISTS (
+    SELECT 1 FROM runs WHERE r.t >= runs.s AND r.t < runs.u AND r.stamp >= date_trunc('second', runs.s) AND r.stamp <= runs.st
+    AND (g.created_at IS NULL OR CAST(g.created_at AS TIMESTAMP) <= runs.st))
+"""
+
+
 CURSOR_MISSED_READINGS_SQL = f"""
 WITH runs AS (SELECT run_id, CAST(window_start AS TIMESTAMP) AS s, CAST(window_end AS TIMESTAMP) AS u,
                      CAST(started_at AS TIMESTAMP) AS st

@@ -12,14 +12,15 @@ from __future__ import annotations
 
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
+from datetime import date, datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from sensorflow.functions.columns import DEFAULT_CURSOR
-from sensorflow.operators.enrich import ENRICHED_COLUMNS, ENRICHED_DDL, enriched_readings
-from sensorflow.sinks.catalog import ensure_table, replace_range, table_append
+from sensorflow.operators.enrich import ENRICHED_COLUMNS, ENRICHED_DDL, REPAIR_JOB, enriched_readings, missed_readings
+from sensorflow.session import path_exists
+from sensorflow.sinks.catalog import PARTITION_COLUMN, ensure_table, replace_range, table_append
 from sensorflow.sinks.files import csv_export
 from sensorflow.sinks.jdbc import ensure_jdbc_table, jdbc_append, jdbc_delete_range
 
@@ -73,10 +74,7 @@ class RunLog:
             seed.select(*[c.split()[0] for c in RUN_LOG_SCHEMA.split(", ")]).write.mode("append").parquet(path)
 
     def _exists(self) -> bool:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(self.path)
-        return p.getFileSystem(conf).exists(p)
+        return path_exists(self.spark, self.path)
 
     def read(self) -> DataFrame:
         if not self._exists():
@@ -219,3 +217,58 @@ def backfill(spark: SparkSession, raw: DataFrame, sensors: DataFrame, d: Deliver
     if d.export_path:
         csv_export(spark.table(d.catalog_table), d.export_path)
     return n
+
+
+# Earlier than every reading: a repair takes in all that runs before it passed over. Python reads no times of year 1 back.
+ALL_TIME = datetime(2, 1, 1)
+
+
+def _rows_by_day(rows: DataFrame) -> dict[date, int]:
+    """Number of rows for each day of their creation."""
+    return {row.day: row["count"] for row in rows.groupBy(F.to_date("created_at").alias("day")).count().collect()}
+
+
+def deliver_missed(spark: SparkSession, raw: DataFrame, sensors: DataFrame, log: RunLog, d: Delivery,
+                   job: str = "readings_enrich") -> int:
+    """Append the enriched readings that committed runs passed over, because their file landed or their
+    sensor was registered only after the run, and return their number.
+
+    The repair is logged as a run over all time up to the last committed window, so the next repair finds
+    nothing of it. A repair that was killed is finished first: it staged its rows, and how many rows each
+    day of the catalog table held, before it appended anything. Days that have grown since by their staged
+    rows are done, unchanged ones are appended, and any other count stops the job for a backfill.
+    """
+    left = _open_runs(log.read(), REPAIR_JOB, UNCOMMITTED).orderBy(F.col("run_id").desc()).first()
+    if left:
+        run_id, end = left["run_id"], left["window_end"]
+        started = log.read().where((F.col("run_id") == run_id) & (F.col("job") == REPAIR_JOB)).agg(F.min("started_at")).first()[0]
+    else:
+        run_id, end, started = log.next_run_id(), log.cursor(job), now_utc()
+        log.record(run_id, REPAIR_JOB, ALL_TIME, end, "running", None, started, None)
+    ensure_targets(spark, d)
+    folder = f"{d.staging_root.rstrip('/')}/repair-{run_id}"
+    if not path_exists(spark, f"{folder}/rows/_SUCCESS"):
+        missed_readings(raw, sensors, log.read(), started, job).write.mode("overwrite").parquet(f"{folder}/rows")
+    staged = spark.read.parquet(f"{folder}/rows")
+    missed = _rows_by_day(staged)
+    held = spark.table(d.catalog_table).where(F.col(PARTITION_COLUMN).isin(list(missed)) & (F.col("created_at") < F.lit(end)))
+    has = _rows_by_day(held)
+    if not path_exists(spark, f"{folder}/before/_SUCCESS"):
+        spark.createDataFrame(list(has.items()), "day date, n long").write.mode("overwrite").parquet(f"{folder}/before")
+    had = {row.day: row.n for row in spark.read.parquet(f"{folder}/before").collect()}
+    grown = {day: has.get(day, 0) - had.get(day, 0) for day in missed}
+    if any(grown[day] not in (0, n) for day, n in missed.items()):
+        raise RuntimeError(f"repair {run_id} was cut off within a day, or another job wrote to it: backfill up to {end}")
+    todo = [day for day in missed if grown[day] == 0]
+    if todo:
+        table_append(staged.where(F.to_date("created_at").isin(todo)), d.catalog_table)
+    if missed and d.jdbc_options and d.jdbc_table:
+        if left:
+            jdbc_delete_range(spark, d.jdbc_options, d.jdbc_table, ALL_TIME, end)
+            staged = spark.table(d.catalog_table).where(F.col("created_at") < F.lit(end)).select(*ENRICHED_COLUMNS)
+        jdbc_append(staged, d.jdbc_options, d.jdbc_table)
+    if missed and d.export_path:
+        csv_export(spark.table(d.catalog_table), d.export_path)
+    n = sum(missed.values())
+    log.record(run_id, REPAIR_JOB, ALL_TIME, end, "committed", n, started, now_utc())
+    return n

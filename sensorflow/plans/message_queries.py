@@ -78,3 +78,8 @@ def unpublished_observations(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per site, periods over two hours with no observation, to spot sites that went quiet."""
     return O.site_gaps(_messages(spark, data_dir), 7200)
+
+
+def observation_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every field that occurs in the messages, with its kinds, how often, and whether the ingest schema has it."""
+    return O.field_inventory(_messages(spark, data_dir))

@@ -471,3 +471,18 @@ SELECT city_key, CAST(t AS DATE) AS day, count(*) AS n_readings,
            AS registered_share
 FROM {SQL_TYPED} r WHERE t IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2
 """
+
+
+def device_daily_profile_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each device's hourly temperature profile moved from one week to the next."""
+    return R.profile_drift(_readings(spark, data_dir), AS_OF)
+
+
+DEVICE_DAILY_PROFILE_DRIFT_SQL = f"""
+WITH p AS (SELECT device_id, hour(t) AS h,
+                  avg(CAST(v AS DOUBLE)) FILTER (WHERE t >= TIMESTAMP '{AS_OF}' - INTERVAL 7 DAY) AS now,
+                  avg(CAST(v AS DOUBLE)) FILTER (WHERE t < TIMESTAMP '{AS_OF}' - INTERVAL 7 DAY) AS before
+           FROM {SQL_VALID} WHERE device_id IS NOT NULL AND t >= TIMESTAMP '{AS_OF}' - INTERVAL 14 DAY AND t < TIMESTAMP '{AS_OF}'
+           GROUP BY 1, 2)
+SELECT device_id, CAST(count(now - before) AS INTEGER) AS n_hours, sqrt(avg((now - before) ** 2)) AS drift FROM p GROUP BY 1
+"""

@@ -21,13 +21,13 @@ from sensorflow.plans.jobs import RunLog, committed, now_utc
 from sensorflow.session import scratch_dir
 from sensorflow.sinks.files import csv_landing, write_partitioned_parquet
 
-LANDED_COLUMNS = ["name", "city", "temperature", "device_id", "created_at"]
+
+def format_stamp(at: datetime) -> str:
+    """A time as digits that can stand in a folder's name."""
+    return f"{at:%Y%m%d%H%M%S%f}"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+LANDED_COLUMNS = ["name", "city", "temperature", "device_id", "created_at"]
 
 
 def split_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> dict[str, int]:
@@ -117,9 +117,10 @@ def merge_daily_run(spark: SparkSession, raw: DataFrame, table_path: str, log: R
                     end: datetime, job: str = "daily_city_temperature") -> bool:
     """Merge the valid readings of [start, end) into the daily city table, partitioned by day.
 
-    Touched days are rewritten (counts and sums add, extremes combine), new days inserted, other
-    days untouched. A window already committed for this job is skipped, so no run is merged
-    twice. Returns whether the run merged.
+    The window's own statistics are stored first, next to the table in ``<table_path>_windows``, one folder
+    for each day and window; a window that is run again replaces its own. Every touched day of the table is
+    then built from the statistics of all its windows, so a run that died at any point can be repeated. Other
+    days stay, and a window already committed for this job is skipped. Returns whether the run merged.
     """
     runs = log.read()
     done = runs.where((F.col("job") == job) & committed() & (F.col("window_start") == F.lit(start))
@@ -130,22 +131,15 @@ def merge_daily_run(spark: SparkSession, raw: DataFrame, table_path: str, log: R
     log.record(run_id, job, start, end, "running", None, started, None)
     typed = R.with_types(raw)
     window = typed.where((F.col("t") >= F.lit(start)) & (F.col("t") < F.lit(end))).select(*R.RAW_COLUMNS)
-    increment = R.daily_city_partials(window)
-    staged_inc = scratch_dir(spark, "daily-increment")
-    increment.write.mode("errorifexists").parquet(staged_inc)
-    increment = spark.read.parquet(staged_inc)
-    cols = ["city_key", "day", "n", "sum_temp", "min_temp", "max_temp"]
-    if _exists(spark, table_path):
-        touched = increment.select("day").distinct()
-        current = spark.read.parquet(table_path).join(touched, "day", "left_semi").select(*cols)
-        merged = R.merge_daily_partials(current, increment)
-    else:
-        merged = increment.withColumn("avg_temp", F.col("sum_temp") / F.col("n"))
-    staged = scratch_dir(spark, "daily-merged")
-    merged.select(*cols, "avg_temp").write.mode("errorifexists").parquet(staged)
-    n = spark.read.parquet(staged).count()
+    name = f"{format_stamp(start)}-{format_stamp(end)}"
+    staged = scratch_dir(spark, "daily-window")
+    R.daily_city_partials(window).withColumn("run_window", F.lit(name)).write.mode("errorifexists").parquet(staged)
+    own, windows = spark.read.parquet(staged), f"{table_path.rstrip('/')}_windows"
+    n = own.count()
     if n:
-        write_partitioned_parquet(spark.read.parquet(staged), table_path, "day")
+        write_partitioned_parquet(own, windows, ["day", "run_window"])
+        touched = spark.read.schema(own.schema).parquet(windows).join(own.select("day").distinct(), "day", "left_semi")
+        write_partitioned_parquet(R.combine_daily_partials(touched), table_path, "day")
     log.record(run_id, job, start, end, "committed", n, started, now_utc())
     return True
 

@@ -44,8 +44,8 @@ def csv_landing(df: DataFrame, path: str, ts_col: str | None = None, stamp_col:
      .csv(path))
 
 
-def write_partitioned_parquet(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
-    """Write Parquet partitioned by ``partition_col``; overwriting replaces only the partitions
+def write_partitioned_parquet(df: DataFrame, path: str, partition_col: str | list[str], mode: str = "overwrite") -> None:
+    """Write Parquet partitioned by one column or several; overwriting replaces only the partitions
     present in ``df`` (dynamic partition overwrite)."""
     with session_setting(df.sparkSession, "spark.sql.sources.partitionOverwriteMode", "dynamic"):
         (df.write.mode(mode).option("partitionOverwriteMode", "dynamic")

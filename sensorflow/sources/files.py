@@ -7,12 +7,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.columns import filename_timestamp, truncate_to_second
-from sensorflow.session import table_path, use_required_settings
+from sensorflow.functions.columns import filename_stamp_text, filename_timestamp, truncate_to_second
+from sensorflow.session import glob_paths, path_exists, table_path, use_required_settings
 
 # Landed readings are text until typed; the header names the columns.
 # Quotes inside a quoted field are doubled, as standard CSV writers do.
 CSV_ESCAPE = '"'
+BATCH_FOLDERS = "batch_ts=*"
 READINGS_RAW_SCHEMA = ("name STRING, city STRING, temperature STRING, device_id STRING, "
                        "created_at STRING")
 
@@ -79,12 +80,14 @@ def csv_scan_since(spark: SparkSession, landing_dir: str, since: datetime | str,
 
 
 def landing_scan_since(spark: SparkSession, landing_dir: str, since: datetime | str,
-                       schema: str = READINGS_RAW_SCHEMA, null_value: str | None = "\\N") -> DataFrame:
+                       schema: str = READINGS_RAW_SCHEMA, null_value: str | None = "\\N",
+                       batches: str | None = None) -> DataFrame:
     """Read a landing laid out as one folder per batch second (``batch_ts=yyyyMMdd_HHmmss``),
     keeping only batches at or after ``since`` cut to the second.
 
     The stamp sorts as text, so the condition is a partition filter: folders before ``since`` are
-    never read. ``null_value`` is the NULL token ``sinks.csv_landing`` writes.
+    never read. ``null_value`` is the NULL token ``sinks.csv_landing`` writes. ``batches`` is a pattern of the
+    batch folders, for a landing that also holds other files.
     """
     use_required_settings(spark)
     stamp = F.date_format(F.date_trunc("second", F.lit(since).cast("timestamp")), "yyyyMMdd_HHmmss")
@@ -93,5 +96,18 @@ def landing_scan_since(spark: SparkSession, landing_dir: str, since: datetime |
               .option("escape", CSV_ESCAPE))
     if null_value is not None:
         reader = reader.option("nullValue", null_value)
-    df = reader.csv(landing_dir).where(F.col("batch_ts") >= stamp)
+    df = reader.option("basePath", landing_dir).csv(batches or landing_dir).where(F.col("batch_ts") >= stamp)
     return df.select("*", F.col("_metadata.file_path").alias("source_file"))
+
+
+def landed_since(spark: SparkSession, landing_dir: str, since: datetime | str,
+                 schema: str = READINGS_RAW_SCHEMA) -> DataFrame:
+    """Read a landing that holds files named by their stamp, folders named by it, or both.
+
+    ``batch_ts`` has the stamp of every row, whichever of the two it came from.
+    """
+    named = csv_scan_since(spark, landing_dir, since, schema).withColumn("batch_ts", filename_stamp_text("source_file"))
+    batches = f"{landing_dir.rstrip('/')}/{BATCH_FOLDERS}"
+    if not path_exists(spark, landing_dir) or not glob_paths(spark, batches):
+        return named
+    return named.unionByName(landing_scan_since(spark, landing_dir, since, schema, batches=batches))

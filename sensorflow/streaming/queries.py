@@ -9,15 +9,18 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from sensorflow.functions.payloads import OBSERVATION_SCHEMA
 from sensorflow.operators.observations import preview_columns
 from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
 from sensorflow.session import scratch_dir, use_required_settings
+from sensorflow.sinks.compaction import merge_small_files, read_merged
 from sensorflow.sources.files import read_table, stream_table
 from sensorflow.sources.kafka import MESSAGE_SCHEMA, message_file_stream
 from sensorflow.streaming import observations as SO
 from sensorflow.streaming import readings as SR
 from sensorflow.streaming.sinks import latest_per_key, run_until_done, start_file_sink
 
+SMALL_FILES = 24
 READINGS_STREAM_SCHEMA = ("name STRING, city STRING, temperature STRING, device_id STRING, "
                           "created_at STRING, source_file STRING")
 
@@ -38,6 +41,22 @@ def stream_observations_to_parquet(spark: SparkSession, data_dir: str) -> DataFr
     return spark.read.parquet(f"{work}/out")
 
 
+def compact_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the message log through the observation stream in many small files, merge them, let the
+    stream go on, and return all rows of the store."""
+    work = scratch_dir(spark, "compaction")
+    store = (spark, f"{work}/out", f"{work}/merged", OBSERVATION_SCHEMA)
+
+    def ingest() -> None:
+        small = SO.observations(_messages(spark, data_dir)).repartition(SMALL_FILES)
+        run_until_done(start_file_sink(small, f"{work}/out", f"{work}/ckpt", available_now=True))
+
+    ingest()
+    merge_small_files(*store)
+    ingest()
+    return read_merged(*store)
+
+
 def stream_preview_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preview columns of every streamed observation (what the console preview prints)."""
     work = scratch_dir(spark, "preview")

@@ -9,6 +9,8 @@ import uuid
 import pytest
 
 from sensorflow.cli import main
+from sensorflow.sinks.files import csv_landing
+from sensorflow.sources.files import READINGS_RAW_SCHEMA, landed_since
 
 RUN = ["enrich", "--run-log", "log", "--staging", "s", "--table", "t", "--until", "2026-03-02"]
 
@@ -34,3 +36,10 @@ def test_enrich_from_landed_files(spark, workdir):
     for _ in range(2):
         assert main(args) == 0
         assert [(r.name, r.status) for r in spark.table(table).collect()] == [('Ann "A", B', "active")]
+    # Batches landed in folders are delivered too, beside files named by their stamp or alone.
+    batch = [("Bo", "Norvale", "22", "dev-a", "2026-03-02T10:00:00", "20260302_100001")]
+    csv_landing(spark.createDataFrame(batch, READINGS_RAW_SCHEMA + ", batch_ts string"), f"{workdir}/landing")
+    assert main([*args[:-1], "2026-03-03T00:00:00"]) == 0
+    assert sorted(r.name for r in spark.table(table).collect()) == ['Ann "A", B', "Bo"]
+    csv_landing(spark.createDataFrame(batch, READINGS_RAW_SCHEMA + ", batch_ts string"), f"{workdir}/batches")
+    assert [r.name for r in landed_since(spark, f"{workdir}/batches", "2026-03-02").collect()] == ["Bo"]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sensorflow import cli
 from sensorflow.operators.enrich import ENRICHED_COLUMNS, enriched_readings
+from sensorflow.plans import jobs
 from sensorflow.plans.jobs import Delivery, RunLog, backfill, retry_failed_run, run_incremental_enrich
 from sensorflow.sinks.files import csv_landing
 from sensorflow.sources.files import csv_scan, landing_scan_since
@@ -229,3 +230,35 @@ def test_scan_of_a_window_skips_older_days(spark, small_dir):
     plan = enriched_readings(raw, sensors, "2026-03-15 00:00:00", "2026-03-22 00:00:00")._jdf.queryExecution().explainString(
         spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("formatted"))
     assert "GreaterThanOrEqual(created_at,2026-03-15)" in plan and "LessThan(created_at,2026-03-23)" in plan
+
+
+@pytest.mark.parametrize("cut", ["before", "after"])
+def test_missed_readings_are_delivered_once(spark, workdir, monkeypatch, cut):
+    # Made-up late file, late sensor and a copy of a delivered row in a late file.
+    raw, sensors = make_inputs(spark)
+    late = spark.createDataFrame([("late", "Norvale", "21", "dev-a", "2026-03-01T00:30:00", landed(600)),
+                                  ("p0", "Norvale", "20.5", "dev-a", "2026-03-01T00:00:00.000000", landed(601))], RAW_DDL)
+    d, log, until = delivery(spark, workdir), RunLog(spark, f"{workdir}/runlog"), T0 + dt.timedelta(hours=2)
+    run_incremental_enrich(spark, raw, sensors, log, d, until=until)
+    started = until + dt.timedelta(minutes=1)
+    moved = log.read().withColumn("started_at", F.lit(started))  # as if the run had not been started today
+    log = RunLog(spark, f"{workdir}/moved", seed=moved)
+    more = sensors.unionByName(spark.createDataFrame([(3, "dev-x", "Norvale", "active", T0 + dt.timedelta(days=1))], SENSOR_DDL))
+    everything = raw.unionByName(late)
+    expected = sorted(tuple(r) for r in enriched_readings(everything, more, "2000-01-01", until, select_files=False).collect())
+    assert len(expected) > len(table_rows(spark, d.catalog_table)) + 2
+
+    def die(*args):
+        if cut == "after":
+            jobs_append(*args)
+        raise KeyboardInterrupt
+    jobs_append = jobs.table_append
+    with monkeypatch.context() as patch:
+        patch.setattr(jobs, "table_append", die)
+        with pytest.raises(KeyboardInterrupt):
+            jobs.deliver_missed(spark, everything, more, log, d)
+    assert jobs.deliver_missed(spark, everything, more, log, d) > 2
+    assert table_rows(spark, d.catalog_table) == expected
+    assert jobs.deliver_missed(spark, everything, more, log, d) == 0
+    assert table_rows(spark, d.catalog_table) == expected
+    assert export_rows(spark, d.export_path) == expected

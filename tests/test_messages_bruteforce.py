@@ -13,7 +13,9 @@ import re
 
 import pytest
 
+from sensorflow.operators.observations import field_inventory
 from sensorflow.plans import message_queries as M
+from sensorflow.session import use_required_settings
 from sensorflow.streaming import queries as S
 from tests.helpers import duck
 
@@ -241,3 +243,35 @@ def test_observation_gaps(spark, log):
             if (b - a).total_seconds() > 7200:
                 expected.append((name, a, b, (b - a).total_seconds() / 60))
     same(M.observation_gap_report(spark, data_dir).collect(), expected)
+
+
+def field_kinds(value, path=""):
+    """Distinct (path, kind) pairs of all values inside a parsed JSON value."""
+    children = [(f"{path}.{k}" if path else k, v) for k, v in value.items()] if isinstance(value, dict) else [
+        (path + "[]", v) for v in value] if isinstance(value, list) else []
+    names = {dict: "object", list: "array", str: "string", bool: "boolean", type(None): "null"}
+    return {(p, names.get(type(v), "number")) for p, v in children}.union(*(field_kinds(v, p) for p, v in children))
+
+
+def test_field_inventory(spark, log):
+    data_dir, messages = log
+    seen = collections.defaultdict(list)
+    for value, *_, logged in messages:
+        for field in field_kinds(as_object(value)):
+            seen[field].append(logged)
+    declared = {"coord", "coord.lon", "coord.lat", "main", "main.temp", "main.humidity", "weather", "weather[]", "weather[].id",
+                "weather[].main", "weather[].description", "weather[].icon", "name", "ingest_time"}
+    got = M.observation_field_inventory(spark, data_dir).collect()
+    assert {(r.path, r.kind): tuple(r)[2:] for r in got} == {
+        field: (len(times), min(times), max(times), field[0] in declared) for field, times in seen.items()}
+
+
+def test_field_inventory_of_deep_and_mixed_values(spark):
+    # Made-up values: deep nesting, arrays of mixed kinds, repeated keys and keys that look like paths.
+    texts = ['{"a": [[{"b": [1, "x", null, {"c": true}]}], []], "a.b": 1, "d": {}}', '{"a": 1, "a": {"b": 2}, "": {"": 3}}',
+             "[1]", '{"n": ' + '{"n": ' * 30 + "1.5" + "}" * 31, '{"e": "[[[{{{"}', '{"f": [' + "{\"g\": 1}," * 5000 + "1]}"]
+    stamp = dt.datetime(2026, 3, 1)
+    messages = spark.createDataFrame([(t.encode(), stamp) for t in texts] + [(None, stamp)], "value binary, timestamp timestamp")
+    use_required_settings(spark)
+    expected = collections.Counter(f for t in texts if isinstance(json.loads(t), dict) for f in field_kinds(json.loads(t)))
+    assert {(r.path, r.kind): r.n_messages for r in field_inventory(messages).collect()} == expected

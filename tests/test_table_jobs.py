@@ -115,6 +115,24 @@ def test_daily_merge_runs_equal_one_computation_and_skip_reruns(spark, small_dir
         assert g[k][:3] == e[k][:3] and g[k][3] == pytest.approx(e[k][3], rel=1e-12)
 
 
+@pytest.mark.parametrize("step", ["windows", "log"])
+def test_daily_merge_that_died_can_be_repeated(spark, small_dir, workdir, monkeypatch, step):
+    raw, log, table = read_table(spark, small_dir, "readings"), RunLog(spark, f"{workdir}/runs"), f"{workdir}/daily"
+    a, m, b = dt.datetime(2000, 1, 1), dt.datetime(2026, 3, 15, 12), dt.datetime(2100, 1, 1)
+    J.merge_daily_run(spark, raw, table, log, a, m)
+
+    def die(*args):
+        if step == "windows" or "committed" in args:
+            raise KeyboardInterrupt
+    with monkeypatch.context() as patch:
+        patch.setattr(*((R, "combine_daily_partials") if step == "windows" else (log, "record")), die)
+        with pytest.raises(KeyboardInterrupt):
+            J.merge_daily_run(spark, raw, table, log, m, b)
+    assert J.merge_daily_run(spark, raw, table, log, m, b)
+    counts = {(r.city_key, r.day): r.n for r in spark.read.parquet(table).collect()}
+    assert counts == {(r.city_key, r.day): r.n for r in R.daily_city_partials(raw).collect()}
+
+
 def test_observations_by_day_rewrite_replaces_only_that_day(spark, small_dir, workdir):
     messages = read_table(spark, small_dir, "messages")
     path = f"{workdir}/obs"
