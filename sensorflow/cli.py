@@ -11,6 +11,9 @@
         --servers broker:9092 --topic wx.observations --unpublished /data/unpublished
     spark-submit --packages <Kafka connector> -m sensorflow.cli ingest --servers broker:9092 \\
         --topic wx.observations --out /data/observations --checkpoint /data/checkpoints/observations
+    python -m sensorflow.cli cycle --landing /data/landing --offers /data/offers --registry /data/registry \\
+        --state /data/flow --run-log /data/runs --table wx.delivered --until 2026-03-08T00:00:00
+    python -m sensorflow.cli compact --observations /data/observations --merged /data/observations-merged
     python -m sensorflow.cli list
 
 ``--jdbc`` names a JSON file with the connection options (url, driver, user, password), so that no
@@ -44,16 +47,21 @@ def available_queries() -> dict:
     return found
 
 
+def _connection(args) -> dict | None:
+    """Connection options from the file that ``--jdbc`` names."""
+    if not args.jdbc:
+        return None
+    with open(args.jdbc) as options:
+        return json.load(options)
+
+
 def _enrich(spark, args) -> int:
     """Run or retry the incremental enrichment on stored tables, or on landed files and a relational registry."""
     from sensorflow.plans.jobs import Delivery, RunLog, retry_failed_run, run_incremental_enrich
     from sensorflow.sources.files import landed_since, read_table
     from sensorflow.sources.jdbc import jdbc_scan
 
-    jdbc = None
-    if args.jdbc:
-        with open(args.jdbc) as options:
-            jdbc = json.load(options)
+    jdbc = _connection(args)
     log = RunLog(spark, args.run_log)
     raw = (landed_since(spark, args.landing, log.cursor("readings_enrich")) if args.landing
            else read_table(spark, args.data, "readings"))
@@ -66,6 +74,23 @@ def _enrich(spark, args) -> int:
     return run_incremental_enrich(spark, raw, sensors, log, delivery, until=datetime.fromisoformat(args.until))
 
 
+def _cycle(spark, args) -> int:
+    """Register offered devices and deliver every landed reading whose device is known by now."""
+    from sensorflow.plans.jobs import Delivery, RunLog
+    from sensorflow.plans.schedule import run_cycle
+    delivery = Delivery(staging_root=args.state, catalog_table=args.table, catalog_location=args.table_location,
+                        jdbc_options=_connection(args), jdbc_table=args.jdbc_table, export_path=args.export)
+    return run_cycle(spark, args.landing, spark.read.parquet(args.offers), args.registry, args.state,
+                     RunLog(spark, args.run_log), delivery, datetime.fromisoformat(args.until))
+
+
+def _compact(spark, args) -> int:
+    """Merge the small files of a stream's folder."""
+    from sensorflow.functions.payloads import OBSERVATION_SCHEMA
+    from sensorflow.sinks.compaction import merge_small_files
+    return merge_small_files(spark, args.observations, args.merged, OBSERVATION_SCHEMA)
+
+
 def _publish(spark, args) -> None:
     """Stamp raw weather responses and publish them; keep those that cannot be published apart."""
     from sensorflow.plans.table_jobs import route_responses
@@ -95,16 +120,25 @@ def main(argv: list[str] | None = None) -> int:
     e = sub.add_parser("enrich", help="run the incremental enrichment job")
     e.add_argument("--data", help="folder of Parquet tables, for what --landing and --registry-table don't name")
     e.add_argument("--landing", help="folder where readings land as CSV files")
-    e.add_argument("--jdbc", help="JSON file with JDBC connection options")
     e.add_argument("--registry-table", help="relational table of the sensor registry")
-    e.add_argument("--jdbc-table", help="relational table that also receives the enriched rows")
-    e.add_argument("--run-log", required=True)
     e.add_argument("--staging", required=True)
-    e.add_argument("--table", required=True)
-    e.add_argument("--table-location", default=None)
-    e.add_argument("--export", default=None)
-    e.add_argument("--until", required=True, help="end of the run's window, ISO local time (UTC)")
     e.add_argument("--retry", action="store_true", help="redo the latest failed run instead")
+    c = sub.add_parser("cycle", help="run one cycle of the scheduled flow: register devices, enrich and deliver")
+    c.add_argument("--landing", required=True, help="folder where readings land as CSV files")
+    c.add_argument("--offers", required=True, help="Parquet table of offers to the registry")
+    c.add_argument("--registry", required=True, help="folder of the device registry; created when absent")
+    c.add_argument("--state", required=True, help="folder of the flow's ledgers")
+    for delivering in (e, c):
+        delivering.add_argument("--jdbc", help="JSON file with JDBC connection options")
+        delivering.add_argument("--jdbc-table", help="relational table that also receives the enriched rows")
+        delivering.add_argument("--run-log", required=True)
+        delivering.add_argument("--table", required=True)
+        delivering.add_argument("--table-location", default=None)
+        delivering.add_argument("--export", default=None)
+        delivering.add_argument("--until", required=True, help="end of the run's window, ISO local time (UTC)")
+    m = sub.add_parser("compact", help="merge the small files that the ingest stream leaves")
+    m.add_argument("--observations", required=True, help="folder the stream writes to")
+    m.add_argument("--merged", required=True, help="folder of the merged files")
     u = sub.add_parser("publish", help="stamp weather responses and publish them to a topic")
     u.add_argument("--responses", required=True, help="Parquet table of raw responses")
     u.add_argument("--unpublished", required=True, help="folder for responses that cannot be published")
@@ -140,8 +174,10 @@ def main(argv: list[str] | None = None) -> int:
         return 0
 
     spark = build_session(f"sensorflow-{args.command}")
-    if args.command == "enrich":
-        print(f"delivered {_enrich(spark, args)} rows")
+    if args.command in ("enrich", "cycle"):
+        print(f"delivered {(_enrich if args.command == 'enrich' else _cycle)(spark, args)} rows")
+    elif args.command == "compact":
+        print(f"merged {_compact(spark, args)} files")
     else:
         {"publish": _publish, "ingest": _ingest}[args.command](spark, args)
     return 0

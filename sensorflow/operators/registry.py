@@ -16,6 +16,7 @@ from sensorflow.operators import sequences
 from sensorflow.session import checkpoint_root
 
 REGISTRY_COLUMNS = ["id", "device_id", "location", "status", "created_at"]
+REGISTRY_DDL = "id BIGINT, device_id STRING, location STRING, status STRING, created_at TIMESTAMP"
 
 
 def assign_sequential_ids(df: DataFrame, order: list[str], start: F.Column | int, name: str = "id",

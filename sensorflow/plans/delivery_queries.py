@@ -6,7 +6,7 @@ These return the rows a job writes; the jobs that write them to their sinks live
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +18,8 @@ from sensorflow.operators import observations as O
 from sensorflow.operators.enrich import ENRICHED_COLUMNS, cursor_missed_rows, enriched_readings
 from sensorflow.plans.jobs import Delivery, RunLog, cursors, deliver_missed, latest_failed_run
 from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
+from sensorflow.plans.schedule import CYCLE_COLUMN, run_cycle
+from sensorflow.plans.table_jobs import relayout_by_batch
 from sensorflow.session import scratch_dir
 from sensorflow.sources.files import read_table
 
@@ -30,6 +32,7 @@ GENERATE_SEED = 42
 GENERATE_START = datetime(2026, 4, 1)
 SENSOR_CLOCK = datetime(2026, 3, 1)
 ANOMALY_SPLIT = datetime(2026, 3, 22)
+CYCLE_ENDS = [datetime(2026, 3, 8) + timedelta(weeks=week) for week in range(5)]
 
 
 def _cursor(spark: SparkSession, data_dir: str) -> datetime:
@@ -201,6 +204,30 @@ WHERE r.stamp IS NOT NULL AND r.t < (SELECT max(u) FROM runs) AND NOT EXISTS (
 """
 
 
+def scheduled_batch_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Land all readings as CSV files by day, run the weekly cycles over them and the offers to a new registry,
+    and return what the catalog table holds."""
+    work = scratch_dir(spark, "schedule")
+    relayout_by_batch(read_table(spark, data_dir, "readings"), f"{work}/landing", unit="day")
+    log, offers = RunLog(spark, f"{work}/runs"), read_table(spark, data_dir, "registry_offers")
+    delivery = Delivery(f"{work}/staging", catalog_table=work.rsplit("/", 1)[1].replace("-", "_"),
+                        catalog_location=f"{work}/table", export_path=f"{work}/export")
+    for end in CYCLE_ENDS:
+        run_cycle(spark, f"{work}/landing", offers, f"{work}/registry", f"{work}/state", log, delivery, end)
+    return spark.table(delivery.catalog_table).select(*ENRICHED_COLUMNS, CYCLE_COLUMN)
+
+
+SCHEDULED_BATCH_FLOW_SQL = f"""
+WITH devices AS (SELECT device_id, arg_min(coalesce(status, '\0'), (offered_at, offer_id)) AS status, min(offered_at) AS offered_at
+                 FROM registry_offers WHERE device_id IS NOT NULL GROUP BY 1),
+     cycles AS (SELECT unnest([{", ".join(f"TIMESTAMP '{end}'" for end in CYCLE_ENDS)}]) AS cycle_end)
+SELECT r.name, r.city, r.v AS temperature, r.device_id, nullif(d.status, '\0') AS status, r.t AS created_at,
+       (SELECT min(cycle_end) FROM cycles WHERE cycle_end > r.stamp AND cycle_end > CAST(d.offered_at AS TIMESTAMP)) AS cycle_end
+FROM (SELECT *, {SQL_STAMP} AS stamp FROM {SQL_TYPED} x) r JOIN devices d ON r.device_id = d.device_id
+WHERE r.t IS NOT NULL AND r.stamp < TIMESTAMP '{CYCLE_ENDS[-1]}' AND d.offered_at < TIMESTAMP '{CYCLE_ENDS[-1]}'
+"""
+
+
 CURSOR_MISSED_READINGS_SQL = f"""
 WITH runs AS (SELECT run_id, CAST(window_start AS TIMESTAMP) AS s, CAST(window_end AS TIMESTAMP) AS u,
                      CAST(started_at AS TIMESTAMP) AS st

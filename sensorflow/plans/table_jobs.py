@@ -13,7 +13,7 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sensorflow.functions.columns import filename_stamp_text, filename_timestamp, format_timestamp
+from sensorflow.functions.columns import filename_timestamp, format_timestamp
 from sensorflow.operators import observations as O
 from sensorflow.operators import readings as R
 from sensorflow.operators import registry as G
@@ -47,13 +47,14 @@ def split_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> d
     return {"clean": counts.pop(None, 0), "quarantined": sum(counts.values())}
 
 
-def relayout_by_batch(raw: DataFrame, landing_dir: str) -> DataFrame:
+def relayout_by_batch(raw: DataFrame, landing_dir: str, unit: str = "second") -> DataFrame:
     """Land rows of correctly named files as headed CSV, one folder per batch second.
 
+    A larger ``unit``, such as an hour or a day, cuts the folders' stamps to it and gives fewer, larger files.
     Returns the files that were skipped (bad names, impossible stamps) with their row counts.
     """
     landed = raw.where(filename_timestamp("source_file").isNotNull()).select(
-        *LANDED_COLUMNS, filename_stamp_text("source_file").alias("batch_ts"))
+        *LANDED_COLUMNS, format_timestamp(F.date_trunc(unit, filename_timestamp("source_file")), "stamp").alias("batch_ts"))
     csv_landing(landed, landing_dir, mode="overwrite")
     return (raw.where(filename_timestamp("source_file").isNull())
             .groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows")))

@@ -18,11 +18,11 @@ PARTITION_COLUMN = "created_date"
 
 
 def ensure_table(spark: SparkSession, name: str, ddl: str, location: str | None = None,
-                 partition_by: str | None = PARTITION_COLUMN) -> None:
+                 partition_by: str | None = PARTITION_COLUMN, partition_type: str = "DATE") -> None:
     """Create the database and the table if absent; existing data is kept."""
     if "." in name:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {name.split('.')[0]}")
-    cols = ddl + (f", {partition_by} DATE" if partition_by else "")
+    cols = ddl + (f", {partition_by} {partition_type}" if partition_by else "")
     sql = f"CREATE TABLE IF NOT EXISTS {name} ({cols}) USING parquet"
     if partition_by:
         sql += f" PARTITIONED BY ({partition_by})"
