@@ -27,6 +27,7 @@ import inspect
 import json
 import sys
 from datetime import datetime
+from functools import partial
 
 from sensorflow.plans import delivery_queries, message_queries, readings_queries, registry_queries
 from sensorflow.streaming import queries as stream_queries
@@ -95,16 +96,19 @@ def _publish(spark, args) -> None:
     """Stamp raw weather responses and publish them; keep those that cannot be published apart."""
     from sensorflow.plans.table_jobs import route_responses
     from sensorflow.sinks.kafka import kafka_sink
-    route_responses(spark.read.parquet(args.responses), lambda df: kafka_sink(df, args.servers, args.topic),
-                    args.unpublished)
+    from sensorflow.sinks.message_log import log_append
+    publish = (partial(log_append, folder=args.log, topic=args.topic, order="response_id") if args.log
+               else partial(kafka_sink, servers=args.servers, topic=args.topic))
+    route_responses(spark.read.parquet(args.responses), publish, args.unpublished)
 
 
 def _ingest(spark, args) -> None:
     """Stream the message log into stored observations until stopped."""
-    from sensorflow.sources.kafka import kafka_source
+    from sensorflow.sources.kafka import kafka_source, message_file_stream
     from sensorflow.streaming.observations import start_observation_ingest
     from sensorflow.streaming.sinks import run_until_stopped
-    messages = kafka_source(spark, args.servers, args.topic, starting_offsets=args.starting_offsets)
+    messages = (message_file_stream(spark, args.log) if args.log
+                else kafka_source(spark, args.servers, args.topic, starting_offsets=args.starting_offsets))
     run_until_stopped(start_observation_ingest(messages, args.out, args.checkpoint, trigger=args.trigger))
 
 
@@ -148,7 +152,9 @@ def main(argv: list[str] | None = None) -> int:
     i.add_argument("--trigger", default="300 seconds")
     i.add_argument("--starting-offsets", default="latest", help="where a stream without a checkpoint starts")
     for feed in (u, i):
-        feed.add_argument("--servers", required=True)
+        where = feed.add_mutually_exclusive_group(required=True)
+        where.add_argument("--servers", help="brokers of the message log")
+        where.add_argument("--log", help="folder of a message log kept in files")
         feed.add_argument("--topic", required=True)
     args = parser.parse_args(argv)
     if args.command == "enrich":

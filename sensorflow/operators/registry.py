@@ -145,18 +145,20 @@ def merge_status_timeline(history: DataFrame, new_offers: DataFrame) -> DataFram
     offer count, followed by the device's new offers; periods are rebuilt from there, so the open
     period is extended when the status stays and closed when it changes.
     """
-    closed = history.where(~F.col("is_current"))
-    open_ = history.where(F.col("is_current"))
+    changed = changed_periods(history.where(F.col("is_current")), new_offers)
+    kept = history.join(changed.select("device_id", "first_offer_id"), ["device_id", "first_offer_id"], "left_anti")
+    return kept.select(*history.columns).unionByName(changed.select(*history.columns))
+
+
+def changed_periods(open_periods: DataFrame, new_offers: DataFrame) -> DataFrame:
+    """The periods that ``new_offers`` add or change, as they stand afterwards."""
     o = new_offers.where(F.col("device_id").isNotNull())
-    touched = o.select("device_id").distinct()
-    reopened = open_.join(touched, "device_id", "left_semi").select(
+    reopened = open_periods.join(o.select("device_id").distinct(), "device_id", "left_semi").select(
         "device_id", F.col("first_offer_id").alias("offer_id"), "status",
         F.col("valid_from").alias("offered_at"), F.col("n_offers").alias("_w"))
     events = reopened.unionByName(o.select("device_id", "offer_id", "status", "offered_at",
                                            F.lit(1).cast("long").alias("_w")))
-    rebuilt = status_periods(events, weight="_w")
-    untouched_open = open_.join(touched, "device_id", "left_anti")
-    return closed.unionByName(untouched_open).unionByName(rebuilt.select(*closed.columns))
+    return status_periods(events, weight="_w")
 
 
 def asof_status(raw_typed: DataFrame, offers: DataFrame) -> DataFrame:

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from sensorflow.operators import observations as O
+from sensorflow.operators.forecast import forecast_day
 from sensorflow.sources.files import read_table
 
+FORECAST_DAY = datetime(2026, 3, 30)
+
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "messages")
@@ -83,3 +88,9 @@ def observation_gap_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def observation_field_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every field that occurs in the messages, with its kinds, how often, and whether the ingest schema has it."""
     return O.field_inventory(_messages(spark, data_dir))
+
+
+def forecast_site_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperature forecast of every site for one day, learned from the days before, beside what came."""
+    observed = O.with_event_time(O.parse_messages(_messages(spark, data_dir), keep=[]))
+    return forecast_day(observed.selectExpr("name", "event_time AS t", "main.temp AS temp"), FORECAST_DAY)

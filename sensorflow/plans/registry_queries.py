@@ -3,10 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.operators import registry as G
+from sensorflow.plans.timeline import merge_offers
+from sensorflow.session import scratch_dir
 from sensorflow.sources.files import read_table
 
+LATEST_DAY = "2026-03-30"
+
 
 def _sensors(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensors")
@@ -107,3 +112,21 @@ SELECT device_id, first_offer_id, status, valid_from,
        lead(valid_from) OVER (PARTITION BY device_id ORDER BY period) IS NULL AS is_current
 FROM p
 """
+
+
+def registry_status_timeline_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the status history of all offers before the latest day, merge that day into it twice, and return
+    the periods that the day changed."""
+    offers, path = _offers(spark, data_dir), scratch_dir(spark, "timeline")
+    day = F.col("offered_at") >= F.lit(LATEST_DAY).cast("timestamp")
+    merge_offers(spark, path, "0-earlier", offers.where(~day))
+    for _ in range(2):
+        changed = merge_offers(spark, path, LATEST_DAY, offers.where(day))
+    return changed
+
+
+REGISTRY_STATUS_TIMELINE_INCREMENTAL_SQL = f"""
+SELECT t.* FROM ({REGISTRY_STATUS_TIMELINE_SQL}) t
+JOIN (SELECT device_id, max(offered_at) AS latest FROM registry_offers GROUP BY 1) d ON t.device_id = d.device_id
+WHERE t.valid_to >= TIMESTAMP '{LATEST_DAY}' OR (t.is_current AND d.latest >= TIMESTAMP '{LATEST_DAY}')
+"""

@@ -7,13 +7,18 @@ jobs run continuously against Kafka or a landing folder with a processing-time t
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sensorflow.functions.payloads import OBSERVATION_SCHEMA
 from sensorflow.operators.observations import preview_columns
 from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
+from sensorflow.plans.table_jobs import route_responses
 from sensorflow.session import scratch_dir, use_required_settings
 from sensorflow.sinks.compaction import merge_small_files, read_merged
+from sensorflow.sinks.message_log import log_append
 from sensorflow.sources.files import read_table, stream_table
 from sensorflow.sources.kafka import MESSAGE_SCHEMA, message_file_stream
 from sensorflow.streaming import observations as SO
@@ -21,6 +26,8 @@ from sensorflow.streaming import readings as SR
 from sensorflow.streaming.sinks import latest_per_key, run_until_done, start_file_sink
 
 SMALL_FILES = 24
+FEED_SPLIT = datetime(2026, 3, 15)
+OBSERVATION_TOPIC = "wx.observations"
 READINGS_STREAM_SCHEMA = ("name STRING, city STRING, temperature STRING, device_id STRING, "
                           "created_at STRING, source_file STRING")
 
@@ -57,6 +64,18 @@ def compact_observation_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_merged(*store)
 
 
+def weather_feed_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish stamped weather responses to a message log in two runs, stream the log into stored observations
+    after each, continuing from the checkpoint, and return what is stored."""
+    work, responses = scratch_dir(spark, "feed"), read_table(spark, data_dir, "api_responses")
+    later = F.col("fetched_at") >= F.lit(FEED_SPLIT)
+    for run, part in enumerate((responses.where(~later), responses.where(later))):
+        route_responses(part, lambda rows: log_append(rows, f"{work}/log", OBSERVATION_TOPIC, order="response_id"),
+                        f"{work}/unpublished-{run}")
+        stored = stream_observations_resume_from(spark, f"{work}/log", f"{work}/out", f"{work}/ckpt")
+    return stored
+
+
 def stream_preview_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The preview columns of every streamed observation (what the console preview prints)."""
     work = scratch_dir(spark, "preview")

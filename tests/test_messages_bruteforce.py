@@ -275,3 +275,10 @@ def test_field_inventory_of_deep_and_mixed_values(spark):
     use_required_settings(spark)
     expected = collections.Counter(f for t in texts if isinstance(json.loads(t), dict) for f in field_kinds(json.loads(t)))
     assert {(r.path, r.kind): r.n_messages for r in field_inventory(messages).collect()} == expected
+
+
+def test_weather_feed_stores_every_published_response_once(spark, log):
+    data_dir, _ = log
+    bodies = duck(data_dir).execute("SELECT body, strftime(fetched_at, '%Y-%m-%dT%H:%M:%S.%f') FROM api_responses").fetchall()
+    published = [{**body, "ingest_time": at.removesuffix(".000000")} for text, at in bodies if (body := as_object(text and text.encode())) is not None]
+    same(S.weather_feed_end_to_end(spark, data_dir).collect(), [parse(json.dumps(body).encode()) for body in published])

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 
 from sensorflow.operators import registry as G
+from sensorflow.plans.timeline import merge_offers, stored_timeline
 
 SENSOR_DDL = "id bigint, device_id string, location string, status string, created_at timestamp"
 OFFER_DDL = "offer_id bigint, device_id string, location string, status string, offered_at timestamp"
@@ -129,3 +130,18 @@ def test_ids_of_many_new_devices_are_consecutive_once_written(spark, workdir):
         assert [r.id for r in rows] == list(range(11, 20_011))
         order = [(r.created_at, int(r.device_id[1:])) for r in rows]
         assert order == sorted(order)
+
+
+def test_stored_timeline_takes_in_days_and_repeats(spark, workdir):
+    offers = sample_offers()
+    days = sorted({o[4].date() for o in offers})
+    before = []
+    for day in days:
+        new = spark.createDataFrame([o for o in offers if o[4].date() == day], OFFER_DDL)
+        changed = sorted(map(tuple, merge_offers(spark, f"{workdir}/history", str(day), new).collect()), key=str)
+        after = brute_timeline([o for o in offers if o[4].date() <= day])
+        assert changed == sorted(set(after) - set(before), key=str)
+        before = after
+    assert len(days) > 3 and sorted(map(tuple, stored_timeline(spark, f"{workdir}/history").collect())) == before
+    again = merge_offers(spark, f"{workdir}/history", str(days[1]), new)  # merged before: nothing changes
+    assert again.count() and sorted(map(tuple, stored_timeline(spark, f"{workdir}/history").collect())) == before
