@@ -1,7 +1,6 @@
 """Query plans of the batch delivery jobs: the rows a run delivers, cursors, layouts, generators.
 
-These return the rows a job writes; the jobs that write them to their sinks live in
-``sensorflow.plans.jobs`` and ``sensorflow.sinks``.
+Queries of delivery jobs run the job into new tables and folders and return what its sinks then hold.
 """
 
 from __future__ import annotations
@@ -14,12 +13,20 @@ from pyspark.sql import functions as F
 from sensorflow.functions.columns import filename_stamp_text, filename_timestamp
 from sensorflow.operators import generate as GEN
 from sensorflow.operators import models as M
-from sensorflow.operators import observations as O
-from sensorflow.operators.enrich import ENRICHED_COLUMNS, cursor_missed_rows, enriched_readings
-from sensorflow.plans.jobs import Delivery, RunLog, cursors, deliver_missed, latest_failed_run
+from sensorflow.operators.enrich import ENRICHED_COLUMNS, cursor_missed_rows
+from sensorflow.plans.jobs import (
+    Delivery,
+    RunLog,
+    backfill,
+    cursors,
+    deliver_missed,
+    ensure_targets,
+    retry_failed_run,
+    run_incremental_enrich,
+)
 from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
 from sensorflow.plans.schedule import CYCLE_COLUMN, run_cycle
-from sensorflow.plans.table_jobs import relayout_by_batch
+from sensorflow.plans.table_jobs import relayout_by_batch, write_observations_by_day
 from sensorflow.session import scratch_dir
 from sensorflow.sources.files import read_table
 
@@ -35,11 +42,6 @@ ANOMALY_SPLIT = datetime(2026, 3, 22)
 CYCLE_ENDS = [datetime(2026, 3, 8) + timedelta(weeks=week) for week in range(5)]
 
 
-def _cursor(spark: SparkSession, data_dir: str) -> datetime:
-    runs = read_table(spark, data_dir, "etl_runs")
-    return cursors(runs, (ENRICH_JOB,)).where(F.col("job") == ENRICH_JOB).first()["since"]
-
-
 def read_cursor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each batch job's high-water mark from the run log."""
     return cursors(read_table(spark, data_dir, "etl_runs"), (ENRICH_JOB,))
@@ -55,10 +57,24 @@ FROM jobs j LEFT JOIN etl_runs r ON r.job = j.job GROUP BY 1
 """
 
 
+def _delivery(spark: SparkSession, data_dir: str, purpose: str) -> tuple[RunLog, Delivery]:
+    """A run log with the stored runs, and an empty catalog table and export, in a new shared folder."""
+    work = scratch_dir(spark, purpose)
+    table = work.rsplit("/", 1)[1].replace("-", "_")
+    return (RunLog(spark, f"{work}/runs", seed=read_table(spark, data_dir, "etl_runs")),
+            Delivery(f"{work}/staging", catalog_table=table, catalog_location=f"{work}/table", export_path=f"{work}/export"))
+
+
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    return read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors")
+
+
 def incremental_enrich_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows the next enrichment run delivers: from the run log's cursor to 2026-03-22, whole registry."""
-    return enriched_readings(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"),
-                             _cursor(spark, data_dir), UNTIL, select_files=True)
+    """Run the next enrichment, from the run log's cursor to 2026-03-22 with the whole registry, into a new
+    catalog table and export, and return what the table holds."""
+    log, delivery = _delivery(spark, data_dir, "enrich")
+    run_incremental_enrich(spark, *_inputs(spark, data_dir), log, delivery, UNTIL)
+    return spark.table(delivery.catalog_table).select(*ENRICHED_COLUMNS)
 
 
 def _enriched_sql(bounds: str, registry_filter: str = "") -> str:
@@ -88,25 +104,28 @@ ENRICH_READINGS_BACKFILL_SQL = _enriched_sql(_SQL_BACKFILL)
 
 def incremental_enrich_readings_registry_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same run where registry rows created before the cursor take no part in the join."""
-    return enriched_readings(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"),
-                             _cursor(spark, data_dir), UNTIL, select_files=True, filter_registry=True)
+    log, delivery = _delivery(spark, data_dir, "enrich-filtered")
+    run_incremental_enrich(spark, *_inputs(spark, data_dir), log, delivery, UNTIL, filter_registry=True)
+    return spark.table(delivery.catalog_table).select(*ENRICHED_COLUMNS)
 
 
 def enrich_readings_retry_failed_run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows of the latest failed enrichment run, redone with the bounds it logged."""
-    runs = read_table(spark, data_dir, "etl_runs")
-    failed = latest_failed_run(runs, ENRICH_JOB).first()
-    raw = read_table(spark, data_dir, "readings")
-    sensors = read_table(spark, data_dir, "sensors")
-    if failed is None:
-        return enriched_readings(raw, sensors, UNTIL, UNTIL)
-    return enriched_readings(raw, sensors, failed["window_start"], failed["window_end"], select_files=True)
+    """Redo the latest failed enrichment run twice with the bounds it logged, and return what the catalog
+    table holds; the second time changes nothing."""
+    log, delivery = _delivery(spark, data_dir, "retry")
+    ensure_targets(spark, delivery)
+    for _ in range(2):
+        retry_failed_run(spark, *_inputs(spark, data_dir), log, delivery, states=("failed",))
+    return spark.table(delivery.catalog_table).select(*ENRICHED_COLUMNS)
 
 
 def enrich_readings_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The enriched rows of the past week [2026-03-08, 2026-03-15), rebuilt for a backfill."""
-    return enriched_readings(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"),
-                             BACKFILL_START, BACKFILL_END, select_files=True)
+    """Rebuild the enriched rows of the past week [2026-03-08, 2026-03-15) twice in a catalog table, and
+    return what it holds."""
+    _, delivery = _delivery(spark, data_dir, "backfill")
+    for run_id in (1, 2):
+        backfill(spark, *_inputs(spark, data_dir), delivery, BACKFILL_START, BACKFILL_END, run_id)
+    return spark.table(delivery.catalog_table).select(*ENRICHED_COLUMNS)
 
 
 def relayout_readings_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,8 +160,10 @@ SELECT source_file, count(*) AS n_rows FROM readings WHERE {SQL_STAMP} IS NULL G
 
 
 def observations_partitioned_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parsed observations with their ingest date, the partition column of their storage."""
-    return O.with_ingest_date(O.parse_messages(read_table(spark, data_dir, "messages"), keep=[]))
+    """Store parsed observations partitioned by ingest day and return the store."""
+    path = scratch_dir(spark, "observations-by-day")
+    write_observations_by_day(read_table(spark, data_dir, "messages"), path)
+    return spark.read.parquet(path)
 
 
 def generate_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,20 +196,12 @@ def cursor_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return cursor_missed_rows(read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "etl_runs"))
 
 
-def _scratch_delivery(spark: SparkSession, data_dir: str, purpose: str) -> tuple[RunLog, Delivery]:
-    """A run log with the stored runs, and an empty catalog table and export, in a new shared folder."""
-    work = scratch_dir(spark, purpose)
-    table = work.rsplit("/", 1)[1].replace("-", "_")
-    return (RunLog(spark, f"{work}/runs", seed=read_table(spark, data_dir, "etl_runs")),
-            Delivery(f"{work}/staging", catalog_table=table, catalog_location=f"{work}/table", export_path=f"{work}/export"))
-
-
 def deliver_missed_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deliver what committed enrichment runs passed over to a new catalog table and export, repeat the
     repair, which adds nothing, and return what the table holds."""
-    log, delivery = _scratch_delivery(spark, data_dir, "missed")
+    log, delivery = _delivery(spark, data_dir, "missed")
     for _ in range(2):
-        deliver_missed(spark, read_table(spark, data_dir, "readings"), read_table(spark, data_dir, "sensors"), log, delivery)
+        deliver_missed(spark, *_inputs(spark, data_dir), log, delivery)
     return spark.table(delivery.catalog_table).select(*ENRICHED_COLUMNS)
 
 

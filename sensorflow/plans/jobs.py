@@ -192,15 +192,15 @@ def run_incremental_enrich(spark: SparkSession, raw: DataFrame, sensors: DataFra
 
 
 def retry_failed_run(spark: SparkSession, raw: DataFrame, sensors: DataFrame, log: RunLog, d: Delivery,
-                     job: str = "readings_enrich") -> int | None:
+                     job: str = "readings_enrich", states: tuple[str, ...] = UNCOMMITTED) -> int | None:
     """Redo the job's latest failed run with the bounds it logged (not the clock).
 
     What the failed attempt left for those bounds is removed first, so every sink holds each row
     exactly once; retrying again changes nothing. A run still logged as running counts as failed: only
     one run of a job is active at a time, so its process was killed. Returns None when no such run is
-    left, or when a later run has committed its window.
+    left, or when a later run has committed its window; ``states`` names the states that count as failed.
     """
-    failed = latest_failed_run(log.read(), job, UNCOMMITTED).first()
+    failed = latest_failed_run(log.read(), job, states).first()
     if failed is None or failed["window_end"] <= log.cursor(job):
         return None
     return _run_window(spark, raw, sensors, log, d, job, failed["run_id"], failed["window_start"],

@@ -1,12 +1,14 @@
 """Query plans over the landed readings table (and the registry where needed).
 
 Each function takes (spark, data_dir), reads the tables it needs from ``data_dir`` and returns a
-lazy DataFrame. The SQL constants are independent DuckDB formulations of the same questions over
+DataFrame; those of jobs run the job into new folders first. The SQL constants are independent DuckDB formulations of the same questions over
 tables registered under their own names; tests compare the two.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,9 @@ from sensorflow.operators import readings as R
 from sensorflow.operators import registry as G
 from sensorflow.operators.enrich import enriched_readings, stage_counts as _stage_counts
 from sensorflow.operators.sketches import heavy_hitters
+from sensorflow.plans.jobs import ALL_TIME, RunLog
+from sensorflow.plans.table_jobs import merge_daily_run, split_quarantine
+from sensorflow.session import scratch_dir
 from sensorflow.sources.files import read_table
 
 # Parameters of the standard runs.
@@ -90,13 +95,14 @@ FROM {SQL_VALID} WHERE city IS NOT NULL GROUP BY 1, 2
 
 
 def daily_city_temperature_incremental_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily city table built by two runs: readings before 2026-03-15, then the rest merged in."""
-    typed = R.with_types(_readings(spark, data_dir))
-    split = F.lit(CURSOR).cast("timestamp")
-    first = R.daily_city_partials(typed.where(F.col("t") < split).select(*R.RAW_COLUMNS))
-    second = R.daily_city_partials(typed.where(F.col("t") >= split).select(*R.RAW_COLUMNS))
-    return R.merge_daily_partials(first, second).select(
-        "city_key", "day", "n", "sum_temp", "min_temp", "max_temp", "avg_temp")
+    """The daily city table as two merge runs leave it: readings before 2026-03-15, then the rest."""
+    work = scratch_dir(spark, "daily")
+    log = RunLog(spark, f"{work}/runs")
+    bounds = [ALL_TIME, datetime.fromisoformat(CURSOR), datetime(9999, 1, 1)]
+    for start, end in zip(bounds, bounds[1:]):
+        merge_daily_run(spark, _readings(spark, data_dir), f"{work}/table", log, start, end)
+    columns = ["city_key", "day", "n", "sum_temp", "min_temp", "max_temp", "avg_temp"]
+    return spark.read.parquet(f"{work}/table").select(*columns)
 
 
 DAILY_CITY_TEMPERATURE_INCREMENTAL_MERGE_SQL = f"""
@@ -350,8 +356,11 @@ FROM f WHERE stamp IS NOT NULL GROUP BY 1, 2
 
 
 def quarantine_bad_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every reading with the first reason it fails, NULL for clean rows."""
-    return R.quarantine_reasons(_readings(spark, data_dir))
+    """Split the readings into a clean and a quarantine store, and return both: every reading with the first
+    reason it fails, NULL for clean rows."""
+    work = scratch_dir(spark, "quarantine")
+    split_quarantine(_readings(spark, data_dir), f"{work}/clean", f"{work}/quarantine")
+    return spark.read.parquet(f"{work}/quarantine").unionByName(spark.read.parquet(f"{work}/clean"), allowMissingColumns=True)
 
 
 QUARANTINE_BAD_READINGS_SQL = f"""
