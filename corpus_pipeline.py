@@ -42,8 +42,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Use every document as often as the mix of sources asks for: not at all, once, or repeated."""
     mix, _ = mix_sources(docs)
-    used = mix.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy"))
-    return docs.join(used, "doc_id").select(docs.columns)
+    used = mix.where("copies > 0").select("doc_id", F.explode(F.sequence(F.lit(1), F.col("copies"))))
+    return docs.join(used.select("doc_id"), "doc_id").select(docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

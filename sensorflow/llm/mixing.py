@@ -9,6 +9,8 @@ flow is met.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -81,18 +83,18 @@ def cheapest_flow(supply: dict[frozenset, int], targets: dict, repeats: int = MA
 
 
 def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share: float = SHARE,
-                repeats: int = MAX_REPEATS, seed: int = 17) -> tuple[DataFrame, DataFrame]:
+                repeats: int = MAX_REPEATS, seed: int = 17, members: Column | None = None) -> tuple[DataFrame, DataFrame]:
     """Decide how often each document is used so that the sources' words come near their targets.
 
-    Reads ``doc_id`` (unique), ``text`` and either ``sources``, an array of all sources that hold the
-    document, or ``source``; other columns are ignored. A null source is a source of its own. Documents
+    Reads ``doc_id`` (unique), ``text`` and ``source``, or instead of the last ``members``, an array of all
+    sources that hold the document; other columns are ignored. A null source is a source of its own. Documents
     without words are used once and add nothing. The same rows and seed give the same mix, however the
     rows are distributed. Only sums by membership pattern reach the driver.
 
     Returns one row per document (``doc_id``, ``size`` in words, ``sources``, ``copies`` it is used and
     the words ``taken`` by them) and one row per source (``source``, ``source_size``, ``target``).
     """
-    members = F.array_sort("sources") if "sources" in documents.columns else F.array("source")
+    members = F.array("source") if members is None else F.array_sort(members)
     sized = materialise(documents.select("doc_id", word_count("text").alias("size"), members.alias("sources")).select(
         "*", F.to_json("sources").alias("pattern"), F.xxhash64(F.lit(seed), "doc_id").alias("draw")).withColumn(
         "bucket", F.pmod("draw", F.lit(BUCKETS))))
@@ -109,20 +111,44 @@ def mix_sources(documents: DataFrame, weights: tuple[int, ...] = WEIGHTS, share:
 
 
 def _drawn(sized: DataFrame, plan: DataFrame) -> DataFrame:
-    """Use each pattern's documents ``passes`` times, and once more in drawn order up to ``rest`` words.
+    """Use each pattern's documents ``passes`` times, and some once more to fill up ``rest`` words.
+
+    Documents are taken in drawn order until one doesn't fit. Then those that fit what is still open have
+    their turn, and so on until none fits, so a pattern ends short by less than its shortest document left.
+    """
+    open_ = plan.select("pattern", "passes", F.col("rest").alias("open"))
+    left, parts = sized, []
+    while True:
+        placed = left.join(F.broadcast(open_), "pattern")
+        fits = (F.col("size") > 0) & (F.col("size") <= F.col("open"))
+        parts.append(placed.where(~fits).withColumn("more", F.lit(0)))
+        turn = materialise(_in_order(placed.where(fits)))
+        parts.append(turn.where("more = 1"))
+        spent = turn.where("more = 1").groupBy("pattern").agg(F.sum("size").alias("spent")).collect()
+        if not spent:
+            break
+        now = open_.sparkSession.createDataFrame([(r.pattern, r.spent) for r in spent], "pattern string, spent long")
+        open_ = materialise(open_.join(F.broadcast(now), "pattern", "left").select(
+            "pattern", "passes", (F.col("open") - F.coalesce("spent", F.lit(0))).alias("open")))
+        left = turn.where("more = 0").select(*sized.columns)
+    columns = ["doc_id", "size", "sources", "passes", "more"]
+    used = reduce(DataFrame.unionByName, [part.select(*columns) for part in parts])
+    copies = F.when(F.col("size") == 0, 1).otherwise(F.col("passes") + F.col("more"))
+    return used.select("doc_id", "size", "sources", copies.alias("copies"), (copies * F.col("size")).alias("taken"))
+
+
+def _in_order(fitting: DataFrame) -> DataFrame:
+    """Mark with ``more`` the documents that come, in drawn order, before their pattern's ``open`` words are used up.
 
     The order is cut by bucket sums first, so only one small bucket of each pattern is ever sorted.
     """
     by_bucket = Window.partitionBy("pattern").orderBy("bucket")
-    sums = sized.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"))
-    cut = (sums.withColumn("upto", F.sum("words").over(by_bucket)).join(plan, "pattern").where("upto > rest")
-           .groupBy("pattern").agg(F.min(F.struct("bucket", (F.col("rest") - F.col("upto") + F.col("words")).alias("open"))).alias("cut")))
-    bounds = materialise(plan.join(cut, "pattern", "left"))
-    placed = sized.join(F.broadcast(bounds), "pattern")
+    sums = fitting.groupBy("pattern", "bucket").agg(F.sum("size").alias("words"), F.first("open").alias("open"))
+    cut = sums.withColumn("upto", F.sum("words").over(by_bucket)).where("upto > open").groupBy("pattern").agg(
+        F.min(F.struct("bucket", (F.col("open") - F.col("upto") + F.col("words")).alias("room"))).alias("cut"))
+    placed = fitting.join(F.broadcast(materialise(cut)), "pattern", "left")
     at_cut = F.coalesce(F.col("bucket") == F.col("cut.bucket"), F.lit(False))
     in_order = Window.partitionBy("pattern").orderBy("draw", "doc_id")
-    last = placed.where(at_cut).withColumn("more", (F.sum("size").over(in_order) <= F.col("cut.open")).cast("long"))
-    other = placed.where(~at_cut).withColumn("more", ((F.col("bucket") < F.col("cut.bucket")) & (F.col("size") > 0)).cast("long"))
-    copies = F.col("passes") + F.coalesce("more", F.lit(0))
-    return last.unionByName(other).select("doc_id", "size", "sources", F.greatest(copies, (F.col("size") == 0).cast("long")).alias("copies"),
-                                          (copies * F.col("size")).alias("taken"))
+    last = placed.where(at_cut).withColumn("more", (F.sum("size").over(in_order) <= F.col("cut.room")).cast("int"))
+    before = F.coalesce(F.col("bucket") < F.col("cut.bucket"), F.lit(True))
+    return last.unionByName(placed.where(~at_cut).withColumn("more", before.cast("int"))).drop("cut")

@@ -113,6 +113,30 @@ def test_mix_meets_its_targets(spark):
     assert {(r.doc_id, r.taken) for r in again.collect()} == {(r.doc_id, r.taken) for r in got}
 
 
+def test_mix_fills_up_with_shorter_documents(spark):
+    # One long document among short ones, wordless documents, and clashing column names.
+    rng = random.Random(8)
+    rows = [("w " * size, source, i, 7, 7) for i, (size, source) in enumerate(
+        [(1200, "x"), (900, "x"), (700, "y")] + [(rng.randrange(9), rng.choice("xyz")) for _ in range(700)])]
+    documents = spark.createDataFrame(rows, TEXTS).withColumn("sources", F.lit("text")).withColumn("copy", F.lit(1))
+    for seed in range(3):
+        mix, report = mix_sources(documents, seed=seed)
+        targets, got = {r.source: r.target for r in report.collect()}, mix.collect()
+        assert len(got) == len(rows) and all(r.copies == 1 for r in got if r.size == 0)
+        for source, target in targets.items():
+            own = [r for r in got if r.sources == [source] and r.size]
+            passes = min(r.copies for r in own)
+            short, unused = round(target) - sum(r.taken for r in own), [r.size for r in own if r.copies == passes]
+            assert 0 <= short and (len(unused) == len(own) or short < min(unused))
+
+
+def test_mix_of_overlapping_sources(spark):
+    rows = [("a b c d", ["x", "y"][: 1 + i % 2], i) for i in range(40)]
+    documents = spark.createDataFrame(rows, "text string, held array<string>, doc_id long")
+    mix, report = mix_sources(documents, members=F.col("held"))
+    assert {tuple(r.sources) for r in mix.collect()} == {("x",), ("x", "y")} and {r.source: r.source_size for r in report.collect()} == {"x": 160, "y": 80}
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], TEXTS)
     assert exact_duplicates(none).count() == find_licenses(none).count() == mix_sources(none)[0].count() == 0
