@@ -13,23 +13,23 @@ CURSOR = "2024-01-15 12:00:00"
 
 # Made-up registry rows and readings for the test, including bad times, bad numbers and NULL keys.
 SENSORS = [
-    (1, "dev-delhi-001", "Delhi", "active", dt.datetime(2024, 1, 15, 12, 0, 0)),
-    (2, "dev-mumbai-002", "Mumbai", "inactive", dt.datetime(2024, 1, 15, 12, 0, 30)),
-    (3, "dev-chennai-003", "Chennai", "active", dt.datetime(2024, 1, 1)),
+    (1, "dev-norvale-104417020", "Norvale", "active", dt.datetime(2024, 1, 15, 12, 0, 0)),
+    (2, "dev-eastmere-330982114", "Eastmere", "inactive", dt.datetime(2024, 1, 15, 12, 0, 30)),
+    (3, "dev-thornby-900311276", "Thornby", "active", dt.datetime(2024, 1, 1)),
 ]
 F_OK = "landing/gw-1/fake_weather_20240115_120100.csv"
 READINGS = [
-    ("r1", "Delhi", "23.45", "dev-delhi-001", "2024-01-15T12:00:00", "landing/gw-1/fake_weather_20240115_120000.csv"),
-    ("r2", "Mumbai", "40.0", "dev-mumbai-002", "2024-01-15T12:01:00.123456", F_OK),
-    ("r3", "Delhi", "n/a", "dev-delhi-001", "2024-01-15T12:01:00", F_OK),
-    ("r4", "Chennai", "30.5", "dev-chennai-003", "2024-01-15T12:01:00", F_OK),
-    ("r5", "Kolkata", "25.0", "dev-kolkata-004", "2024-01-15T12:01:00", F_OK),
-    ("r6", "Delhi", "21.0", "dev-delhi-001", "2024-01-15T11:59:59.999999", F_OK),
-    ("r7", "Delhi", "22.0", "dev-delhi-001", "bad", F_OK),
-    ("r8", "Delhi", "22.0", None, "2024-01-15T12:01:00", F_OK),
-    ("r9", "Delhi", "22.0", " dev-delhi-001", "2024-01-15T12:01:00", F_OK),
-    ("r10", "Delhi", "24.0", "dev-delhi-001", "2024-01-15T12:02:00", "landing/gw-1/fake_weather_20240115_115959.csv"),
-    ("r2", "Mumbai", "40.0", "dev-mumbai-002", "2024-01-15T12:01:00.123456", F_OK),
+    ("r1", "Norvale", "23.45", "dev-norvale-104417020", "2024-01-15T12:00:00", "landing/gw-1/fake_weather_20240115_120000.csv"),
+    ("r2", "Eastmere", "40.0", "dev-eastmere-330982114", "2024-01-15T12:01:00.123456", F_OK),
+    ("r3", "Norvale", "n/a", "dev-norvale-104417020", "2024-01-15T12:01:00", F_OK),
+    ("r4", "Thornby", "30.5", "dev-thornby-900311276", "2024-01-15T12:01:00", F_OK),
+    ("r5", "Quillan", "25.0", "dev-quillan-551200873", "2024-01-15T12:01:00", F_OK),
+    ("r6", "Norvale", "21.0", "dev-norvale-104417020", "2024-01-15T11:59:59.999999", F_OK),
+    ("r7", "Norvale", "22.0", "dev-norvale-104417020", "bad", F_OK),
+    ("r8", "Norvale", "22.0", None, "2024-01-15T12:01:00", F_OK),
+    ("r9", "Norvale", "22.0", " dev-norvale-104417020", "2024-01-15T12:01:00", F_OK),
+    ("r10", "Norvale", "24.0", "dev-norvale-104417020", "2024-01-15T12:02:00", "landing/gw-1/fake_weather_20240115_115959.csv"),
+    ("r2", "Eastmere", "40.0", "dev-eastmere-330982114", "2024-01-15T12:01:00.123456", F_OK),
 ]
 RAW_DDL = "name string, city string, temperature string, device_id string, created_at string, source_file string"
 SENSOR_DDL = "id bigint, device_id string, location string, status string, created_at timestamp"

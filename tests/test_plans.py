@@ -7,11 +7,11 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from sensorflow.plans import delivery_queries as D
+from sensorflow.operators.enrich import enriched_readings
 from sensorflow.plans import message_queries as M
 from sensorflow.plans import readings_queries as R
 from sensorflow.sinks.files import csv_landing
-from sensorflow.sources.files import csv_scan_since, landing_scan_since
+from sensorflow.sources.files import csv_scan_since, landing_scan_since, read_table
 
 
 def plan_of(df) -> str:
@@ -19,7 +19,8 @@ def plan_of(df) -> str:
 
 
 def test_enrichment_plan_prunes_columns_and_uses_no_python(spark, small_dir):
-    plan = plan_of(D.incremental_enrich_readings(spark, small_dir))
+    readings, sensors = (read_table(spark, small_dir, name) for name in ("readings", "sensors"))
+    plan = plan_of(enriched_readings(readings, sensors, "2026-03-15", "2026-03-22"))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     # The registry scan reads only the join key and the status.
     assert "ReadSchema: struct<device_id:string,status:string>" in plan
@@ -34,7 +35,8 @@ def test_message_plans_stay_in_the_jvm(spark, small_dir):
 
 
 def test_time_filter_reaches_the_registry_scan(spark, small_dir):
-    plan = plan_of(D.incremental_enrich_readings_registry_filtered(spark, small_dir))
+    readings, sensors = (read_table(spark, small_dir, name) for name in ("readings", "sensors"))
+    plan = plan_of(enriched_readings(readings, sensors, "2026-03-15", "2026-03-22", filter_registry=True))
     assert "GreaterThanOrEqual(created_at" in plan
 
 
