@@ -4,6 +4,10 @@
 before kept and ``sf_dir`` the folder of tables, and returns a DataFrame; all but the last return the
 columns of ``documents``. ``run`` writes every stage's result to the shared checkpoint folder and hands
 the next stage what was written, so a lost executor never costs more than one stage's work.
+
+Null and empty texts are no toxic ones and equal each other, so the first of them stays; texts without words are
+near copies of nothing, are used once by the mix and add nothing to it, and have no ids if empty. Repeated and
+tied rows go by ``doc_id``, extra columns are passed on, and an empty table gives an empty one.
 """
 
 from __future__ import annotations

@@ -56,14 +56,14 @@ class WordCachedEncoder:
     """Encodes texts with a byte-level tokenizer, calling it once for each distinct word.
 
     Such a tokenizer never joins a space to what stands before it, so a text can be cut before each
-    space. Only white space before another space is read together with it; texts that hold such a run
-    are encoded whole. Strings of special tokens in a text are ordinary text.
+    space. Only white space before another space is read together with it; texts that hold such a run, or the
+    name of a special token, are encoded whole. Such a name gives the special token's id.
     """
 
     def __init__(self, definition: str, cached_words: int = CACHED_WORDS):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark runs a task on every core
         self.tokenizer = Tokenizer.from_str(definition)
-        self.tokenizer.encode_special_tokens = True
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         self.limit = cached_words
         self.cache: dict[str, bytes] = {}
 
@@ -79,7 +79,7 @@ class WordCachedEncoder:
         out = []
         for text, own in zip(texts, words):
             parts = [cache[w] for w in own]
-            whole = text and (None in parts or "\0" in text)
+            whole = text and (None in parts or "\0" in text or any(name in text for name in self.special))
             out.append(np.frombuffer(self._encode([text])[0] if whole else b"".join(parts), dtype="<u4"))
         return out
 

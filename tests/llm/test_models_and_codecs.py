@@ -41,9 +41,9 @@ def test_packing_round_trip(width):
 
 
 def test_token_file_holds_the_tokenizers_ids(spark, odd_texts):
+    odd_texts = [*odd_texts, "one <|endoftext|> two<|endoftext|>", "<|endoftext|>"]
     path = tokenizer_path("byte_bpe_50k.json")
     tokenizer = Tokenizer.from_file(path)
-    tokenizer.encode_special_tokens = True
     expected = [x.ids + [2] for x in tokenizer.encode_batch([t or "" for t in odd_texts], add_special_tokens=False)]
     rows = [(i * 3, t, "x", 0.0) for i, t in enumerate(odd_texts)]
     random.Random(2).shuffle(rows)
