@@ -82,7 +82,7 @@ def score_readings(raw: DataFrame, model: DataFrame, score_from, city_model: Dat
     """Score valid readings from ``score_from`` on with the robust z-score 0.6745 * |v - median| / MAD.
 
     Devices without a model are held against their city's in ``city_model``. ``scored_by`` says which
-    model was used: ``device``, ``city`` or ``none``.
+    model was used: ``device``, ``city`` or ``none``; without one, ``is_anomaly`` is null.
     """
     v = valid_readings(raw, need_device=True).where(F.col("t") >= F.lit(score_from).cast("timestamp"))
     own = model.select("device_id", F.struct(F.lit("device").alias("scored_by"), "median", "mad").alias("own"))
@@ -96,4 +96,4 @@ def score_readings(raw: DataFrame, model: DataFrame, score_from, city_model: Dat
     score = F.when(F.col("mad") > 0, F.lit(0.6745) * dev / F.col("mad"))
     return scored.select("device_id", F.col("t").alias("created_at"), F.col("v").alias("temperature"),
                          "median", "mad", score.alias("score"),
-                         F.coalesce(F.abs(score) > threshold, F.lit(False)).alias("is_anomaly"), "scored_by")
+                         F.when(F.col("scored_by") != "none", F.coalesce(F.abs(score) > threshold, F.lit(False))).alias("is_anomaly"), "scored_by")

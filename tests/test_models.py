@@ -60,3 +60,5 @@ def test_devices_with_few_readings_get_a_cluster_and_their_citys_model(spark):
     own, city = models.fit_anomaly_model(raw, split), models.fit_anomaly_model(raw, split, "city_key")
     got = {r.device_id: (r.scored_by, r.is_anomaly) for r in models.score_readings(raw, own, split, city).collect()}
     assert got == {"busy": ("device", False), "rare": ("city", True)}
+    alone = {r.device_id: (r.scored_by, r.is_anomaly) for r in models.score_readings(raw, own, split).collect()}
+    assert alone == {"busy": ("device", False), "rare": ("none", None)}  # nothing to judge it by
