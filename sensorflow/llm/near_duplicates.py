@@ -9,7 +9,8 @@ Unrelated texts all lie at distance one from each other, where pivots tell nothi
 filters therefore come first. They follow from a simple fact: a document with a partner shares most of
 its shingles with it, so it must share enough of its smallest hashes, and one of its rarest shingles.
 The first drops every document that shares too little with all others, the second puts the rest into
-regions outside which no partner can lie.
+regions outside which no partner can lie. Where a large region holds many small groups, so that its pivot
+ties few documents, it is parted further into the holders of each single rare shingle.
 """
 
 from __future__ import annotations
@@ -30,6 +31,7 @@ from sensorflow.llm.shingles import shingle_sets
 MIN_PERCENT = 75
 REGION_SHINGLES = 4_000_000
 RANGE_HASHES = 1_000_000
+ID_MARKS = 1 << 26
 
 
 def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT, region_shingles: int = REGION_SHINGLES) -> DataFrame:
@@ -46,10 +48,10 @@ def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT, region_shi
     signed = materialise(documents.select("doc_id", "text").mapInPandas(
         _sign, "doc_id long, n int, digest binary"))
     copies = signed.where("n > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("copies"))
-    likely = (_shared_hashes(documents, signed, percent).join(signed, "doc_id")
+    likely = materialise(_shared_hashes(documents, signed, percent).join(signed, "doc_id")
               .where(F.col("shared") >= _spare(_floor(F.col("n"), percent)))
               .join(copies, "digest").where("doc_id = first_id").select("doc_id"))
-    sets = materialise(documents.select("doc_id", "text").join(likely, "doc_id", "left_semi").mapInPandas(
+    sets = materialise(_marked(documents.select("doc_id", "text"), likely).join(likely, "doc_id", "left_semi").mapInPandas(
         _with_sets, "doc_id long, n int, shingles array<long>"))
     found = connected_components(_links(sets, percent, region_shingles))
     groups = (copies.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
@@ -71,6 +73,20 @@ def _spare(n):
     return F.greatest(F.lit(1), F.floor(n / 12)) if not isinstance(n, int) else max(1, n // 12)
 
 
+def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """Drop most documents outside ``ids`` where they are read, so that their texts aren't shuffled.
+
+    Each id sets one of ``ID_MARKS`` bits, whatever the number of ids, so at most 8 MB are broadcast. With
+    very many ids most bits are set and fewer documents are dropped here; an exact join has to follow.
+    """
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS))
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("position") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (documents.withColumns({"bucket": bucket, "position": position}).join(F.broadcast(marks), "bucket")
+            .where(F.floor(byte / F.pow(F.lit(2), F.col("position") % 8)) % 2 == 1).select(documents.columns))
+
+
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(batch["text"].tolist())]
@@ -89,7 +105,8 @@ def _shared_hashes(documents: DataFrame, signed: DataFrame, percent: int) -> Dat
     """Count for each document how many of its smallest hashes are among another document's smallest ones.
 
     Hashes travel packed, one array for each batch and hash range. A hash that several documents of a
-    batch hold is counted there and sent once, so a passage in very many documents stays cheap.
+    batch hold is counted there and sent once; the documents' counts bypass its range, in parts of their own,
+    so a passage in very many documents stays cheap and no task gathers all of them.
     Returns (``doc_id``, ``shared``) for documents that share any. Hashes are shortened on the way,
     which can only add to the counts. They are worked out from the texts again, which costs less than keeping them.
     """
@@ -110,16 +127,19 @@ def _pack(batches: Iterator[pd.DataFrame], percent: int, ranges: int) -> Iterato
         order = np.argsort(part, kind="stable")
         ends = np.searchsorted(part[order], np.arange(ranges + 1))
         short = ((hashes >> np.uint64(28)) & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-        ids, rows = batch["doc_id"].to_numpy(dtype=np.int64), []
+        ids, rows, settled = batch["doc_id"].to_numpy(dtype=np.int64), [], [np.empty(0, dtype=np.int64)]
         for r in range(ranges):
             here = order[ends[r]:ends[r + 1]]
             if len(here):
                 values, inverse, times = np.unique(short[here], return_inverse=True, return_counts=True)
                 met = times[inverse] > 1
                 alone_ids, alone_counts = np.unique(owner[here][~met], return_counts=True)
-                met_ids, met_counts = np.unique(owner[here][met], return_counts=True)
+                settled.append(owner[here][met])
                 rows.append((r, short[here][~met].tobytes(), ids[alone_ids].tobytes(), alone_counts.astype(np.int32).tobytes(),
-                             values[times > 1].tobytes(), ids[met_ids].tobytes(), met_counts.astype(np.int32).tobytes()))
+                             values[times > 1].tobytes(), b"", b""))
+        met_ids, met_counts = np.unique(np.concatenate(settled), return_counts=True)
+        if len(met_ids):
+            rows.append((ranges + int(ids[met_ids[0]]) % ranges, b"", b"", b"", b"", ids[met_ids].tobytes(), met_counts.astype(np.int32).tobytes()))
         yield pd.DataFrame(rows, columns=["part", "hashes", "ids", "counts", "met", "met_ids", "met_counts"])
 
 
@@ -137,21 +157,29 @@ def _count_shared(rows: pd.DataFrame) -> pd.DataFrame:
                          "shared": np.concatenate([counts, _joined(rows["met_counts"], np.int32)])})
 
 
-def _regions(sets: DataFrame, percent: int) -> DataFrame:
-    """Give every document that can have a partner a ``region`` that holds all of its partners.
+def _rarest(sets: DataFrame, percent: int) -> DataFrame:
+    """The rarest shingles of every document within its ``region``, as (``region``, ``shingle``, ``doc_id``, ``short``).
 
-    Partners share at least one of their rarest shingles, whatever the order among equally rare ones;
-    a shingle that only one document holds links nothing but takes its place in that order.
+    Two partners share at least one of them, whatever the order among equally rare ones, and for the
+    smaller partner one marked ``short``: it must share more of its set than the larger. A shingle
+    that only one document holds links nothing but takes its place in that order.
     """
-    held = sets.select("doc_id", "n", F.explode("shingles").alias("shingle"))
-    common = held.groupBy("shingle").agg(F.count("*").alias("holders")).where("holders > 1")
-    rare = (held.join(common, "shingle").groupBy("doc_id", "n")
+    held = sets.select("region", "doc_id", "n", F.explode("shingles").alias("shingle"))
+    common = held.groupBy("region", "shingle").agg(F.count("*").alias("holders")).where("holders > 1")
+    alone = F.col("n") - F.size("rising")
+    return (held.join(common, ["region", "shingle"]).groupBy("region", "doc_id", "n")
             .agg(F.sort_array(F.collect_list(F.struct("holders", "shingle"))).alias("rising"))
-            .withColumn("take", F.col("n") - _floor(F.col("n"), percent) + 1 - (F.col("n") - F.size("rising")))
-            .where("take > 0").select("doc_id", F.explode(F.slice("rising", 1, F.col("take").cast("int"))).alias("s"))
-            .select("doc_id", F.col("s.shingle").alias("shingle")))
-    rare = materialise(rare)
-    first = rare.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("holders")).where("holders > 1")
+            .withColumn("take", F.col("n") - _floor(F.col("n"), percent) + 1 - alone)
+            .withColumn("few", F.col("n") - F.ceil(F.col("n") * 2 * percent / (100 + percent)) + 1 - alone)
+            .where("take > 0").select("region", "doc_id", "few", F.posexplode(F.slice("rising", 1, F.col("take").cast("int"))).alias("at", "s"))
+            .select("region", F.col("s.shingle").alias("shingle"), "doc_id", (F.col("at") < F.col("few")).alias("short")))
+
+
+def _regions(sets: DataFrame, percent: int) -> DataFrame:
+    """Give every document that can have a partner a ``region`` that holds all of its partners."""
+    rare = materialise(_rarest(sets.withColumn("region", F.lit(0)), percent))
+    first = rare.groupBy("shingle").agg(F.min("doc_id").alias("b"), F.count("*").alias("holders"), F.bool_or("short").alias("short")).where(
+        "holders > 1 and short")
     roots = connected_components(rare.join(first, "shingle").select(F.col("doc_id").alias("a"), "b"))
     both = roots.unionByName(roots.select(F.col("component").alias("id"), "component")).distinct()
     return sets.join(both.select(F.col("id").alias("doc_id"), F.col("component").alias("region")), "doc_id")
@@ -173,9 +201,23 @@ def _links(sets: DataFrame, percent: int, limit: int) -> DataFrame:
         new, sets = _around_pivots(large.drop("size"), percent, limit)
         edges += new
         if sets.count() > 0.9 * before:
-            sets = sets.withColumn("region", F.lit(0))
-            edges.append(_in_blocks(sets.withColumn("near", F.lit(True)), sets.withColumn("near", F.lit(False)), percent, limit))
-            return reduce(DataFrame.unionByName, edges)
+            return reduce(DataFrame.unionByName, [*edges, _by_shingle(sets, percent, limit)])
+        sets = sets.drop("region")
+
+
+def _by_shingle(sets: DataFrame, percent: int, limit: int) -> DataFrame:
+    """Compare within each region the documents that share a rare shingle, the smaller partner by its short ones.
+
+    Shingles with the same holders, as in a group of near copies, count as one.
+    """
+    rare = materialise(_rarest(sets, percent))
+    holders = rare.groupBy("region", "shingle").agg(
+        F.count("*").alias("holders"), F.bool_or("short").alias("short"), F.bit_xor(F.xxhash64("doc_id", "short")).alias("x"),
+        F.bit_xor(F.xxhash64("short", "doc_id")).alias("y")).where("holders > 1 and short")
+    once = holders.groupBy("region", "holders", "x", "y").agg(F.min("shingle").alias("shingle")).select("region", "shingle")
+    placed = rare.join(once, ["region", "shingle"]).select(F.xxhash64("region", "shingle").alias("cell"), "doc_id", "short")
+    placed = placed.join(sets.select("doc_id", "n", "shingles"), "doc_id").withColumnRenamed("cell", "region")
+    return _in_blocks(placed.where("short").withColumn("near", F.lit(True)), placed.withColumn("near", F.lit(False)), percent, limit)
 
 
 def _around_pivots(large: DataFrame, percent: int, limit: int) -> tuple[list[DataFrame], DataFrame]:
@@ -195,7 +237,7 @@ def _around_pivots(large: DataFrame, percent: int, limit: int) -> tuple[list[Dat
     columns = ["region", "doc_id", "n", "shingles", "near"]
     return ([met.where("near").select(F.col("doc_id").alias("a"), F.col("pivot_id").alias("b")),
              _in_blocks(inner.select(columns), edge.select(columns), percent, limit)],
-            rest.select("doc_id", "n", "shingles"))
+            rest.select("region", "doc_id", "n", "shingles"))
 
 
 def _in_blocks(inner: DataFrame, edge: DataFrame, percent: int, limit: int) -> DataFrame:
