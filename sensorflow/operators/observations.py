@@ -6,7 +6,7 @@ batch log and a stream. Messages keep their identity (topic, partition, offset).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.functions.columns import parse_timestamp, seconds_between
@@ -65,6 +65,27 @@ def flatten_conditions(messages: DataFrame) -> DataFrame:
                            F.col("w.description").alias("description"), F.col("w.icon").alias("icon"))
 
 
+def hourly_series(messages: DataFrame) -> DataFrame:
+    """Complete hourly temperature series of every site, from its first observed hour to its last.
+
+    An hour holds the mean of its observations; hours without any lie on the straight line between the
+    nearest observed ones and are marked ``filled``. Long gaps are filled in pieces of 1,000 hours.
+    """
+    obs = with_event_time(parse_messages(messages, keep=[])).where("name IS NOT NULL AND event_time IS NOT NULL AND main.temp IS NOT NULL")
+    hours = obs.groupBy("name", F.unix_timestamp(F.date_trunc("hour", "event_time")).alias("start")).agg(
+        F.count(F.lit(1)).alias("n"), F.avg("main.temp").alias("level"))
+    by_hour = Window.partitionBy("name").orderBy("start")
+    spans = hours.withColumns({
+        "steps": F.coalesce(F.floor((F.lead("start").over(by_hour) - F.col("start")) / 3600), F.lit(1)),
+        "rise": F.coalesce(F.lead("level").over(by_hour) - F.col("level"), F.lit(0.0))})
+    pieces = spans.withColumn("piece", F.explode(F.expr("sequence(0L, steps - 1, 1000L)")))
+    each = pieces.withColumn("step", F.explode(F.expr("sequence(piece, least(piece + 999, steps - 1))")))
+    filled = F.col("step") > 0
+    return each.select("name", F.timestamp_seconds(F.col("start") + 3600 * F.col("step")).alias("hour_start"),
+                       F.when(filled, F.lit(0)).otherwise(F.col("n")).alias("n_observations"),
+                       (F.col("level") + F.col("rise") * F.col("step") / F.col("steps")).alias("temp"), filled.alias("filled"))
+
+
 def site_daily_summary(messages: DataFrame) -> DataFrame:
     """Per site and day of event time: message count and temperature/humidity statistics."""
     obs = with_event_time(parse_messages(messages, keep=[]))

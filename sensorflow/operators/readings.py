@@ -129,6 +129,30 @@ def profile_drift(raw: DataFrame, as_of: str, days: int = 7) -> DataFrame:
                                              F.sqrt(F.avg(F.col("change") * F.col("change"))).alias("drift"))
 
 
+def peer_bias(raw: DataFrame) -> DataFrame:
+    """How much warmer each device reads than the median of the other devices of its city, hour by hour.
+
+    A device's level is its mean in an hour. The median without a device follows from its position among
+    the levels of its city and the (up to) three levels in the middle, so devices are never paired.
+    Returns ``n_hours`` with both levels and their mean difference ``bias``, for devices with any.
+    """
+    group = ["city_key", "hour"]
+    levels = (valid_readings(raw, need_device=True, need_city=True)
+              .groupBy("city_key", F.date_trunc("hour", "t").alias("hour"), "device_id")
+              .agg(F.avg(F.col("v").cast("double")).alias("level")))
+    placed = sequences.with_context(levels, group, ["level", "device_id"], F.floor("level"), []).where("total > 1").withColumn(
+        "from_middle", F.col("pos") - F.floor(F.col("total") / 2) - 1)
+    below, middle, above = (F.max(F.when(F.col("from_middle") == i, F.col("level"))) for i in (-1, 0, 1))
+    middles = placed.where("from_middle BETWEEN -1 AND 1").groupBy(*group).agg(
+        below.alias("below"), middle.alias("middle"), above.alias("above"))
+    peers = F.expr("""CASE WHEN total % 2 = 0 THEN IF(from_middle < 0, middle, below)
+                           WHEN from_middle < 0 THEN (middle + above) / 2
+                           WHEN from_middle = 0 THEN (below + above) / 2
+                           ELSE (below + middle) / 2 END""")
+    return placed.join(middles, group).groupBy("device_id", "city_key").agg(
+        F.count(F.lit(1)).alias("n_hours"), F.avg(F.col("level") - peers).alias("bias"))
+
+
 def city_status_rollup(raw: DataFrame, sensors: DataFrame) -> DataFrame:
     """Enriched reading counts and mean temperature by city and status, with subtotals."""
     value = F.when(is_finite("v"), F.col("v").cast("double"))

@@ -94,3 +94,8 @@ def forecast_site_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly temperature forecast of every site for one day, learned from the days before, beside what came."""
     observed = O.with_event_time(O.parse_messages(_messages(spark, data_dir), keep=[]))
     return forecast_day(observed.selectExpr("name", "event_time AS t", "main.temp AS temp"), FORECAST_DAY)
+
+
+def site_hourly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly temperatures of every site without holes, missing hours filled between their neighbours."""
+    return O.hourly_series(_messages(spark, data_dir))

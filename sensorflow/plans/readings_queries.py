@@ -495,3 +495,17 @@ WITH p AS (SELECT device_id, hour(t) AS h,
            GROUP BY 1, 2)
 SELECT device_id, CAST(count(now - before) AS INTEGER) AS n_hours, sqrt(avg((now - before) ** 2)) AS drift FROM p GROUP BY 1
 """
+
+
+def sensor_peer_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much warmer or colder each device reads than the other devices of its city."""
+    return R.peer_bias(_readings(spark, data_dir))
+
+
+SENSOR_PEER_BIAS_SQL = f"""
+WITH l AS (SELECT device_id, city_key, date_trunc('hour', t) AS h, avg(CAST(v AS DOUBLE)) AS level
+           FROM {SQL_VALID} WHERE device_id IS NOT NULL AND city IS NOT NULL GROUP BY 1, 2, 3),
+     p AS (SELECT a.device_id, a.city_key, a.h, a.level, median(b.level) AS peers
+           FROM l a JOIN l b ON a.city_key = b.city_key AND a.h = b.h AND a.device_id <> b.device_id GROUP BY 1, 2, 3, 4)
+SELECT device_id, city_key, count(*) AS n_hours, avg(level - peers) AS bias FROM p GROUP BY 1, 2
+"""

@@ -13,7 +13,7 @@ import re
 
 import pytest
 
-from sensorflow.operators.observations import field_inventory
+from sensorflow.operators.observations import field_inventory, hourly_series
 from sensorflow.plans import message_queries as M
 from sensorflow.session import use_required_settings
 from sensorflow.streaming import queries as S
@@ -245,6 +245,36 @@ def test_observation_gaps(spark, log):
     same(M.observation_gap_report(spark, data_dir).collect(), expected)
 
 
+def test_hourly_series(spark, log):
+    data_dir, messages = log
+    temps = collections.defaultdict(lambda: collections.defaultdict(list))
+    for value, *_ in messages:
+        _, main, _, name, stamp = parse(value)
+        t = event_time(stamp)
+        if name is not None and t is not None and main and main[0] is not None:
+            temps[name][t.replace(minute=0, second=0, microsecond=0)].append(main[0])
+    expected = []
+    for name, hours in temps.items():
+        means = {h: sum(v) / len(v) for h, v in hours.items()}
+        ordered = sorted(means)
+        for a, b in zip(ordered, [*ordered[1:], None]):
+            expected.append((name, a, len(hours[a]), means[a], False))
+            steps = int((b - a).total_seconds()) // 3600 if b else 1
+            expected += [(name, a + dt.timedelta(hours=i), 0, means[a] + (means[b] - means[a]) * i / steps, True)
+                         for i in range(1, steps)]
+    same(M.site_hourly_series(spark, data_dir).collect(), expected)
+
+
+def test_hourly_series_over_a_long_gap(spark):
+    # Made-up observations, 2,500 hours apart.
+    first, last = dt.datetime(2026, 1, 1, 5, 30), dt.datetime(2026, 1, 1, 5, 10) + dt.timedelta(hours=2500)
+    values = [(json.dumps({"name": "Far", "main": {"temp": temp}, "ingest_time": t.isoformat()}).encode(),)
+              for t, temp in ((first, 0), (last, 250))]
+    got = sorted(hourly_series(spark.createDataFrame(values, "value binary")).collect(), key=lambda r: r.hour_start)
+    assert [round(r.temp, 6) for r in got] == [round(i / 10, 6) for i in range(2501)]
+    assert [r.n_observations for r in got if not r.filled] == [1, 1]
+
+
 def field_kinds(value, path=""):
     """Distinct (path, kind) pairs of all values inside a parsed JSON value."""
     children = [(f"{path}.{k}" if path else k, v) for k, v in value.items()] if isinstance(value, dict) else [
