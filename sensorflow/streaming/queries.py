@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sensorflow.functions.payloads import OBSERVATION_SCHEMA
 from sensorflow.operators.observations import preview_columns
-from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED
+from sensorflow.plans.readings_queries import SQL_STAMP, SQL_TYPED, SQL_VALID
 from sensorflow.plans.table_jobs import route_responses
 from sensorflow.session import scratch_dir, use_required_settings
 from sensorflow.sinks.compaction import merge_small_files, read_merged
@@ -23,6 +23,7 @@ from sensorflow.sources.files import read_table, stream_table
 from sensorflow.sources.kafka import MESSAGE_SCHEMA, message_file_stream
 from sensorflow.streaming import observations as SO
 from sensorflow.streaming import readings as SR
+from sensorflow.streaming.heat import current_heat_alerts, start_heat_alerts
 from sensorflow.streaming.sinks import latest_per_key, run_until_done, start_file_sink
 
 SMALL_FILES = 24
@@ -133,6 +134,24 @@ FROM {SQL_TYPED} r WHERE {SQL_STAMP} IS NOT NULL AND t IS NOT NULL AND city IS N
 """
 
 
+def stream_heat_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Periods in which a device stays above 35 degrees, from a stream over the landed files."""
+    work = scratch_dir(spark, "heat-alerts")
+    run_until_done(start_heat_alerts(_readings_stream(spark, data_dir), f"{work}/alerts", f"{work}/ckpt", available_now=True))
+    return current_heat_alerts(spark, f"{work}/alerts")
+
+
+STREAM_HEAT_ALERTS_SQL = f"""
+WITH p AS (SELECT device_id, t, max(v) AS v FROM {SQL_VALID} r
+           WHERE {SQL_STAMP} IS NOT NULL AND device_id IS NOT NULL GROUP BY 1, 2),
+     r AS (SELECT *, lead(t) OVER (PARTITION BY device_id ORDER BY t) AS following,
+                  row_number() OVER (PARTITION BY device_id ORDER BY t)
+                  - row_number() OVER (PARTITION BY device_id, v > 35 ORDER BY t) AS run FROM p)
+SELECT device_id, min(t) AS started_at, last(following ORDER BY t) AS ended_at, count(*) AS n_times, max(v) AS peak_temperature
+FROM r WHERE v > 35 GROUP BY device_id, run HAVING count(*) >= 3
+"""
+
+
 def stream_enrich_reading_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed files enriched as they arrive; returns what the stream appended."""
     work = scratch_dir(spark, "enrich-files")
