@@ -5,10 +5,12 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from sensorflow.session import checkpoint_root
 
 TEXT_SLICE_BYTES = 4_000_000
+KEY_MARKS = 1 << 26
 
 
 def slices_by_size(texts: list, limit: int = TEXT_SLICE_BYTES) -> Iterator[slice]:
@@ -29,3 +31,17 @@ def materialise(df: DataFrame) -> DataFrame:
     lost executor costs no recomputation and later steps do not repeat the work."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint()
+
+
+def keep_marked(rows: DataFrame, found: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop most rows whose ``keys`` aren't in ``found``, without shuffling ``rows``; none of the others is lost.
+
+    Each key sets one of ``KEY_MARKS`` bits, whatever the number of keys, so at most 8 MB are broadcast. With
+    very many keys most bits are set and fewer rows are dropped; an exact step has to follow.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(KEY_MARKS))
+    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marks = found.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("marks"))
+    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("position") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    return (rows.withColumns({"bucket": bucket, "position": position}).join(F.broadcast(marks), "bucket")
+            .where(F.floor(byte / F.pow(F.lit(2), F.col("position") % 8)) % 2 == 1).select(rows.columns))

@@ -2,7 +2,8 @@
 
 Texts can only be equal when their lengths are, then when their first characters hash alike, then when
 the digest of the whole text is the same. Every step groups only what the step before left in a group
-of several, and works on short signature rows; texts are read once and never shuffled.
+of several, and works on short signature rows; texts are read once and never shuffled. Lengths and first
+characters are only counted, never gathered, so a length that very many texts have is no single task's work.
 """
 
 from __future__ import annotations
@@ -10,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.batches import materialise
+from sensorflow.llm.batches import keep_marked, materialise
 
 HEAD_CHARS = 256
 
@@ -33,7 +34,7 @@ def exact_duplicates(documents: DataFrame) -> DataFrame:
         F.sha2(text, 256).alias("text_sha256")))
     left = signed
     for keys in (["length"], ["length", "head"]):
-        left = left.join(left.groupBy(*keys).count().where("count > 1").select(*keys), keys, "left_semi")
+        left = keep_marked(left, left.groupBy(*keys).count().where("count > 1"), keys)
     groups = left.groupBy("text_sha256").agg(F.min("doc_id").alias("first_id"), F.count("*").alias("members")).where(
         "members > 1")
     keep = F.coalesce("first_id", "doc_id")

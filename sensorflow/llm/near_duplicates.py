@@ -24,14 +24,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sensorflow.llm.batches import materialise
+from sensorflow.llm.batches import keep_marked, materialise
 from sensorflow.llm.components import connected_components
 from sensorflow.llm.shingles import shingle_sets
 
 MIN_PERCENT = 75
 REGION_SHINGLES = 4_000_000
 RANGE_HASHES = 1_000_000
-ID_MARKS = 1 << 26
 
 
 def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT, region_shingles: int = REGION_SHINGLES) -> DataFrame:
@@ -51,7 +50,7 @@ def near_duplicates(documents: DataFrame, percent: int = MIN_PERCENT, region_shi
     likely = materialise(_shared_hashes(documents, signed, percent).join(signed, "doc_id")
               .where(F.col("shared") >= _spare(_floor(F.col("n"), percent)))
               .join(copies, "digest").where("doc_id = first_id").select("doc_id"))
-    sets = materialise(_marked(documents.select("doc_id", "text"), likely).join(likely, "doc_id", "left_semi").mapInPandas(
+    sets = materialise(keep_marked(documents.select("doc_id", "text"), likely, ["doc_id"]).join(likely, "doc_id", "left_semi").mapInPandas(
         _with_sets, "doc_id long, n int, shingles array<long>"))
     found = connected_components(_links(sets, percent, region_shingles))
     groups = (copies.join(found.withColumnRenamed("id", "first_id"), "first_id", "left")
@@ -73,20 +72,6 @@ def _spare(n):
     return F.greatest(F.lit(1), F.floor(n / 12)) if not isinstance(n, int) else max(1, n // 12)
 
 
-def _marked(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """Drop most documents outside ``ids`` where they are read, so that their texts aren't shuffled.
-
-    Each id sets one of ``ID_MARKS`` bits, whatever the number of ids, so at most 8 MB are broadcast. With
-    very many ids most bits are set and fewer documents are dropped here; an exact join has to follow.
-    """
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(ID_MARKS))
-    bucket, position = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    marks = ids.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(position).alias("marks"))
-    byte = F.conv(F.hex(F.substring("marks", F.floor(F.col("position") / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    return (documents.withColumns({"bucket": bucket, "position": position}).join(F.broadcast(marks), "bucket")
-            .where(F.floor(byte / F.pow(F.lit(2), F.col("position") % 8)) % 2 == 1).select(documents.columns))
-
-
 def _sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         rows = [(len(s), hashlib.blake2b(s.tobytes(), digest_size=16).digest()) for s in shingle_sets(batch["text"].tolist())]
