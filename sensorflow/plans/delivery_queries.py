@@ -221,7 +221,7 @@ def scheduled_batch_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land all readings as CSV files by day, run the weekly cycles over them and the offers to a new registry,
     and return what the catalog table holds."""
     work = scratch_dir(spark, "schedule")
-    relayout_by_batch(read_table(spark, data_dir, "readings"), f"{work}/landing", unit="day")
+    relayout_by_batch(read_table(spark, data_dir, "readings"), f"{work}/landing", unit="day", compressed=True)
     log, offers = RunLog(spark, f"{work}/runs"), read_table(spark, data_dir, "registry_offers")
     delivery = Delivery(f"{work}/staging", catalog_table=work.rsplit("/", 1)[1].replace("-", "_"),
                         catalog_location=f"{work}/table", export_path=f"{work}/export")

@@ -49,7 +49,7 @@ class Ledger:
 
 def landed_files(spark: SparkSession, landing: str, until: datetime) -> DataFrame:
     """Files (``path``) stamped before ``until``, by their own name or that of their batch folder."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.csv").load(landing)
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).option("pathGlobFilter", "*.{csv,csv.gz}").load(landing)
     folder = F.regexp_extract("path", r"/batch_ts=(\d{8}_\d{6})/[^/]*$", 1)
     stamp = F.try_to_timestamp(F.coalesce(filename_stamp_text("path"), folder), F.lit(LANDED_STAMP_FORMAT))
     return files.select("path").where(stamp < F.lit(until))
@@ -108,4 +108,4 @@ def deliver_cycle(spark: SparkSession, rows: DataFrame, d: Delivery, until: date
         jdbc_delete_range(spark, d.jdbc_options, d.jdbc_table, until, until + timedelta(microseconds=1), ts=CYCLE_COLUMN)
         jdbc_append(rows, d.jdbc_options, d.jdbc_table)
     if d.export_path:
-        csv_export(spark.table(d.catalog_table), d.export_path)
+        csv_export(spark.table(d.catalog_table), d.export_path, (), CYCLE_COLUMN, until)

@@ -47,7 +47,7 @@ def split_quarantine(raw: DataFrame, clean_path: str, quarantine_path: str) -> d
     return {"clean": counts.pop(None, 0), "quarantined": sum(counts.values())}
 
 
-def relayout_by_batch(raw: DataFrame, landing_dir: str, unit: str = "second") -> DataFrame:
+def relayout_by_batch(raw: DataFrame, landing_dir: str, unit: str = "second", compressed: bool = False) -> DataFrame:
     """Land rows of correctly named files as headed CSV, one folder per batch second.
 
     A larger ``unit``, such as an hour or a day, cuts the folders' stamps to it and gives fewer, larger files.
@@ -55,7 +55,7 @@ def relayout_by_batch(raw: DataFrame, landing_dir: str, unit: str = "second") ->
     """
     landed = raw.where(filename_timestamp("source_file").isNotNull()).select(
         *LANDED_COLUMNS, format_timestamp(F.date_trunc(unit, filename_timestamp("source_file")), "stamp").alias("batch_ts"))
-    csv_landing(landed, landing_dir, mode="overwrite")
+    csv_landing(landed, landing_dir, mode="overwrite", compressed=compressed)
     return (raw.where(filename_timestamp("source_file").isNull())
             .groupBy("source_file").agg(F.count(F.lit(1)).alias("n_rows")))
 

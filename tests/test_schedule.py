@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
 import uuid
 
 import pytest
@@ -68,3 +70,22 @@ def test_a_cycle_that_died_is_repeated_as_a_whole(flow, monkeypatch, step):
             run(DAY[2])
     assert run(DAY[2]) == 2
     assert held() == [("a", "dev-1", None, 2)] * 2 + [("b", "dev-2", "active", 3), ("e", "dev-1", None, 3)]
+
+
+def test_export_holds_the_whole_table_but_writes_only_the_new_cycle(spark, flow, workdir):
+    run, held, land, table = flow
+    files = lambda: {path: os.path.getmtime(path) for path in glob.glob(f"{workdir}/export/*/*.csv.gz")}
+    run(DAY[1])
+    first = files()
+    run(DAY[2])
+    assert first and first.items() < files().items()
+    columns = ["name", "device_id", "status", CYCLE_COLUMN]
+    exported = spark.read.option("header", True).csv(f"{workdir}/export").select(*columns)
+    assert sorted(map(str, exported.collect())) == sorted(map(str, spark.table(table).select(*columns).collect()))
+
+
+def test_compressed_landings_are_read(spark, flow, workdir):
+    run, held, *_ = flow
+    late = [("packed", None, "21.5", "dev-1", "2026-03-01T10:00:00", "20260301_100001")]
+    csv_landing(spark.createDataFrame(late, LANDED), f"{workdir}/landing", compressed=True)
+    assert run(DAY[1]) == 3 and ("packed", "dev-1", None, 2) in held()
