@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from sensorflow.operators.readings import valid_readings
@@ -60,21 +60,26 @@ def kmeans_profiles(raw: DataFrame, k: int = 4, seed: int = 7, max_iter: int = 3
                       dist.alias("distance"))
 
 
-def fit_anomaly_model(raw: DataFrame, train_until, key: str = "device_id", min_readings: int = 30,
-                      accuracy: int = 10000) -> DataFrame:
+def fit_anomaly_model(raw: DataFrame, train_until, key: str = "device_id", min_readings: int = 30) -> DataFrame:
     """Learn the normal temperature of each device, or of each ``city_key``, from readings before ``train_until``.
 
-    The model is robust: the median and the median absolute deviation (MAD) of the key's valid
-    temperatures, from mergeable quantile sketches (two aggregates, no per-key collection). Keys with
-    fewer than ``min_readings`` readings get no model of their own; readings without a city share one.
+    The model is robust: the (lower) median and the median absolute deviation (MAD) of the key's valid
+    temperatures. Equal temperatures of a key are counted before anything is sorted, so a key that holds a
+    large share of the readings takes little more room than others. Keys with fewer than ``min_readings``
+    readings get no model of their own; readings without a city share one.
     """
     v = valid_readings(raw, need_device=True).where(F.col("t") < F.lit(train_until).cast("timestamp")).select(
         F.coalesce(key, F.lit("")).alias(key), "v")
-    med = v.groupBy(key).agg(F.count(F.lit(1)).alias("n_train"),
-                                     F.percentile_approx("v", 0.5, accuracy).cast("double").alias("median"))
-    dev = v.join(med, key).select(key, F.abs(F.col("v") - F.col("median")).alias("d"))
-    mad = dev.groupBy(key).agg(F.percentile_approx("d", 0.5, accuracy).cast("double").alias("mad"))
-    return med.join(mad, key).where(F.col("n_train") >= min_readings)
+    counts = v.groupBy(key, "v").agg(F.count(F.lit(1)).alias("n")).withColumn("at", F.col("v").cast("double"))
+    whole = Window.partitionBy(key)
+    up_to = F.sum("n").over(whole.orderBy("at").rowsBetween(Window.unboundedPreceding, 0))
+    upper = F.when(F.col("up_to") * 2 >= F.col("n_train"), F.col("at"))
+    placed = counts.withColumn("up_to", up_to).withColumn("n_train", F.sum("n").over(whole)).withColumn(
+        "median", F.min(upper).over(whole)).where(F.col("n_train") >= min_readings)
+    away = placed.withColumn("at", F.abs(F.col("at") - F.col("median"))).withColumn("up_to", up_to)
+    # Rebalanced, the model has a shuffle of its own: joins with it know its real size and can split a hot key's readings.
+    return away.groupBy(key).agg(F.first("n_train").alias("n_train"), F.first("median").alias("median"),
+                                 F.min(upper).alias("mad")).hint("rebalance")
 
 
 def score_readings(raw: DataFrame, model: DataFrame, score_from, city_model: DataFrame | None = None,

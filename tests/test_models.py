@@ -62,3 +62,12 @@ def test_devices_with_few_readings_get_a_cluster_and_their_citys_model(spark):
     assert got == {"busy": ("device", False), "rare": ("city", True)}
     alone = {r.device_id: (r.scored_by, r.is_anomaly) for r in models.score_readings(raw, own, split).collect()}
     assert alone == {"busy": ("device", False), "rare": ("none", None)}  # nothing to judge it by
+
+
+def test_equal_temperatures_are_counted_before_the_model_sorts_them(spark):
+    # Made-up readings: one device repeats two temperatures, so that the model needs two rows of it only.
+    raw = spark.createDataFrame(readings([("hot", m, 20.0 if m % 3 else 26.0) for m in range(900)]), RAW_DDL)
+    model = models.fit_anomaly_model(raw, T0 + dt.timedelta(days=9))
+    assert [tuple(row) for row in model.collect()] == [("hot", 900, 20.0, 0.0)]
+    plan = model._jdf.queryExecution().executedPlan().toString()
+    assert "Join" not in plan and "partial_count" in plan
