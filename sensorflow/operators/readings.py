@@ -247,19 +247,16 @@ def zscore_outliers(raw: DataFrame, min_readings: int = 30, threshold: float = 3
 def rolling_device_mean(raw: DataFrame, span_seconds: int = 3600) -> DataFrame:
     """Attach to each valid reading its device's mean temperature over (t - span, t].
 
-    Readings are first summed per (device, time): rows landed together share a time, so the
-    bucketed window then runs over a device's distinct times, never over all rows of a hot device.
-    The result joins back to the readings on (device, time), a hash join spread over many times.
+    Readings are shuffled once, by device and some hours. There they are gathered per time, as rows landed
+    together share one, so the window runs over a device's distinct times, never over all rows of a hot device.
     """
     v = valid_readings(raw, need_device=True).select("device_id", "t", "v")
-    per_time = v.groupBy("device_id", "t").agg(F.count(F.lit(1)).alias("cnt"),
-                                                 F.sum(F.col("v").cast("double")).alias("sv"))
-    rolled = sequences.rolling_sum(per_time, ["device_id"], "t", span_seconds, ["sv"], "cnt")
-    rolled = rolled.select("device_id", "t", F.col("rolling_cnt").cast("long").alias("rolling_n"),
-                           (F.col("rolling_sv") / F.col("rolling_cnt")).alias("rolling_avg"))
-    return (v.join(rolled, ["device_id", "t"])
-            .select("device_id", F.col("t").alias("created_at"), F.col("v").alias("temperature"),
-                    "rolling_n", "rolling_avg"))
+    per_time = (sequences.overlapping(v, ["device_id"], "t", span_seconds).groupBy("device_id", sequences.BUCKET, "t")
+                .agg(F.count(F.lit(1)).alias("cnt"), F.sum(F.col("v").cast("double")).alias("sv"), F.collect_list("v").alias("values")))
+    rolled = sequences.rolling_over(per_time, ["device_id"], "t", span_seconds, ["cnt", "sv"])
+    return rolled.select("device_id", F.col("t").alias("created_at"), F.explode("values").alias("temperature"),
+                         F.col("rolling_cnt").cast("long").alias("rolling_n"),
+                         (F.col("rolling_sv") / F.col("rolling_cnt")).alias("rolling_avg"))
 
 
 def temperature_changes(raw: DataFrame) -> DataFrame:

@@ -144,26 +144,33 @@ def with_context(df: DataFrame, keys: list[str], order: list[str], bucket: Colum
     return out.drop("_pos_in_bucket", "_in_bucket", "_bucket_last", "_bucket_weight", "_carry", "_offset", BUCKET)
 
 
+# Spans of a rolling window that are kept together. Only the last one is copied, as context of what follows.
+SPANS = 8
+
+
+def _span_bucket(ts: str, span_seconds: int) -> Column:
+    return F.floor(F.unix_micros(F.col(ts)) / F.lit(SPANS * span_seconds * 1_000_000))
+
+
+def overlapping(df: DataFrame, keys: list[str], ts: str, span_seconds: int) -> DataFrame:
+    """Bring rows of a key and ``SPANS`` spans together, with the rows of the span before them, for ``rolling_over``."""
+    home = _span_bucket(ts, span_seconds)
+    last = F.pmod(F.unix_micros(F.col(ts)), F.lit(SPANS * span_seconds * 1_000_000)) > (SPANS - 1) * span_seconds * 1_000_000
+    return df.withColumn(BUCKET, F.explode(F.when(last, F.array(home, home + 1)).otherwise(F.array(home)))).repartition(*keys, BUCKET)
+
+
+def rolling_over(df: DataFrame, keys: list[str], ts: str, span_seconds: int, sums: list[str]) -> DataFrame:
+    """Add ``rolling_`` sums over (t - span, t] to ``overlapping`` rows and drop the copies among them."""
+    w = Window.partitionBy(*keys, BUCKET).orderBy("_us").rangeBetween(-(span_seconds * 1_000_000 - 1), 0)
+    out = df.withColumn("_us", F.unix_micros(F.col(ts)))
+    out = out.withColumns({"rolling_" + c: F.sum(c).over(w) for c in sums})
+    return out.where(F.col(BUCKET) == _span_bucket(ts, span_seconds)).drop("_us", BUCKET)
+
+
 def rolling_sum(df: DataFrame, keys: list[str], ts: str, span_seconds: int, sums: list[str],
                 count_col: str) -> DataFrame:
-    """For each row, sum ``sums`` and ``count_col`` over rows of its key with time in (ts - span, ts].
-
-    Rows are bucketed by ``span_seconds``; each row is also copied into the following bucket as
-    context, so every window partition holds at most two spans of one key.
-    """
-    span_us = span_seconds * 1_000_000
-    micros = F.unix_micros(F.col(ts))
-    base = df.withColumn("_us", micros).withColumn("_home", F.floor(F.col("_us") / F.lit(span_us)))
-    # One pass: each row is emitted in its own bucket and, as context, in the next one.
-    copies = F.explode(F.array(F.struct(F.col("_home").alias("b"), F.lit(True).alias("own")),
-                               F.struct((F.col("_home") + 1).alias("b"), F.lit(False).alias("own"))))
-    both = base.withColumn("_copy", copies).withColumn(BUCKET, F.col("_copy.b")) \
-        .withColumn("_own", F.col("_copy.own")).drop("_copy", "_home")
-    w = Window.partitionBy(*keys, BUCKET).orderBy("_us").rangeBetween(-(span_us - 1), 0)
-    out = both
-    for c in [count_col, *sums]:
-        out = out.withColumn("rolling_" + c, F.sum(c).over(w))
-    return out.where("_own").drop("_us", "_own", BUCKET)
+    """For each row, sum ``sums`` and ``count_col`` over rows of its key with time in (ts - span, ts]."""
+    return rolling_over(overlapping(df, keys, ts, span_seconds), keys, ts, span_seconds, [count_col, *sums])
 
 
 def asof_last(keys_df: DataFrame, events: DataFrame, key: str, ts: str, event_ts: str,
