@@ -309,9 +309,25 @@ def unknown_cities_error(lookup: DataFrame) -> str | None:
     return "unknown cities in readings: " + ", ".join(repr(c) for c in unknown)
 
 
+# Marks for row hashes: at most 32 MB, however many rows repeat.
+MARKS = 1 << 28
+
+
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Groups of readings rows equal in all six columns (NULL equal to NULL) with 2+ members."""
-    return (raw.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
+    """Groups of readings rows equal in all six columns (NULL equal to NULL) with 2+ members.
+
+    Only hashes of the rows are brought together at first. Those that repeat set marks in small bitmaps, which
+    every task gets; rows without a mark are single and stay where they are. The marked ones are compared in full.
+    """
+    row = F.xxhash64(*RAW_COLUMNS)
+    repeated = raw.groupBy(row.alias("row")).agg(F.count(F.lit(1)).alias("n")).where(F.col("n") > 1)
+    mark = F.pmod("row", F.lit(MARKS))
+    marks = repeated.groupBy(F.bitmap_bucket_number(mark).alias("bitmap")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position(mark)).alias("bits"))
+    placed = raw.withColumn("row", row).withColumns({"bitmap": F.bitmap_bucket_number(mark), "bit": F.bitmap_bit_position(mark)})
+    marked = placed.join(F.broadcast(marks), "bitmap").where(F.expr(
+        "getbit(CAST(conv(hex(substring(bits, CAST(bit DIV 8 AS INT) + 1, 1)), 16, 10) AS INT), CAST(bit % 8 AS INT)) = 1"))
+    return (marked.groupBy(*RAW_COLUMNS).agg(F.count(F.lit(1)).alias("n_copies"))
             .where(F.col("n_copies") > 1))
 
 

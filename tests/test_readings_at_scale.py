@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from sensorflow.operators.readings import RAW_COLUMNS, rolling_device_mean
+from sensorflow.operators.readings import RAW_COLUMNS, duplicate_rows, rolling_device_mean
 
 RAW_DDL = ", ".join(f"{column} string" for column in RAW_COLUMNS)
 
@@ -12,6 +12,14 @@ def exchanges(df):
     return [line for line in df._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line or "Repartition" in line]
 
 
+def test_duplicates_are_told_by_all_columns_and_single_rows_stay(spark):
+    twice = [("a", None, "1", "d", "t", "f"), (None, "a", "1", "d", "t", "f")]
+    single = [(f"n{i}", "c", "1", "d", "t", "f") for i in range(500)]
+    found = duplicate_rows(spark.createDataFrame(twice * 2 + twice[:1] + single, RAW_DDL))
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(*twice[0], 3), (*twice[1], 2)], key=str)
+    assert any("Join" in line for line in exchanges(found))  # marked rows only are brought together
+
+
 def test_rolling_mean_shuffles_readings_once_and_keeps_repeats(spark):
     rows = [("n", "c", value, "d", f"2026-03-01T{at}", "f") for value, at in (
         ("10", "07:00:00"), ("20", "07:30:00"), ("20", "07:30:00"), ("40", "08:00:00"), ("50", "09:30:00"))]
