@@ -117,6 +117,25 @@ def _window_hours(runs: DataFrame, lo: datetime, hi: datetime) -> DataFrame:
         F.sequence(first, last, F.expr("INTERVAL 1 HOUR"))).alias("_hour"))
 
 
+def _unsettled(raw: DataFrame, as_of: datetime, end: datetime | None, sensors: DataFrame, repairs: DataFrame) -> tuple[datetime | None, int]:
+    """The first creation time before ``end`` in files landed by ``as_of``, and how many times of files the last
+    repair left open. It left none that it could read, unless a sensor was registered after it.
+
+    A file's rows share few creation times, so each is parsed once, not once a row.
+    """
+    times = raw.groupBy("source_file", "created_at").agg(F.count(F.lit(1)).alias("n")).select(
+        F.when(F.col("n") > 0, parse_timestamp("created_at")).alias("t"),
+        F.when(F.col("n") > 0, filename_timestamp("source_file")).alias("landed"))
+    due = times.where((F.col("landed") <= F.lit(as_of)) & (F.col("t") < F.lit(end).cast("timestamp")))
+    registered = sensors.agg(F.max("created_at")).first()[0]
+    last = repairs.orderBy(F.col("started_at").desc()).limit(1).where(F.lit(registered).isNull() | (F.col("started_at") >= F.lit(registered)))
+    settled = ((F.col("t") >= F.col("window_start")) & (F.col("t") < F.col("window_end"))
+               & (F.col("landed") >= F.date_trunc("second", "window_start")) & (F.col("landed") <= F.col("started_at")))
+    found = due.join(F.broadcast(last.select("run_id", "window_start", "window_end", "started_at")), settled, "left").agg(
+        F.min("t").alias("first"), F.count(F.when(F.col("run_id").isNull(), F.lit(1))).alias("n_open")).first()
+    return found["first"], found["n_open"]
+
+
 def missed_readings(raw: DataFrame, sensors: DataFrame, runs: DataFrame, as_of: datetime,
                     job: str = "readings_enrich", repair_job: str = REPAIR_JOB) -> DataFrame:
     """Enriched readings that committed runs of ``job`` passed over and no committed repair delivered.
@@ -134,9 +153,9 @@ def missed_readings(raw: DataFrame, sensors: DataFrame, runs: DataFrame, as_of:
     due = typed.where((F.col("_landed") <= F.lit(as_of)) & (F.col("created_at") < F.lit(end).cast("timestamp")))
     known = sensors.where(F.col("created_at").isNull() | (F.col("created_at") <= F.lit(as_of)))
     pairs = due.join(known.select("device_id", "status", F.col("created_at").alias("_registered")), "device_id")
-    first = due.agg(F.min("created_at")).first()[0]
-    if first is None:
-        return project_enriched(pairs)
+    first, n_open = _unsettled(raw, as_of, end, known, _committed(runs, repair_job))
+    if not n_open:
+        return project_enriched(pairs.where(F.lit(False)))
     hours = _window_hours(_committed(runs, job, repair_job), first, end)
     delivered = (
         (F.date_trunc("hour", "created_at") == F.col("_hour"))
