@@ -64,6 +64,19 @@ def test_cached_words_survive_a_full_cache(odd_texts):
     assert [small.encode([t])[0].tolist() for t in odd_texts] == once
 
 
+def test_signs_behind_words_are_encoded_once(monkeypatch):
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = WordCachedEncoder(file.read())
+    rng, whole, given = random.Random(4), encoder._encode, []
+    words = ["".join(rng.choices("thaeinéñß", k=9)) for _ in range(500)]
+    texts = [" ".join(word + rng.choice([",", ".", "...", "'s", "$1", ""]) for word in words) for _ in range(20)]
+    texts.append("don't they'll ab×c aΩb Ωa, e\u0301a x2 a_b it's\nso é.\nEn")
+    expected = [np.frombuffer(ids, dtype=np.uint32).tolist() for ids in whole(texts)]
+    monkeypatch.setattr(encoder, "_encode", lambda new: given.extend(new) or whole(new))
+    assert [ids.tolist() for ids in encoder.encode(texts)] == expected
+    assert len(given) < 20
+
+
 def test_piece_ids_equal_the_library(spark, odd_texts):
     path = tokenizer_path("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
