@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -104,6 +105,36 @@ def test_piece_search_keeps_a_bounded_window():
     assert given == text
 
 
+def made_up_words(count):
+    rng = random.Random(7)
+    return ["".join(rng.choice(["th", "ou", "her", "in", "an", "g", "t"]) for _ in range(6)) for _ in range(count)]
+
+
+def test_piece_search_goes_on_from_known_openings():
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+        codec = PieceCodec(file.read())
+    endings = made_up_words(300)
+    checks = []
+    for opening in ("", "thein"):
+        before = codec.stays_apart.cache_info()
+        codec.encode(" ".join(opening + x[:5] for x in endings))
+        after = codec.stays_apart.cache_info()
+        checks.append(after.hits + after.misses - before.hits - before.misses)
+    assert checks[1] < 1.5 * checks[0]
+
+
+def test_piece_codec_keeps_few_words():
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+        codec = PieceCodec(file.read(), 1000)
+    text = " ".join(made_up_words(40_000))
+    codec.encode(text[:20_000])
+    tracemalloc.start()
+    codec.encode(text)
+    held = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert held < 2_000_000
+
+
 def test_forest_learns_an_interaction():
     x = np.random.default_rng(0).normal(size=(4000, 5))
     y = ((x[:, 1] > 0) ^ (x[:, 3] > 0.5)).astype(float)
