@@ -123,6 +123,17 @@ def test_piece_search_goes_on_from_known_openings():
     assert checks[1] < 1.5 * checks[0]
 
 
+def test_piece_search_repeats_no_known_steps():
+    with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
+        codec = PieceCodec(file.read())
+    words = made_up_words(20_000)
+    codec.encode(" ".join(words[:10_000]))
+    before = codec.stays_apart.cache_info()
+    codec.encode(" ".join(words[10_000:]))
+    after = codec.stays_apart.cache_info()
+    assert after.hits + after.misses - before.hits - before.misses < 10_000
+
+
 def test_piece_codec_keeps_few_words():
     with open(tokenizer_path("piece_bpe_32k.model"), "rb") as file:
         codec = PieceCodec(file.read(), 1000)
