@@ -78,6 +78,16 @@ def test_signs_behind_words_are_encoded_once(monkeypatch):
     assert len(given) < 20
 
 
+def test_known_words_are_kept_without_signs():
+    with open(tokenizer_path("byte_bpe_50k.json"), encoding="utf-8") as file:
+        encoder = WordCachedEncoder(file.read())
+    words = made_up_words(500)
+    ids = encoder.encode([" ".join(word + sign for word in words) for sign in (",", ".", "!", ")", "")])
+    assert len(encoder.cache) < 520
+    assert [x.tolist() for x in ids] == [x.ids for x in encoder.tokenizer.encode_batch(
+        [" ".join(word + sign for word in words) for sign in (",", ".", "!", ")", "")])]
+
+
 def test_piece_ids_equal_the_library(spark, odd_texts):
     path = tokenizer_path("piece_bpe_32k.model")
     library = sentencepiece.SentencePieceProcessor(model_file=path)
